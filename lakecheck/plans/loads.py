@@ -8,6 +8,7 @@ conversions fail the job before the catalog entry changes, which keeps the previ
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,11 +68,11 @@ def load_dimensions(spark: SparkSession, base_dir: str, database: str | None = N
     Returns the union of the six stored tables as (tabela, codigo, descricao), one row per input
     row: codes and descriptions are kept exactly as delivered, repeats included.
     """
-    raw = extracts.read_extract(spark, base_dir, extracts.LOOKUPS)
+    dims = [layouts.dimension_layout(kind) for kind in layouts.DIMENSIONS]
+    load_layouts(spark, base_dir, dims, database)
     parts = []
-    for kind in layouts.DIMENSIONS:
-        layout = layouts.dimension_layout(kind)
-        stored = load_layout(raw, layout, database)
+    for layout in dims:
+        stored = spark.table(tables.qualified(layout.table, database))
         code, desc = layout.columns
         parts.append(
             stored.select(
@@ -116,17 +117,28 @@ def load_hospital_beds(spark: SparkSession, base_dir: str, database: str | None
     return _load(spark, base_dir, layouts.HOSPITAL_BEDS, database)
 
 
-def load_registry(spark: SparkSession, base_dir: str, database: str | None = None) -> None:
+def load_layouts(
+    spark: SparkSession, base_dir: str, selected: list[Layout], database: str | None = None, parallelism: int = 4
+) -> None:
+    """Load several independent tables, submitting their Spark jobs concurrently.
+
+    Each load is its own job writing its own table, so running them side by side keeps the
+    cluster busy while small tables wait on catalog work; the first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = [pool.submit(_load, spark, base_dir, layout, database) for layout in selected]
+        for f in futures:
+            f.result()
+
+
+def load_registry(spark: SparkSession, base_dir: str, database: str | None = None, parallelism: int = 3) -> None:
     """Load the three monthly registry facts."""
-    for layout in layouts.REGISTRY_FACTS:
-        _load(spark, base_dir, layout, database)
+    load_layouts(spark, base_dir, list(layouts.REGISTRY_FACTS), database, parallelism)
 
 
-def load_all(spark: SparkSession, base_dir: str, database: str | None = None) -> None:
+def load_all(spark: SparkSession, base_dir: str, database: str | None = None, parallelism: int = 4) -> None:
     """Load all twelve tables: six code lists and six facts."""
-    load_dimensions(spark, base_dir, database)
-    for layout in layouts.FACTS:
-        _load(spark, base_dir, layout, database)
+    load_layouts(spark, base_dir, layouts.all_layouts(), database, parallelism)
 
 
 def reload_companies_month(

@@ -134,6 +134,53 @@ def create_empty_table(
     )
 
 
+def replace_partitions(
+    df: DataFrame,
+    name: str,
+    partition_by: Sequence[str],
+    comment: str | None = None,
+    column_comments: Mapping[str, str] | None = None,
+    database: str | None = None,
+) -> DataFrame:
+    """Replace every partition of ``name`` that ``df`` has rows for; other partitions are untouched.
+
+    The rows are written once, partitioned, to a new folder; then each touched partition is
+    pointed at its new sub-folder (catalog operations only). A stopped load leaves the previous
+    contents visible, and running the same load again gives the same table. The list of touched
+    partitions is read to the driver: one small row per partition.
+    """
+    spark = df.sparkSession
+    keys = list(partition_by)
+    if not table_exists(spark, name, database):
+        create_empty_table(spark, name, df.schema, keys, comment, column_comments, database)
+    full = qualified(name, database)
+    data_cols = [c for c in spark.table(full).columns if c not in keys]
+    folder = f"{table_root(spark, name, database)}/batch_{uuid.uuid4().hex}"
+    out = df.select(*data_cols, *keys)
+    out.hint("rebalance", *keys).write.mode("errorifexists").partitionBy(*keys).parquet(folder)
+    # Partition values come from the folder names just written (a listing, no data is read).
+    written = spark.read.schema(out.schema).parquet(folder).select(*keys).distinct().collect()
+    for row in written:
+        values = [row[k] for k in keys]
+        spec = ", ".join(f"{_quote_ident(k)}={_quote_text(str(v))}" for k, v in zip(keys, values))
+        sub = folder + "/" + "/".join(f"{k}={_escape_path(str(v))}" for k, v in zip(keys, values))
+        spark.sql(f"ALTER TABLE {full} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION {_quote_text(sub)}")
+        spark.sql(f"ALTER TABLE {full} PARTITION ({spec}) SET LOCATION {_quote_text(sub)}")
+    spark.catalog.refreshTable(full)
+    return spark.table(full)
+
+
+def _escape_path(value: str) -> str:
+    """Escape a partition value the way Spark names partition folders."""
+    out = []
+    for ch in value:
+        if ch in '"#%\'*/:=?\\\x7f{[]^' or ord(ch) < 0x20:
+            out.append("%{:02X}".format(ord(ch)))
+        else:
+            out.append(ch)
+    return "".join(out)
+
+
 def replace_partition(
     df: DataFrame,
     name: str,
@@ -146,7 +193,8 @@ def replace_partition(
 
     Other partitions are never touched. The rows are written to a new folder first and the
     partition is then pointed at it in one catalog operation: a stopped load leaves the previous
-    contents visible, and running the same load again gives the same table.
+    contents visible, and running the same load again gives the same table. A partition whose
+    new contents are empty is kept, empty.
     """
     spark = df.sparkSession
     keys = list(partition)
@@ -156,7 +204,7 @@ def replace_partition(
     data_cols = [c for c in spark.table(full).columns if c not in keys]
     folder = (
         f"{table_root(spark, name, database)}/part_"
-        + "_".join(f"{k}={v}" for k, v in partition.items())
+        + "_".join(f"{k}={_escape_path(str(v))}" for k, v in partition.items())
         + f"_{uuid.uuid4().hex}"
     )
     df.select(*data_cols).write.mode("errorifexists").parquet(folder)

@@ -200,21 +200,23 @@ def hospital_beds_by_state(
 
     def write(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = batch.cache()
         months = [r[0] for r in batch.select("COMP").distinct().collect()]
-        for month in months:
-            incoming = batch.where(F.col("COMP") == month).select(*columns, "recebido_em")
-            if spark.catalog.tableExists(state_full):
-                current = spark.table(state_full).where(F.col("COMP") == month).select(*columns, "recebido_em")
-                incoming = incoming.unionByName(current)
-            ordered = F.struct("recebido_em", *[F.col(c) for c in columns if c not in ("COMP", "CNES")])
-            best = incoming.groupBy("COMP", "CNES").agg(F.max(ordered).alias("b")).select(
-                "COMP", "CNES", *[F.col(f"b.{c}").alias(c) for c in columns if c not in ("COMP", "CNES")], F.col("b.recebido_em").alias("recebido_em")
-            ).select(*columns, "recebido_em")
-            best = best.cache()
-            tables.replace_partition(best, state_table, {"COMP": month}, database=database)
-            totals = hospital.beds_by_state_month(best)
-            tables.replace_partition(totals, totals_table, {"COMP": month}, database=database)
-            best.unpersist()
+        incoming = batch.select(*columns, "recebido_em")
+        if spark.catalog.tableExists(state_full):
+            current = spark.table(state_full).where(F.col("COMP").isin(months)).select(*columns, "recebido_em")
+            incoming = incoming.unionByName(current)
+        values = [c for c in columns if c not in ("COMP", "CNES")]
+        best = (
+            incoming.groupBy("COMP", "CNES")
+            .agg(F.max(F.struct("recebido_em", *values)).alias("b"))
+            .select("COMP", "CNES", *[F.col(f"b.{c}").alias(c) for c in values], F.col("b.recebido_em").alias("recebido_em"))
+            .select(*columns, "recebido_em")
+        )
+        stored = tables.replace_partitions(best, state_table, ["COMP"], database=database)
+        touched = stored.where(F.col("COMP").isin(months))
+        tables.replace_partitions(hospital.beds_by_state_month(touched), totals_table, ["COMP"], database=database)
+        batch.unpersist()
 
     writer = rows.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
