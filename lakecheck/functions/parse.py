@@ -111,3 +111,21 @@ def int_rejected(c: Column | str) -> Column:
     """True when the text is present but :func:`lenient_int` turns it into NULL."""
     c = _col(c)
     return c.isNotNull() & lenient_int(c).isNull()
+
+
+# --- the same rules as DuckDB SQL text, used by reference queries that check the Spark jobs ---------
+
+
+def lenient_money_sql(column: str) -> str:
+    """DuckDB expression equal to :func:`lenient_money` applied to ``column``."""
+    plain = f"replace(replace(trim({column}, ' '), '.', ''), ',', '.')"
+    return (
+        f"CASE WHEN regexp_full_match({plain}, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') "
+        f"THEN TRY_CAST({plain} AS DECIMAL(18,2)) END"
+    )
+
+
+def lenient_int_sql(column: str) -> str:
+    """DuckDB expression equal to :func:`lenient_int` applied to ``column``."""
+    stripped = f"regexp_replace({column}, '^\\s+|\\s+$', '', 'g')"
+    return f"CASE WHEN regexp_full_match({stripped}, '[+-]?[0-9]+') THEN TRY_CAST({stripped} AS INTEGER) END"

@@ -7,9 +7,11 @@ partitions of other days.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -97,10 +99,41 @@ def verdict_rows(
 
 
 def append(rows: DataFrame, name: str = AUDIT_TABLE, database: str | None = None) -> None:
-    """Append verdict rows in one commit. The rows of one scope are few, so one file is written."""
+    """Append verdict rows in one commit (verdicts are few: one row per rule)."""
     rows.select(*AUDIT_COLUMNS).coalesce(1).write.insertInto(tables.qualified(name, database))
 
 
+def run_folder(spark: SparkSession, run_ts: datetime, name: str = AUDIT_TABLE, database: str | None = None) -> str:
+    """Staging folder of one run, inside the audit table's root (hidden from table scans)."""
+    stamp = utc(run_ts).strftime("%Y%m%dT%H%M%S%fZ")
+    return f"{tables.table_root(spark, name, database)}/_runs/{stamp}"
+
+
+def stage(
+    rows: DataFrame,
+    run_ts: datetime,
+    key: tuple,
+    name: str = AUDIT_TABLE,
+    database: str | None = None,
+) -> None:
+    """Commit one entry's verdicts of a run to the run's staging folder (its own sub-folder)."""
+    spark = rows.sparkSession
+    digest = hashlib.sha1(repr(tuple(key)).encode("utf-8")).hexdigest()[:20]
+    folder = f"{run_folder(spark, run_ts, name, database)}/entry_{digest}"
+    rows.select(*AUDIT_COLUMNS).coalesce(1).write.mode("overwrite").parquet(folder)
+
+
+def staged_rows(
+    spark: SparkSession, run_ts: datetime, name: str = AUDIT_TABLE, database: str | None = None
+) -> DataFrame:
+    """Verdict rows of a run committed to its staging folder so far (none if nothing is staged)."""
+    folder = run_folder(spark, run_ts, name, database)
+    try:
+        return spark.read.schema(AUDIT_SCHEMA).parquet(f"{folder}/entry_*")
+    except AnalysisException:
+        return spark.createDataFrame([], AUDIT_SCHEMA)
+
+
 def run_rows(
     spark: SparkSession, run_ts: datetime, name: str = AUDIT_TABLE, database: str | None = None
 ) -> DataFrame:

@@ -185,3 +185,72 @@ def volume_anomalies(hist: DataFrame, threshold: float = 3.0) -> DataFrame:
 
 def volume_anomaly_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return volume_anomalies(history(spark, base_dir))
+
+
+# --- reference SQL (DuckDB, the audit history registered as view dq_history) ------------------------
+
+LATEST_VERDICT_SQL = """
+WITH runs AS (
+  SELECT nm_tab, regra, "timestamp", NOT bool_and(passou) AS failed,
+         max(vlr_prtc_tab) AS vlr_prtc_tab, max(vlr_regra) AS vlr_regra
+  FROM dq_history GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY nm_tab, regra ORDER BY "timestamp" DESC) AS rn,
+         count(*) OVER (PARTITION BY nm_tab, regra) AS execucoes,
+         count(*) FILTER (WHERE failed) OVER (PARTITION BY nm_tab, regra) AS falhas
+  FROM runs
+)
+SELECT nm_tab, regra, "timestamp" AS ultimo, vlr_prtc_tab, vlr_regra, NOT failed AS passou,
+       CAST(execucoes AS BIGINT) AS execucoes, CAST(falhas AS BIGINT) AS falhas
+FROM ranked WHERE rn = 1
+"""
+
+DAILY_PASS_RATE_SQL = """
+SELECT anomesdia, nm_tab, count(*) AS verificacoes, count(*) FILTER (WHERE passou) AS aprovadas,
+       CAST(count(*) FILTER (WHERE passou) AS DOUBLE) / count(*) AS taxa
+FROM dq_history GROUP BY anomesdia, nm_tab
+"""
+
+FAILURE_STREAKS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM dq_history),
+o AS (
+  SELECT nm_tab, regra, passou,
+         row_number() OVER w AS rn,
+         sum(CASE WHEN passou THEN 1 ELSE 0 END) OVER w AS passes
+  FROM d
+  WINDOW w AS (PARTITION BY nm_tab, regra ORDER BY "timestamp", passou DESC, vlr_prtc_tab, vlr_regra, nm_prtc_tab, anomesdia
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+runs AS (SELECT nm_tab, regra, passes, count(*) AS len FROM o WHERE NOT passou GROUP BY ALL),
+pairs AS (SELECT nm_tab, regra, count(*) AS verificacoes, sum(CASE WHEN passou THEN 1 ELSE 0 END) AS total_passes,
+                 arg_max(passou, rn) AS last_passed
+          FROM o GROUP BY ALL)
+SELECT p.nm_tab, p.regra, CAST(p.verificacoes AS BIGINT) AS verificacoes,
+       CAST(coalesce((SELECT max(len) FROM runs r WHERE r.nm_tab = p.nm_tab AND r.regra = p.regra), 0) AS BIGINT) AS maior_sequencia,
+       CAST(CASE WHEN p.last_passed THEN 0 ELSE
+         coalesce((SELECT len FROM runs r WHERE r.nm_tab = p.nm_tab AND r.regra = p.regra AND r.passes = p.total_passes), 0) END AS BIGINT)
+         AS sequencia_atual
+FROM pairs p
+"""
+
+VOLUME_TREND_SQL = """
+WITH v AS (
+  SELECT nm_tab, anomesdia, "timestamp", CAST(vlr_regra AS BIGINT) AS n FROM dq_history
+  WHERE starts_with(regra, 'Volume (Min ') AND regexp_full_match(vlr_regra, '[0-9]+')
+), d AS (
+  SELECT nm_tab, anomesdia, min(n) AS menor, max(n) AS maior, arg_max(n, ("timestamp", n)) AS ultimo
+  FROM v GROUP BY ALL
+)
+SELECT nm_tab, anomesdia, menor, maior, ultimo,
+       ultimo - lag(ultimo) OVER (PARTITION BY nm_tab ORDER BY anomesdia) AS variacao
+FROM d
+"""
+
+UNMATCHED_ROWS_SQL = """
+SELECT nm_tab, count(*) AS linhas, min("timestamp") AS primeiro, max("timestamp") AS ultimo,
+       count(DISTINCT regra) AS rotulos
+FROM dq_history
+WHERE NOT (strpos(regra, 'Volume') > 0 OR strpos(regra, 'Completude') > 0 OR strpos(regra, 'Unicidade') > 0
+           OR strpos(regra, 'Tipo') > 0 OR strpos(regra, 'Custom') > 0)
+GROUP BY nm_tab
+"""

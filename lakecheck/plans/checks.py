@@ -212,10 +212,21 @@ def sql_error_capture(spark: SparkSession, base_dir: str) -> DataFrame:
     return evaluate_sql_rules(spark, FAILING_SQL_RULES)
 
 
+# Keys that order each periodic extract's deliveries, most significant first.
+LATEST_SCOPE_KEYS = {
+    extracts.COMPANIES: ("anomes",),
+    extracts.ESTABLISHMENTS: ("anomes",),
+    extracts.PARTNERS: ("anomes",),
+    extracts.STATE_REVENUE: ("nu_ano", "nu_mes"),
+    extracts.TEN_DAY_REVENUE: ("nu_ano", "nu_mes", "nu_decendio"),
+    extracts.HOSPITAL_BEDS: ("COMP",),
+}
+
+
 def latest_partition_scope(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Greatest partition tuple of every periodic extract and the number of rows it holds."""
+    """Greatest key tuple of every periodic extract and the number of rows it holds."""
     rows = []
-    for name, keys in extracts.PERIOD_KEYS.items():
+    for name, keys in LATEST_SCOPE_KEYS.items():
         sc = scope.latest(extracts.read_extract(spark, base_dir, name), keys)
         rows.append((name, sc.nm_prtc_tab, sc.vlr_prtc_tab, sc.rows.count()))
     return spark.createDataFrame(rows, "nm_tab string, nm_prtc_tab string, vlr_prtc_tab string, linhas bigint")
@@ -255,3 +266,91 @@ def empty_scope_check(df: DataFrame, keys=("anomes",)) -> DataFrame:
 def audit_by_family(spark: SparkSession, base_dir: str, family: str = "Completude") -> DataFrame:
     """Audit history of one rule family (substring of the rule label), all columns unchanged."""
     return audit.by_family(extracts.read_extract(spark, base_dir, extracts.HISTORY), family)
+
+
+# --- reference SQL (DuckDB, raw extracts registered as views under their own names) -------------
+
+VOLUME_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS nm_tab, 'N/A' AS nm_prtc_tab, 'FULL_LOAD' AS vlr_prtc_tab, "
+    f"'Volume (Min 1000)' AS regra, CAST(count(*) AS VARCHAR) AS vlr_regra, count(*) >= 1000 AS passou FROM {t}"
+    for t in (
+        "lookups_raw", "empresas_raw", "estabelecimentos_raw", "socios_raw", "arrecadacao_uf_raw",
+        "arrecadacao_decendial_raw", "leitos_raw", "dq_rules", "dq_history",
+    )
+)
+
+COMPLETENESS_CHECK_SQL = """
+WITH e AS (SELECT * FROM estabelecimentos_raw WHERE anomes = '202512'),
+m AS (
+  SELECT 'estabelecimentos_raw' AS nm_tab, 'anomes' AS p, '202512' AS v, 'nm_fantasia' AS c, 0.4 AS tol,
+         count(*) AS n, count(*) FILTER (WHERE nm_fantasia IS NULL OR nm_fantasia = '') AS miss FROM e
+  UNION ALL SELECT 'estabelecimentos_raw', 'anomes', '202512', 'ds_email', 0.5,
+         count(*), count(*) FILTER (WHERE ds_email IS NULL OR ds_email = '') FROM e
+  UNION ALL SELECT 'estabelecimentos_raw', 'anomes', '202512', 'nr_cep', 0.0,
+         count(*), count(*) FILTER (WHERE nr_cep IS NULL OR nr_cep = '') FROM e
+  UNION ALL SELECT 'estabelecimentos_raw', 'anomes', '202512', 'cd_cnpj_basico', 0.0,
+         count(*), count(*) FILTER (WHERE cd_cnpj_basico IS NULL OR cd_cnpj_basico = '') FROM e
+  UNION ALL SELECT 'leitos_raw', 'N/A', 'FULL_LOAD', 'REGIAO', 0.0,
+         count(*), count(*) FILTER (WHERE REGIAO IS NULL OR REGIAO = '') FROM leitos_raw
+  UNION ALL SELECT 'leitos_raw', 'N/A', 'FULL_LOAD', 'LEITOS_SUS', 0.05,
+         count(*), count(*) FILTER (WHERE LEITOS_SUS IS NULL OR LEITOS_SUS = '') FROM leitos_raw
+)
+SELECT nm_tab, p AS nm_prtc_tab, v AS vlr_prtc_tab, 'Completude (' || c || ')' AS regra,
+       CASE WHEN n = 0 THEN 'TABELA_VAZIA'
+            ELSE printf('%.2f', CAST(miss AS DOUBLE) / n * 100) || '% incompleto' END AS vlr_regra,
+       CASE WHEN n = 0 THEN true ELSE CAST(miss AS DOUBLE) / n * 100 <= CAST(tol AS DOUBLE) * 100 END AS passou
+FROM m
+"""
+
+UNIQUENESS_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS nm_tab, 'anomes' AS nm_prtc_tab, '202512' AS vlr_prtc_tab, 'Unicidade ({c})' AS regra, "
+    f"CAST(count(*) AS VARCHAR) || ' duplicados' AS vlr_regra, count(*) = 0 AS passou "
+    f"FROM (SELECT {c} FROM {t} WHERE anomes = '202512' GROUP BY {c} HAVING count(*) > 1)"
+    for t, c in (
+        ("empresas_raw", "cd_cnpj_basico"),
+        ("empresas_raw", "nm_razao_social"),
+        ("estabelecimentos_raw", "cd_cnpj_basico"),
+        ("socios_raw", "cd_cnpj_basico"),
+    )
+)
+
+LATEST_PARTITION_SCOPE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS nm_tab, '{' | '.join(keys)}' AS nm_prtc_tab,
+       concat_ws(' | ', {', '.join(f"coalesce(w.{k}, 'None')" for k in keys)}) AS vlr_prtc_tab,
+       (SELECT count(*) FROM {t} x WHERE {' AND '.join(f'x.{k} IS NOT DISTINCT FROM w.{k}' for k in keys)}) AS linhas
+FROM (SELECT DISTINCT {', '.join(keys)} FROM {t}
+      ORDER BY {', '.join(f'{k} DESC NULLS LAST' for k in keys)} LIMIT 1) w"""
+    for t, keys in (
+        ("empresas_raw", ["anomes"]),
+        ("estabelecimentos_raw", ["anomes"]),
+        ("socios_raw", ["anomes"]),
+        ("arrecadacao_uf_raw", ["nu_ano", "nu_mes"]),
+        ("arrecadacao_decendial_raw", ["nu_ano", "nu_mes", "nu_decendio"]),
+        ("leitos_raw", ["COMP"]),
+    )
+)
+
+FIXED_PARTITION_SCOPE_SQL = """
+WITH e AS (SELECT * FROM empresas_raw WHERE anomes = '202511'),
+u AS (SELECT * FROM arrecadacao_uf_raw WHERE nu_ano = '2024' AND nu_mes = '12')
+SELECT 'empresas_raw' AS nm_tab, 'anomes' AS nm_prtc_tab, '202511' AS vlr_prtc_tab, 'Volume (Min 1)' AS regra,
+       CAST(count(*) AS VARCHAR) AS vlr_regra, count(*) >= 1 AS passou FROM e
+UNION ALL
+SELECT 'empresas_raw', 'anomes', '202511', 'Unicidade (cd_cnpj_basico)', CAST(count(*) AS VARCHAR) || ' duplicados',
+       count(*) = 0 FROM (SELECT cd_cnpj_basico FROM e GROUP BY 1 HAVING count(*) > 1)
+UNION ALL
+SELECT 'empresas_raw', 'anomes', '202511', 'Completude (vl_capital_social)',
+       CASE WHEN count(*) = 0 THEN 'TABELA_VAZIA' ELSE printf('%.2f', CAST(count(*) FILTER (WHERE vl_capital_social IS NULL OR vl_capital_social = '') AS DOUBLE) / count(*) * 100) || '% incompleto' END,
+       count(*) = 0 OR count(*) FILTER (WHERE vl_capital_social IS NULL OR vl_capital_social = '') = 0 FROM e
+UNION ALL
+SELECT 'arrecadacao_uf_raw', 'nu_ano|nu_mes', '2024|12', 'Volume (Min 1)', CAST(count(*) AS VARCHAR), count(*) >= 1 FROM u
+UNION ALL
+SELECT 'arrecadacao_uf_raw', 'nu_ano|nu_mes', '2024|12', 'Unicidade (sg_uf)', CAST(count(*) AS VARCHAR) || ' duplicados',
+       count(*) = 0 FROM (SELECT sg_uf FROM u GROUP BY 1 HAVING count(*) > 1)
+UNION ALL
+SELECT 'arrecadacao_uf_raw', 'nu_ano|nu_mes', '2024|12', 'Completude (vl_irpf)',
+       CASE WHEN count(*) = 0 THEN 'TABELA_VAZIA' ELSE printf('%.2f', CAST(count(*) FILTER (WHERE vl_irpf IS NULL OR vl_irpf = '') AS DOUBLE) / count(*) * 100) || '% incompleto' END,
+       count(*) = 0 OR count(*) FILTER (WHERE vl_irpf IS NULL OR vl_irpf = '') = 0 FROM u
+"""
+
+AUDIT_BY_FAMILY_SQL = "SELECT * FROM dq_history WHERE strpos(regra, 'Completude') > 0"

@@ -175,7 +175,8 @@ def icu_public_share_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _month_index(comp: Column) -> Column:
-    return F.substring(comp, 1, 4).cast("int") * 12 + F.substring(comp, 5, 2).cast("int")
+    """Months since year 0 for a yyyyMM text; NULL for text that is not a month."""
+    return F.substring(comp, 1, 4).try_cast("int") * 12 + F.substring(comp, 5, 2).try_cast("int")
 
 
 def reporting_gaps(raw: DataFrame) -> DataFrame:
@@ -209,3 +210,81 @@ def capacity_changes(clean: DataFrame) -> DataFrame:
 
 def hospital_capacity_change(spark: SparkSession, base_dir: str) -> DataFrame:
     return capacity_changes(clean_rows(_read(spark, base_dir)))
+
+
+# --- reference SQL (DuckDB, the raw extract registered as view leitos_raw) ------------------------
+
+
+_count_sql = parse.lenient_int_sql
+
+_TEXT = [n for n, _ in layouts.HOSPITAL_TEXT]
+_COUNTS = list(layouts.HOSPITAL_COUNTS)
+_HEADER_SQL = " AND ".join(f"coalesce({c} = '{c}', false)" for c in layouts.HOSPITAL_FIELDS)
+
+_PARSED_NO_HEADER_SQL = (
+    "SELECT " + ", ".join(_TEXT) + ", " + ", ".join(f"{_count_sql(c)} AS {c}" for c in _COUNTS)
+    + f", arquivo, recebido_em FROM leitos_raw WHERE NOT ({_HEADER_SQL})"
+)
+
+CLEAN_ROWS_SQL = (
+    f"SELECT {', '.join(_TEXT + _COUNTS)} FROM (SELECT *, row_number() OVER (PARTITION BY COMP, CNES ORDER BY "
+    + "recebido_em DESC NULLS LAST, "
+    + ", ".join(f"{c} DESC NULLS LAST" for c in _TEXT + _COUNTS)
+    + f") AS rn FROM ({_PARSED_NO_HEADER_SQL})) WHERE rn = 1"
+)
+
+HEADER_ROWS_SQL = f"SELECT arquivo, count(*) AS linhas FROM leitos_raw WHERE {_HEADER_SQL} GROUP BY arquivo"
+
+COUNT_QUARANTINE_SQL = (
+    "SELECT coluna, texto, count(*) AS linhas FROM ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS coluna, {c} AS texto FROM leitos_raw" for c in _COUNTS)
+    + f") WHERE texto IS NOT NULL AND ({_count_sql('texto')}) IS NULL GROUP BY coluna, texto"
+)
+
+BED_CONSISTENCY_SQL = f"""
+WITH p AS ({_PARSED_NO_HEADER_SQL})
+SELECT COMP, count(*) AS linhas,
+       count(*) FILTER (WHERE coalesce(LEITOS_SUS > LEITOS_EXISTENTE, false)) AS sus_acima,
+       count(*) FILTER (WHERE coalesce(UTI_TOTAL_SUS > UTI_TOTAL_EXIST, false)) AS uti_sus_acima,
+       count(*) FILTER (WHERE coalesce(CAST(UTI_ADULTO_EXIST AS BIGINT) + UTI_PEDIATRICO_EXIST + UTI_NEONATAL_EXIST
+                                       + UTI_QUEIMADO_EXIST + UTI_CORONARIANA_EXIST > UTI_TOTAL_EXIST, false)) AS uti_acima_total,
+       count(*) FILTER (WHERE coalesce(UTI_TOTAL_EXIST > LEITOS_EXISTENTE, false)) AS uti_acima_leitos,
+       count(*) FILTER (WHERE LEITOS_EXISTENTE IS NULL) AS sem_contagem
+FROM p GROUP BY COMP
+"""
+
+BEDS_BY_STATE_SQL = f"""
+WITH c AS ({CLEAN_ROWS_SQL})
+SELECT COMP, UF, count(*) AS hospitais, CAST(coalesce(sum(LEITOS_EXISTENTE), 0) AS BIGINT) AS leitos,
+       CAST(coalesce(sum(LEITOS_SUS), 0) AS BIGINT) AS leitos_sus, CAST(coalesce(sum(UTI_TOTAL_EXIST), 0) AS BIGINT) AS uti,
+       count(*) FILTER (WHERE LEITOS_EXISTENTE IS NULL) AS sem_contagem
+FROM c GROUP BY COMP, UF
+"""
+
+ICU_SHARE_SQL = f"""
+WITH c AS ({CLEAN_ROWS_SQL}),
+g AS (SELECT COMP, REGIAO, CAST(coalesce(sum(UTI_TOTAL_EXIST), 0) AS BIGINT) AS uti,
+             CAST(coalesce(sum(UTI_TOTAL_SUS), 0) AS BIGINT) AS uti_sus FROM c GROUP BY COMP, REGIAO)
+SELECT COMP, REGIAO, uti, uti_sus, CASE WHEN uti <> 0 THEN CAST(uti_sus AS DOUBLE) / uti END AS participacao FROM g
+"""
+
+REPORTING_GAPS_SQL = f"""
+WITH f AS (
+  SELECT CNES, min(COMP) AS primeiro, max(COMP) AS ultimo, count(DISTINCT COMP) AS meses_reportados
+  FROM leitos_raw WHERE NOT ({_HEADER_SQL}) GROUP BY CNES
+), g AS (
+  SELECT *, CAST((TRY_CAST(substr(ultimo, 1, 4) AS INTEGER) * 12 + TRY_CAST(substr(ultimo, 5, 2) AS INTEGER))
+                 - (TRY_CAST(substr(primeiro, 1, 4) AS INTEGER) * 12 + TRY_CAST(substr(primeiro, 5, 2) AS INTEGER)) + 1
+                 - meses_reportados AS BIGINT) AS meses_faltantes
+  FROM f
+)
+SELECT * FROM g WHERE meses_faltantes > 0
+"""
+
+CAPACITY_CHANGE_SQL = f"""
+WITH c AS ({CLEAN_ROWS_SQL}),
+l AS (SELECT CNES, COMP, lag(LEITOS_EXISTENTE) OVER (PARTITION BY CNES ORDER BY COMP) AS anterior,
+             LEITOS_EXISTENTE AS atual FROM c)
+SELECT CNES, COMP, anterior, atual, CAST(atual - anterior AS INTEGER) AS variacao FROM l
+WHERE anterior IS NOT NULL AND atual IS NOT NULL AND anterior <> atual
+"""

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakecheck.functions import parse
 from lakecheck.plans import layouts
 from lakecheck.plans.layouts import Layout
 from lakecheck.sources import extracts, tables
@@ -147,3 +148,57 @@ def reload_companies_month(
     """Add or reload one month of ``fato_empresas``; other months are not touched."""
     raw = extracts.read_extract(spark, base_dir, extracts.COMPANIES)
     return load_month(raw, layouts.COMPANIES, month, database)
+
+
+# --- reference SQL (DuckDB, raw extracts registered as views under their own names) -------------
+
+LOAD_DIMENSIONS_SQL = (
+    "SELECT CASE tipo_arquivo "
+    + " ".join(f"WHEN '{kind}' THEN '{table}'" for kind, (table, _, _, _) in layouts.DIMENSIONS.items())
+    + " END AS tabela, codigo, descricao FROM lookups_raw WHERE tipo_arquivo IN ("
+    + ", ".join(f"'{kind}'" for kind in layouts.DIMENSIONS)
+    + ")"
+)
+
+LOAD_COMPANIES_SQL = """
+SELECT cd_cnpj_basico, nm_razao_social, CAST(cd_natureza_juridica AS INTEGER) AS cd_natureza_juridica,
+       CAST(trunc(CAST(replace(cd_qualificacao_responsavel, ',', '.') AS DECIMAL(10,2))) AS INTEGER) AS cd_qualificacao_responsavel,
+       CAST(replace(vl_capital_social, ',', '.') AS DECIMAL(18,2)) AS vl_capital_social,
+       cd_porte_empresa, ds_ente_federativo, anomes
+FROM empresas_raw
+"""
+
+LOAD_ESTABLISHMENTS_SQL = (
+    "SELECT "
+    + ", ".join("lower(ds_email) AS ds_email" if c == "ds_email" else c for c in layouts.ESTABLISHMENTS.columns)
+    + " FROM estabelecimentos_raw"
+)
+
+LOAD_PARTNERS_SQL = """
+SELECT cd_cnpj_basico, CAST(cd_identificador_socio AS INTEGER) AS cd_identificador_socio, nm_socio_razao_social,
+       nr_cpf_cnpj_socio, CAST(cd_qualificacao_socio AS INTEGER) AS cd_qualificacao_socio, dt_entrada_sociedade,
+       cd_pais_socio_estrangeiro, nr_cpf_representante_legal, nm_representante_legal,
+       CAST(cd_qualificacao_representante_legal AS INTEGER) AS cd_qualificacao_representante_legal,
+       CAST(cd_faixa_etaria AS INTEGER) AS cd_faixa_etaria, anomes
+FROM socios_raw
+"""
+
+LOAD_STATE_REVENUE_SQL = (
+    "SELECT CAST(nu_ano AS INTEGER) AS nu_ano, nu_mes, sg_uf, "
+    + ", ".join(f"{parse.lenient_money_sql(c)} AS {c}" for c in layouts.STATE_REVENUE_MONEY)
+    + " FROM arrecadacao_uf_raw"
+)
+
+LOAD_TEN_DAY_REVENUE_SQL = (
+    "SELECT trim(ds_tributo, ' ') AS ds_tributo, CAST(nu_ano AS INTEGER) AS nu_ano, nu_mes, nu_decendio, "
+    + ", ".join(f"{parse.lenient_money_sql(c)} AS {c}" for c in layouts.TEN_DAY_MONEY)
+    + " FROM arrecadacao_decendial_raw"
+)
+
+LOAD_HOSPITAL_BEDS_SQL = (
+    "SELECT "
+    + ", ".join(n for n, _ in layouts.HOSPITAL_TEXT)
+    + ", "
+    + ", ".join(f"{parse.lenient_int_sql(c)} AS {c}" for c in layouts.HOSPITAL_COUNTS)
+    + " FROM leitos_raw"
+)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType
 
 from lakecheck.functions.text import joined_label
 from lakecheck.plans.hospital import without_headers
+from lakecheck.plans.layouts import HOSPITAL_FIELDS
 from lakecheck.sources import extracts, tables
 
 # White space that makes a text blank: space, tab and no-break space.
@@ -126,3 +127,39 @@ def late_delivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
     sources = {n: (_read(spark, base_dir, n), "anomes") for n in extracts.REGISTRY_EXTRACTS}
     sources[extracts.HOSPITAL_BEDS] = (without_headers(_read(spark, base_dir, extracts.HOSPITAL_BEDS)), "COMP")
     return delivery_timing(sources)
+
+
+# --- reference SQL (DuckDB, raw extracts registered as views under their own names) -------------
+
+TABLE_PREVIEW_SQL = """
+SELECT * FROM empresas_raw
+ORDER BY cd_cnpj_basico NULLS FIRST, anomes NULLS FIRST, nm_razao_social NULLS FIRST, cd_natureza_juridica NULLS FIRST,
+         cd_qualificacao_responsavel NULLS FIRST, vl_capital_social NULLS FIRST, cd_porte_empresa NULLS FIRST,
+         ds_ente_federativo NULLS FIRST, arquivo NULLS FIRST, recebido_em NULLS FIRST
+LIMIT 1000
+"""
+
+PARTITION_VOLUME_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS nm_tab, concat_ws(' | ', {', '.join(f"coalesce(CAST({k} AS VARCHAR), 'None')" for k in keys)}) AS particao, "
+    f"CAST(sum(n) AS BIGINT) AS linhas, count(*) AS distintas, CAST(sum(n) AS BIGINT) - count(*) AS repetidas "
+    f"FROM (SELECT *, count(*) AS n FROM {t} GROUP BY ALL) GROUP BY {', '.join(keys)}"
+    for t, keys in extracts.PERIOD_KEYS.items()
+)
+
+LATE_DELIVERY_SQL = f"""
+WITH m AS (
+  SELECT 'empresas_raw' AS tabela, anomes AS mes, min(recebido_em) AS primeiro, max(recebido_em) AS ultimo,
+         count(DISTINCT arquivo) AS arquivos FROM empresas_raw GROUP BY anomes
+  UNION ALL SELECT 'estabelecimentos_raw', anomes, min(recebido_em), max(recebido_em), count(DISTINCT arquivo)
+         FROM estabelecimentos_raw GROUP BY anomes
+  UNION ALL SELECT 'socios_raw', anomes, min(recebido_em), max(recebido_em), count(DISTINCT arquivo)
+         FROM socios_raw GROUP BY anomes
+  UNION ALL SELECT 'leitos_raw', COMP, min(recebido_em), max(recebido_em), count(DISTINCT arquivo)
+         FROM leitos_raw WHERE NOT ({" AND ".join(f"coalesce({c} = '{c}', false)" for c in HOSPITAL_FIELDS)})
+         GROUP BY COMP
+)
+SELECT tabela, mes, primeiro, ultimo,
+       coalesce(ultimo > (SELECT min(n.primeiro) FROM m n WHERE n.tabela = m.tabela AND n.mes > m.mes), false) AS atrasado,
+       arquivos
+FROM m
+"""

@@ -685,3 +685,303 @@ def company_current_state_upsert(spark: SparkSession, base_dir: str, database: s
         "ultimo_anomes",
         (F.col("ultimo_anomes") == F.lit(newest)).alias("vigente"),
     )
+
+
+# --- reference SQL (DuckDB, raw extracts registered as views under their own names) -------------
+
+LOOKUP_CONSISTENCY_SQL = """
+WITH used AS (
+  SELECT 'estabelecimentos_raw.cd_municipio' AS relacao, 'MUNICCSV' AS tipo, cd_municipio AS codigo FROM estabelecimentos_raw
+  UNION ALL SELECT 'estabelecimentos_raw.cd_cnae_principal', 'CNAECSV', cd_cnae_principal FROM estabelecimentos_raw
+  UNION ALL SELECT 'estabelecimentos_raw.cd_motivo_situacao_cadastral', 'MOTICSV', cd_motivo_situacao_cadastral FROM estabelecimentos_raw
+  UNION ALL SELECT 'estabelecimentos_raw.cd_pais', 'PAISCSV', cd_pais FROM estabelecimentos_raw
+  UNION ALL SELECT 'empresas_raw.cd_natureza_juridica', 'NATJUCSV', cd_natureza_juridica FROM empresas_raw
+  UNION ALL SELECT 'socios_raw.cd_qualificacao_socio', 'QUALSCSV', cd_qualificacao_socio FROM socios_raw
+  UNION ALL SELECT 'socios_raw.cd_pais_socio_estrangeiro', 'PAISCSV', cd_pais_socio_estrangeiro FROM socios_raw
+)
+SELECT relacao, codigo, count(*) AS linhas FROM used u
+WHERE codigo IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM lookups_raw l WHERE l.tipo_arquivo = u.tipo AND l.codigo = u.codigo)
+GROUP BY relacao, codigo
+"""
+
+SECONDARY_ACTIVITY_SQL = """
+WITH r AS (
+  SELECT cd_cnae_principal, unnest(list_distinct(string_split(cd_cnae_secundaria, ','))) AS codigo
+  FROM estabelecimentos_raw WHERE anomes = '202512'
+)
+SELECT codigo, count(*) AS estabelecimentos, count(*) FILTER (WHERE cd_cnae_principal = codigo) AS principal,
+       codigo IN (SELECT codigo FROM lookups_raw WHERE tipo_arquivo = 'CNAECSV' AND codigo IS NOT NULL) AS no_cadastro
+FROM r WHERE codigo <> '' GROUP BY codigo
+"""
+
+REGISTRY_CROSS_CONSISTENCY_SQL = """
+WITH months AS (SELECT anomes FROM empresas_raw UNION SELECT anomes FROM estabelecimentos_raw UNION SELECT anomes FROM socios_raw),
+er AS (SELECT DISTINCT anomes, cd_cnpj_basico FROM empresas_raw),
+ek AS (SELECT DISTINCT anomes, cd_cnpj_basico, cd_cnpj_ordem, cd_cnpj_dv FROM estabelecimentos_raw),
+eroots AS (SELECT DISTINCT anomes, cd_cnpj_basico FROM estabelecimentos_raw),
+heads AS (SELECT anomes, cd_cnpj_basico,
+                 count(DISTINCT (cd_cnpj_ordem, cd_cnpj_dv)) FILTER (WHERE cd_matriz_filial = '1') AS m
+          FROM estabelecimentos_raw GROUP BY ALL),
+sd AS (SELECT DISTINCT cd_cnpj_basico, cd_identificador_socio, nm_socio_razao_social, nr_cpf_cnpj_socio,
+                       cd_qualificacao_socio, dt_entrada_sociedade, cd_pais_socio_estrangeiro,
+                       nr_cpf_representante_legal, nm_representante_legal, cd_qualificacao_representante_legal,
+                       cd_faixa_etaria, anomes FROM socios_raw),
+a AS (SELECT anomes, count(*) AS n FROM er
+      WHERE NOT EXISTS (SELECT 1 FROM eroots x WHERE x.anomes = er.anomes AND x.cd_cnpj_basico = er.cd_cnpj_basico) GROUP BY anomes),
+b AS (SELECT anomes, count(*) AS n FROM ek
+      WHERE NOT EXISTS (SELECT 1 FROM er WHERE er.anomes = ek.anomes AND er.cd_cnpj_basico = ek.cd_cnpj_basico) GROUP BY anomes),
+c AS (SELECT anomes, count(*) AS n FROM sd
+      WHERE NOT EXISTS (SELECT 1 FROM er WHERE er.anomes = sd.anomes AND er.cd_cnpj_basico = sd.cd_cnpj_basico) GROUP BY anomes),
+h AS (SELECT anomes, count(*) FILTER (WHERE m = 0) AS sem, count(*) FILTER (WHERE m >= 2) AS varias FROM heads GROUP BY anomes)
+SELECT months.anomes,
+       CAST(coalesce(a.n, 0) AS BIGINT) AS empresas_sem_estabelecimento,
+       CAST(coalesce(b.n, 0) AS BIGINT) AS estabelecimentos_sem_empresa,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS socios_sem_empresa,
+       CAST(coalesce(h.sem, 0) AS BIGINT) AS raizes_sem_matriz,
+       CAST(coalesce(h.varias, 0) AS BIGINT) AS raizes_com_varias_matrizes
+FROM months LEFT JOIN a USING (anomes) LEFT JOIN b USING (anomes) LEFT JOIN c USING (anomes) LEFT JOIN h USING (anomes)
+"""
+
+_EST_FIELDS_SQL = ", ".join(ESTABLISHMENTS.columns[:-1])
+
+ESTABLISHMENT_KEY_UNIQUENESS_SQL = f"""
+WITH k AS (
+  SELECT anomes, cd_cnpj_basico, cd_cnpj_ordem, cd_cnpj_dv, count(*) AS n,
+         count(DISTINCT row({_EST_FIELDS_SQL})) AS versoes
+  FROM estabelecimentos_raw GROUP BY anomes, cd_cnpj_basico, cd_cnpj_ordem, cd_cnpj_dv
+)
+SELECT anomes, CAST(sum(n) AS BIGINT) AS linhas, count(*) AS chaves, count(*) FILTER (WHERE n > 1) AS repetidas,
+       count(*) FILTER (WHERE versoes > 1) AS conflitantes
+FROM k GROUP BY anomes
+"""
+
+PARTNER_DOCUMENT_SQL = """
+WITH r AS (SELECT DISTINCT anomes, cd_cnpj_basico FROM empresas_raw),
+s AS (
+  SELECT anomes, cd_identificador_socio, nr_cpf_cnpj_socio,
+         CASE cd_identificador_socio
+           WHEN '1' THEN coalesce(regexp_full_match(nr_cpf_cnpj_socio, '[0-9]{14}'), false)
+           WHEN '2' THEN coalesce(regexp_full_match(nr_cpf_cnpj_socio, '\\*\\*\\*[0-9]{6}\\*\\*'), false)
+           WHEN '3' THEN nr_cpf_cnpj_socio IS NULL
+           ELSE false END AS conforme
+  FROM socios_raw
+)
+SELECT s.anomes, s.cd_identificador_socio, count(*) AS linhas,
+       count(*) FILTER (WHERE conforme) AS conformes, count(*) FILTER (WHERE NOT conforme) AS nao_conformes,
+       count(*) FILTER (WHERE s.cd_identificador_socio = '1' AND r.cd_cnpj_basico IS NULL) AS raiz_desconhecida
+FROM s LEFT JOIN r ON r.anomes = s.anomes AND r.cd_cnpj_basico = substr(s.nr_cpf_cnpj_socio, 1, 8)
+GROUP BY s.anomes, s.cd_identificador_socio
+"""
+
+POSTCODE_FORMAT_SQL = """
+SELECT anomes, sg_uf, count(*) AS linhas, count(*) FILTER (WHERE nr_cep IS NULL) AS nulos,
+       count(*) FILTER (WHERE regexp_full_match(nr_cep, '[0-9]{8}')) AS validos,
+       count(*) FILTER (WHERE nr_cep IS NOT NULL AND NOT regexp_full_match(nr_cep, '[0-9]{8}')) AS invalidos
+FROM estabelecimentos_raw GROUP BY anomes, sg_uf
+"""
+
+
+def _date_validity_sql(table: str, column: str) -> str:
+    valid = (
+        f"(regexp_full_match({column}, '[0-9]{{8}}') AND try_strptime({column}, '%Y%m%d') IS NOT NULL "
+        f"AND strftime(try_strptime({column}, '%Y%m%d'), '%Y%m%d') = {column} "
+        f"AND {column} BETWEEN '19000101' AND '20251231')"
+    )
+    zero = f"{column} IN ('0', '00000000')"
+    return (
+        f"SELECT '{table}' AS tabela, '{column}' AS coluna, count(*) FILTER (WHERE {column} IS NULL) AS nulos, "
+        f"count(*) FILTER (WHERE {zero}) AS zeradas, count(*) FILTER (WHERE coalesce({valid}, false)) AS validas, "
+        f"count(*) FILTER (WHERE {column} IS NOT NULL AND NOT {zero} AND NOT coalesce({valid}, false)) AS invalidas, "
+        f"count(*) FILTER (WHERE coalesce({valid}, false) AND {column} > "
+        f"strftime(last_day(strptime(anomes || '01', '%Y%m%d')), '%Y%m%d')) AS futuras FROM {table}"
+    )
+
+
+REGISTRY_DATE_VALIDITY_SQL = "\nUNION ALL\n".join(
+    _date_validity_sql(t, c) for t, cols in REGISTRY_DATES.items() for c in cols
+)
+
+LOOKUP_CODE_CONFLICTS_SQL = """
+SELECT tipo_arquivo, codigo, count(*) AS linhas,
+       count(DISTINCT descricao) + max(CASE WHEN descricao IS NULL THEN 1 ELSE 0 END) AS descricoes,
+       count(DISTINCT descricao) + max(CASE WHEN descricao IS NULL THEN 1 ELSE 0 END) > 1 AS conflito
+FROM lookups_raw GROUP BY tipo_arquivo, codigo HAVING count(*) > 1
+"""
+
+COMPANY_NAME_TEXT_ISSUES_SQL = """
+SELECT anomes,
+       count(*) FILTER (WHERE nm_razao_social IS NULL) AS nulos,
+       count(*) FILTER (WHERE starts_with(nm_razao_social, ' ') OR ends_with(nm_razao_social, ' ')) AS espacos_externos,
+       count(*) FILTER (WHERE contains(nm_razao_social, '  ')) AS espacos_duplos,
+       count(*) FILTER (WHERE upper(nm_razao_social) <> nm_razao_social) AS minusculas,
+       count(*) FILTER (WHERE contains(nm_razao_social, chr(160))) AS nbsp,
+       count(*) FILTER (WHERE contains(nm_razao_social, ';') OR contains(nm_razao_social, '"')) AS delimitadores,
+       count(*) FILTER (WHERE ends_with(nm_razao_social, '\\')) AS barra_final,
+       count(*) FILTER (WHERE length(nm_razao_social) > 150) AS longos
+FROM empresas_raw GROUP BY anomes
+"""
+
+SNAPSHOT_VOLUME_SQL = """
+WITH c AS (
+  SELECT 'empresas_raw' AS tabela, anomes, count(*) AS linhas, count(DISTINCT cd_cnpj_basico) AS raizes FROM empresas_raw GROUP BY anomes
+  UNION ALL SELECT 'estabelecimentos_raw', anomes, count(*), count(DISTINCT cd_cnpj_basico) FROM estabelecimentos_raw GROUP BY anomes
+  UNION ALL SELECT 'socios_raw', anomes, count(*), count(DISTINCT cd_cnpj_basico) FROM socios_raw GROUP BY anomes
+)
+SELECT tabela, anomes, linhas, raizes,
+       CAST(linhas - lag(linhas) OVER w AS DOUBLE) / lag(linhas) OVER w * 100 AS variacao_pct
+FROM c WINDOW w AS (PARTITION BY tabela ORDER BY anomes)
+"""
+
+_NUL = "chr(0) || 'NULL'"
+_TRACKED_TEXT = ", ".join(f"coalesce({c}, {_NUL})" for c in COMPANY_TRACKED)
+
+COMPANY_SNAPSHOT_DIFF_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT anomes, cd_cnpj_basico, {", ".join(COMPANY_TRACKED)}
+  FROM empresas_raw WHERE anomes IN ('202511', '202512')
+), g AS (
+  SELECT cd_cnpj_basico,
+         count(*) FILTER (WHERE anomes = '202511') AS nb, count(*) FILTER (WHERE anomes = '202512') AS na,
+         list_sort(list(concat_ws(chr(1), {_TRACKED_TEXT})) FILTER (WHERE anomes = '202511')) AS tb,
+         list_sort(list(concat_ws(chr(1), {_TRACKED_TEXT})) FILTER (WHERE anomes = '202512')) AS ta,
+         {", ".join(
+             f"list_sort(list(DISTINCT coalesce({c}, {_NUL})) FILTER (WHERE anomes = '202511')) AS b_{c}, "
+             f"list_sort(list(DISTINCT coalesce({c}, {_NUL})) FILTER (WHERE anomes = '202512')) AS a_{c}"
+             for c in COMPANY_TRACKED)}
+  FROM v GROUP BY cd_cnpj_basico
+)
+SELECT cd_cnpj_basico,
+       CASE WHEN nb = 0 THEN 'nova' WHEN na = 0 THEN 'encerrada' ELSE 'alterada' END AS mudanca,
+       CASE WHEN nb > 0 AND na > 0 THEN concat_ws(',', {", ".join(
+           f"CASE WHEN b_{c} <> a_{c} THEN '{c}' END" for c in COMPANY_TRACKED)}) ELSE '' END AS campos
+FROM g WHERE nb = 0 OR na = 0 OR tb <> ta
+"""
+
+_CAPITAL_SQL = "CAST(replace(vl_capital_social, ',', '.') AS DECIMAL(18,2))"
+
+CAPITAL_CHANGE_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT cd_cnpj_basico, anomes, {_CAPITAL_SQL} AS cap
+  FROM empresas_raw WHERE anomes IN ('202511', '202512') AND vl_capital_social IS NOT NULL
+), g AS (
+  SELECT cd_cnpj_basico, count(*) FILTER (WHERE anomes = '202511') AS nb, count(*) FILTER (WHERE anomes = '202512') AS na,
+         max(cap) FILTER (WHERE anomes = '202511') AS a, max(cap) FILTER (WHERE anomes = '202512') AS b
+  FROM v GROUP BY cd_cnpj_basico
+)
+SELECT cd_cnpj_basico, a AS capital_anterior, b AS capital_atual, CAST(b - a AS DECIMAL(19,2)) AS diferenca,
+       CASE WHEN a <> 0 THEN CAST(b AS DOUBLE) / CAST(a AS DOUBLE) END AS fator
+FROM g WHERE nb = 1 AND na = 1 AND a <> b
+"""
+
+STATUS_TRANSITIONS_SQL = """
+WITH k AS (
+  SELECT cd_cnpj_basico, cd_cnpj_ordem, cd_cnpj_dv,
+         max(cd_situacao_cadastral) FILTER (WHERE anomes = '202511') AS a,
+         max(cd_situacao_cadastral) FILTER (WHERE anomes = '202512') AS b
+  FROM estabelecimentos_raw WHERE anomes IN ('202511', '202512')
+  GROUP BY cd_cnpj_basico, cd_cnpj_ordem, cd_cnpj_dv
+)
+SELECT a AS situacao_anterior, b AS situacao_atual, count(*) AS estabelecimentos FROM k GROUP BY a, b
+"""
+
+BRANCHES_TOP_SQL = """
+WITH p AS (
+  SELECT cd_cnpj_basico, count(DISTINCT (cd_cnpj_ordem, cd_cnpj_dv)) AS filiais, count(DISTINCT cd_municipio) AS municipios
+  FROM estabelecimentos_raw WHERE anomes = '202512' GROUP BY cd_cnpj_basico
+), t AS (SELECT *, row_number() OVER (ORDER BY filiais DESC, cd_cnpj_basico) AS posicao FROM p),
+n AS (SELECT cd_cnpj_basico, min(nm_razao_social) AS nm FROM empresas_raw WHERE anomes = '202512' GROUP BY cd_cnpj_basico)
+SELECT CAST(posicao AS INTEGER) AS posicao, t.cd_cnpj_basico, filiais, municipios, n.nm AS nm_razao_social
+FROM t LEFT JOIN n USING (cd_cnpj_basico) WHERE posicao <= 20
+"""
+
+ESTABLISHMENTS_BY_MUNICIPALITY_SQL = """
+WITH k AS (
+  SELECT anomes, cd_municipio, cd_cnpj_basico, cd_cnpj_ordem, cd_cnpj_dv, bool_or(cd_situacao_cadastral = '02') AS ativo
+  FROM estabelecimentos_raw GROUP BY anomes, cd_municipio, cd_cnpj_basico, cd_cnpj_ordem, cd_cnpj_dv
+), n AS (SELECT codigo, min(descricao) AS nome FROM lookups_raw WHERE tipo_arquivo = 'MUNICCSV' GROUP BY codigo)
+SELECT anomes, cd_municipio, n.nome AS nome_municipio, count(*) AS total,
+       count(*) FILTER (WHERE coalesce(ativo, false)) AS ativos
+FROM k LEFT JOIN n ON n.codigo = k.cd_municipio GROUP BY anomes, cd_municipio, n.nome
+"""
+
+CAPITAL_BY_CLASS_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT cd_cnpj_basico, nm_razao_social, cd_natureza_juridica, cd_qualificacao_responsavel,
+                  vl_capital_social, cd_porte_empresa, ds_ente_federativo, anomes FROM empresas_raw
+), t AS (
+  SELECT anomes, cd_porte_empresa, CAST(cd_natureza_juridica AS INTEGER) AS nat, cd_cnpj_basico, {_CAPITAL_SQL} AS cap FROM d
+)
+SELECT anomes, cd_porte_empresa, nat AS cd_natureza_juridica, count(DISTINCT cd_cnpj_basico) AS empresas,
+       CAST(sum(cap) AS DECIMAL(38,2)) AS capital_total, max(cap) AS capital_maximo,
+       count(*) FILTER (WHERE cap IS NULL) AS sem_capital
+FROM t GROUP BY anomes, cd_porte_empresa, nat
+"""
+
+PARTNERS_DISTRIBUTION_SQL = """
+WITH c AS (SELECT DISTINCT cd_cnpj_basico FROM empresas_raw WHERE anomes = '202512'),
+s AS (
+  SELECT cd_cnpj_basico, count(*) AS n FROM (
+    SELECT DISTINCT cd_cnpj_basico, cd_identificador_socio, nm_socio_razao_social, nr_cpf_cnpj_socio, cd_qualificacao_socio,
+           dt_entrada_sociedade, cd_pais_socio_estrangeiro, nr_cpf_representante_legal, nm_representante_legal,
+           cd_qualificacao_representante_legal, cd_faixa_etaria, anomes
+    FROM socios_raw WHERE anomes = '202512') GROUP BY cd_cnpj_basico
+)
+SELECT CAST(coalesce(s.n, 0) AS BIGINT) AS socios, count(*) AS empresas FROM c LEFT JOIN s USING (cd_cnpj_basico) GROUP BY 1
+"""
+
+_TYPED_COMPANY_SQL = f"""
+  SELECT cd_cnpj_basico, nm_razao_social, CAST(cd_natureza_juridica AS INTEGER) AS cd_natureza_juridica,
+         CAST(trunc(CAST(replace(cd_qualificacao_responsavel, ',', '.') AS DECIMAL(10,2))) AS INTEGER) AS cd_qualificacao_responsavel,
+         {_CAPITAL_SQL} AS vl_capital_social, cd_porte_empresa, ds_ente_federativo, anomes, recebido_em
+  FROM empresas_raw"""
+
+_COMPANY_CHOICE_ORDER = (
+    "recebido_em DESC, nm_razao_social DESC NULLS LAST, cd_natureza_juridica DESC NULLS LAST, "
+    "cd_qualificacao_responsavel DESC NULLS LAST, vl_capital_social DESC NULLS LAST, "
+    "cd_porte_empresa DESC NULLS LAST, ds_ente_federativo DESC NULLS LAST"
+)
+
+CURRENT_STATE_SQL = f"""
+WITH t AS ({_TYPED_COMPANY_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY cd_cnpj_basico ORDER BY anomes DESC, {_COMPANY_CHOICE_ORDER}) AS rn FROM t)
+SELECT cd_cnpj_basico, nm_razao_social, cd_natureza_juridica, cd_qualificacao_responsavel, vl_capital_social,
+       cd_porte_empresa, ds_ente_federativo, anomes AS ultimo_anomes,
+       anomes = (SELECT max(anomes) FROM empresas_raw) AS vigente
+FROM r WHERE rn = 1
+"""
+
+HISTORY_VERSIONS_SQL = """
+WITH t AS (
+  SELECT cd_cnpj_basico, anomes, recebido_em, nm_razao_social, vl_capital_social, cd_porte_empresa,
+         cd_natureza_juridica, cd_qualificacao_responsavel, ds_ente_federativo,
+         CAST(cd_natureza_juridica AS INTEGER) AS nat,
+         CAST(trunc(CAST(replace(cd_qualificacao_responsavel, ',', '.') AS DECIMAL(10,2))) AS INTEGER) AS qual,
+         CAST(replace(vl_capital_social, ',', '.') AS DECIMAL(18,2)) AS cap
+  FROM empresas_raw
+), chosen AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY cd_cnpj_basico, anomes
+           ORDER BY recebido_em DESC, nm_razao_social DESC NULLS LAST, nat DESC NULLS LAST, qual DESC NULLS LAST,
+                    cap DESC NULLS LAST, cd_porte_empresa DESC NULLS LAST, ds_ente_federativo DESC NULLS LAST,
+                    cd_natureza_juridica DESC NULLS LAST, cd_qualificacao_responsavel DESC NULLS LAST,
+                    vl_capital_social DESC NULLS LAST) AS rn
+  FROM t
+), months AS (SELECT anomes, row_number() OVER (ORDER BY anomes) AS pos FROM (SELECT DISTINCT anomes FROM empresas_raw)),
+pick AS (
+  SELECT c.cd_cnpj_basico, m.pos, c.nm_razao_social, c.vl_capital_social, c.cd_porte_empresa, c.cd_natureza_juridica
+  FROM chosen c JOIN months m USING (anomes) WHERE c.rn = 1
+), isl AS (
+  SELECT *, pos - row_number() OVER (
+           PARTITION BY cd_cnpj_basico, nm_razao_social, vl_capital_social, cd_porte_empresa, cd_natureza_juridica
+           ORDER BY pos) AS ilha
+  FROM pick
+), ver AS (
+  SELECT cd_cnpj_basico, nm_razao_social, vl_capital_social, cd_porte_empresa, cd_natureza_juridica,
+         min(pos) AS ini, max(pos) AS fim_pos
+  FROM isl GROUP BY cd_cnpj_basico, nm_razao_social, vl_capital_social, cd_porte_empresa, cd_natureza_juridica, ilha
+)
+SELECT v.cd_cnpj_basico, mi.anomes AS inicio, mf.anomes AS fim, v.nm_razao_social, v.vl_capital_social,
+       v.cd_porte_empresa, v.cd_natureza_juridica, mf.anomes IS NULL AS atual
+FROM ver v JOIN months mi ON mi.pos = v.ini LEFT JOIN months mf ON mf.pos = v.fim_pos + 1
+"""

@@ -226,3 +226,98 @@ def top_states(raw: DataFrame, n: int = 5) -> DataFrame:
 
 def state_revenue_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_states(_read(spark, base_dir, extracts.STATE_REVENUE))
+
+
+# --- reference SQL (DuckDB, raw extracts registered as views under their own names) -------------
+
+
+_money_sql = parse.lenient_money_sql
+
+_UF_MONEY = layouts.STATE_REVENUE_MONEY
+_TEN_MONEY = layouts.TEN_DAY_MONEY
+
+_PARSED_UF_SQL = (
+    "SELECT CAST(nu_ano AS INTEGER) AS nu_ano, nu_mes, sg_uf, "
+    + ", ".join(f"{_money_sql(c)} AS {c}" for c in _UF_MONEY)
+    + " FROM (SELECT DISTINCT * FROM arrecadacao_uf_raw)"
+)
+
+YEARLY_TOTALS_SQL = f"""
+WITH p AS ({_PARSED_UF_SQL})
+SELECT nu_ano, sg_uf, count(DISTINCT nu_mes) AS meses,
+       CAST(coalesce(sum({" + ".join(f"coalesce({c}, 0)" for c in _UF_MONEY)}), 0) AS DECIMAL(38,2)) AS total,
+       CAST(sum({" + ".join(f"CAST({c} IS NULL AS INTEGER)" for c in _UF_MONEY)}) AS BIGINT) AS nulos
+FROM p GROUP BY nu_ano, sg_uf
+"""
+
+YEARLY_GROWTH_SQL = f"""
+WITH y AS ({YEARLY_TOTALS_SQL}), c AS (SELECT * FROM y WHERE meses = 12)
+SELECT c.nu_ano, c.sg_uf, c.total, p.total AS total_anterior,
+       CASE WHEN p.total <> 0 THEN CAST(c.total - p.total AS DOUBLE) / CAST(p.total AS DOUBLE) * 100 END AS crescimento_pct
+FROM c JOIN c p ON p.sg_uf = c.sg_uf AND p.nu_ano = c.nu_ano - 1
+"""
+
+TOP_STATES_SQL = f"""
+WITH y AS ({YEARLY_TOTALS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY nu_ano ORDER BY total DESC, sg_uf) AS posicao,
+             sum(total) OVER (PARTITION BY nu_ano) AS total_ano FROM y)
+SELECT nu_ano, CAST(posicao AS INTEGER) AS posicao, sg_uf, total,
+       CAST(total AS DOUBLE) / CAST(total_ano AS DOUBLE) * 100 AS participacao_pct
+FROM r WHERE posicao <= 5
+"""
+
+STATE_COVERAGE_SQL = """
+SELECT nu_ano, nu_mes, count(DISTINCT sg_uf) AS estados, CAST(27 - count(DISTINCT sg_uf) AS BIGINT) AS faltantes,
+       count(*) AS linhas, count(*) - count(DISTINCT (nu_ano, nu_mes, sg_uf)) AS repetidas
+FROM arrecadacao_uf_raw GROUP BY nu_ano, nu_mes
+"""
+
+_PARSED_TEN_SQL = (
+    "SELECT trim(ds_tributo, ' ') AS ds_tributo, CAST(nu_ano AS INTEGER) AS nu_ano, nu_mes, nu_decendio, "
+    + ", ".join(f"{_money_sql(c)} AS {c}" for c in _TEN_MONEY)
+)
+
+NET_MISMATCH_SQL = f"""
+WITH p AS ({_PARSED_TEN_SQL} FROM arrecadacao_decendial_raw),
+d AS (SELECT DISTINCT * FROM p),
+x AS (
+  SELECT ds_tributo, nu_ano, nu_mes, nu_decendio,
+         CAST(vl_arrecadacao_liquida - (vl_arrecadacao_bruta - vl_retificacao - vl_compensacao - vl_restituicao + vl_outros)
+              AS DECIMAL(38,2)) AS diferenca
+  FROM d
+)
+SELECT * FROM x WHERE diferenca IS NULL OR diferenca <> 0
+"""
+
+PERIOD_COVERAGE_SQL = """
+WITH r AS (
+  SELECT trim(ds_tributo, ' ') AS ds_tributo, nu_ano, nu_mes, nu_decendio, count(*) AS n
+  FROM arrecadacao_decendial_raw GROUP BY ALL
+), g AS (
+  SELECT ds_tributo, nu_ano, nu_mes, count(*) AS periodos, list_sort(list(nu_decendio)) AS presentes,
+         max(n) AS maior, sum(n) AS linhas
+  FROM r GROUP BY ds_tributo, nu_ano, nu_mes
+)
+SELECT ds_tributo, nu_ano, nu_mes, periodos,
+       array_to_string(list_sort(list_filter(['1', '2', '3'], lambda x: NOT list_contains(presentes, x))), ',') AS faltantes,
+       CAST(linhas AS BIGINT) AS linhas
+FROM g WHERE presentes <> ['1', '2', '3'] OR maior > 1
+"""
+
+MONTHLY_TOTALS_SQL = f"""
+WITH p AS ({_PARSED_TEN_SQL} FROM (SELECT DISTINCT * FROM arrecadacao_decendial_raw))
+SELECT ds_tributo, nu_ano, nu_mes, count(DISTINCT nu_decendio) AS periodos,
+       CAST(sum(vl_arrecadacao_bruta) AS DECIMAL(38,2)) AS bruta,
+       CAST(sum(vl_restituicao) AS DECIMAL(38,2)) AS restituicao,
+       CAST(sum(vl_arrecadacao_liquida) AS DECIMAL(38,2)) AS liquida
+FROM p GROUP BY ds_tributo, nu_ano, nu_mes
+"""
+
+MONEY_QUARANTINE_SQL = (
+    "SELECT tabela, coluna, texto, count(*) AS linhas FROM ("
+    + " UNION ALL ".join(
+        [f"SELECT 'arrecadacao_uf_raw' AS tabela, '{c}' AS coluna, {c} AS texto FROM arrecadacao_uf_raw" for c in _UF_MONEY]
+        + [f"SELECT 'arrecadacao_decendial_raw', '{c}', {c} FROM arrecadacao_decendial_raw" for c in _TEN_MONEY]
+    )
+    + f") WHERE texto IS NOT NULL AND ({_money_sql('texto')}) IS NULL GROUP BY tabela, coluna, texto"
+)
