@@ -159,8 +159,14 @@ def evaluate(df: DataFrame, rules: Sequence[Rule]) -> list[Verdict]:
     ]
     needs_rows = any(isinstance(r, (VolumeRule, CompletenessRule, UniqueRule)) for r in rules)
 
+    # Private aliases, so no user column name can clash with them.
+    n_col = "__lakecheck_rows"
+
+    def m_col(i: int) -> str:
+        return f"__lakecheck_missing_{i}"
+
     missing_exprs = [
-        F.count_if(is_missing(F.col(r.column), _is_text(df, r.column))).alias(f"m{i}")
+        F.count_if(is_missing(F.col(r.column), _is_text(df, r.column))).alias(m_col(i))
         for i, r in enumerate(completeness)
     ]
     rows = 0
@@ -170,23 +176,23 @@ def evaluate(df: DataFrame, rules: Sequence[Rule]) -> list[Verdict]:
         # One grouped job answers the first key's uniqueness, the row count and every completeness
         # count: per-key partial counts are summed after the shuffle.
         first = uniques[0]
-        per_key = df.groupBy(*first.columns).agg(F.count(F.lit(1)).alias("n"), *missing_exprs)
+        per_key = df.groupBy(*first.columns).agg(F.count(F.lit(1)).alias(n_col), *missing_exprs)
         totals = per_key.agg(
-            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
-            F.count_if(F.col("n") > 1).alias("repeated"),
-            *[F.coalesce(F.sum(f"m{i}"), F.lit(0)).alias(f"m{i}") for i in range(len(completeness))],
+            F.coalesce(F.sum(n_col), F.lit(0)).alias("rows"),
+            F.count_if(F.col(n_col) > 1).alias("repeated"),
+            *[F.coalesce(F.sum(m_col(i)), F.lit(0)).alias(m_col(i)) for i in range(len(completeness))],
         ).first()
         rows = int(totals["rows"])
         repeated[id(first)] = int(totals["repeated"])
-        missing = [int(totals[f"m{i}"]) for i in range(len(completeness))]
+        missing = [int(totals[m_col(i)]) for i in range(len(completeness))]
         for r in uniques[1:]:
             repeated[id(r)] = (
-                df.groupBy(*r.columns).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).count()
+                df.groupBy(*r.columns).agg(F.count(F.lit(1)).alias(n_col)).where(F.col(n_col) > 1).count()
             )
     elif needs_rows:
         totals = df.agg(F.count(F.lit(1)).alias("rows"), *missing_exprs).first()
         rows = int(totals["rows"])
-        missing = [int(totals[f"m{i}"]) for i in range(len(completeness))]
+        missing = [int(totals[m_col(i)]) for i in range(len(completeness))]
 
     verdicts = []
     for r in rules:

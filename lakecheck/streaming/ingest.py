@@ -220,3 +220,25 @@ def hospital_beds_by_state(
 
     writer = rows.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
+
+
+# --- reference SQL for the final results (DuckDB, raw extracts registered under their own names) ---
+
+INGESTED_ESTABLISHMENTS_SQL = """
+SELECT cd_cnpj_basico, cd_cnpj_ordem, cd_cnpj_dv, cd_matriz_filial, cd_situacao_cadastral, cd_municipio, nr_cep,
+       lower(ds_email) AS ds_email, anomes
+FROM estabelecimentos_raw
+"""
+
+PARTITION_VOLUME_SQL = """
+SELECT 'empresas_raw' AS tabela, anomes, count(*) AS linhas, max(recebido_em) AS ultima_chegada FROM empresas_raw GROUP BY anomes
+UNION ALL SELECT 'estabelecimentos_raw', anomes, count(*), max(recebido_em) FROM estabelecimentos_raw GROUP BY anomes
+UNION ALL SELECT 'socios_raw', anomes, count(*), max(recebido_em) FROM socios_raw GROUP BY anomes
+"""
+
+AUDIT_FAILURES_SQL = """
+SELECT nm_tab, anomesdia, count(*) AS falhas, min("timestamp") AS primeira_falha
+FROM (SELECT DISTINCT * FROM dq_history) WHERE NOT passou GROUP BY nm_tab, anomesdia
+"""
+
+BEDS_BY_STATE_SQL = hospital.BEDS_BY_STATE_SQL
