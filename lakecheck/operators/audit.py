@@ -8,6 +8,7 @@ partitions of other days.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
@@ -116,11 +117,15 @@ def stage(
     name: str = AUDIT_TABLE,
     database: str | None = None,
 ) -> None:
-    """Commit one entry's verdicts of a run to the run's staging folder (its own sub-folder)."""
+    """Commit one entry's verdicts of a run to the run's staging folder (a new sub-folder).
+
+    Each attempt writes a folder of its own and never replaces an existing one; a failed attempt
+    leaves only Spark's hidden temporary files, which readers ignore.
+    """
     spark = rows.sparkSession
     digest = hashlib.sha1(repr(tuple(key)).encode("utf-8")).hexdigest()[:20]
-    folder = f"{run_folder(spark, run_ts, name, database)}/entry_{digest}"
-    rows.select(*AUDIT_COLUMNS).coalesce(1).write.mode("overwrite").parquet(folder)
+    folder = f"{run_folder(spark, run_ts, name, database)}/entry_{digest}_{uuid.uuid4().hex}"
+    rows.select(*AUDIT_COLUMNS).coalesce(1).write.mode("errorifexists").parquet(folder)
 
 
 def staged_rows(

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -90,7 +91,9 @@ def hospital_beds_clean_load(spark: SparkSession, base_dir: str, database: str |
     """
     raw = _read(spark, base_dir)
     layout = layouts.HOSPITAL_BEDS
-    ranked = ranked_rows(raw)
+    # Both written tables come from the same ranking; keep it (memory, spilling to disk) so the
+    # window runs once. A lost executor only means recomputing its share from the source.
+    ranked = ranked_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
     replaced = ranked.where(F.col("rank") > 1).select(
         F.lit("substituida").alias("motivo"),
         F.to_json(F.struct(*layout.columns)).alias("linha"),
@@ -118,6 +121,7 @@ def hospital_beds_clean_load(spark: SparkSession, base_dir: str, database: str |
         column_comments=layout.comments(),
         database=database,
     )
+    ranked.unpersist()
     return stored.select(*layout.columns)
 
 

@@ -9,7 +9,7 @@ size, rather than every pair of roots inside a group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecheck.sources import extracts
@@ -37,11 +37,11 @@ def near_duplicates(companies: DataFrame) -> DataFrame:
         .groupBy("nome_normalizado", ROOT)
         .agg(F.min("nm_razao_social").alias("nm_razao_social"), F.count_distinct("nm_razao_social").alias("grafias"))
     )
-    group = Window.partitionBy("nome_normalizado")
-    return (
-        names.withColumn("raizes", F.count(F.lit(1)).over(group))
-        .where(F.col("raizes") > 1)
-        .select("nome_normalizado", ROOT, "nm_razao_social", "grafias", "raizes")
+    # Group sizes come from a grouped count joined back, so a very common name is split by the
+    # planner's skew handling instead of being held whole in one window partition.
+    sizes = names.groupBy("nome_normalizado").agg(F.count(F.lit(1)).alias("raizes")).where(F.col("raizes") > 1)
+    return names.join(sizes, "nome_normalizado").select(
+        "nome_normalizado", ROOT, "nm_razao_social", "grafias", "raizes"
     )
 
 
