@@ -28,8 +28,14 @@ def _read(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def is_header(fields=layouts.HOSPITAL_FIELDS) -> Column:
-    """True for a file header line: every file field equals its own column name."""
-    return reduce(lambda a, b: a & b, [F.coalesce(F.col(c) == F.lit(c), F.lit(False)) for c in fields])
+    """True for a file header line: every file field equals its own column name.
+
+    One array comparison instead of a chain of equalities keeps the expression small; a NULL
+    field never matches.
+    """
+    row = F.array(*[F.col(c) for c in fields])
+    names = F.array(*[F.lit(c) for c in fields])
+    return F.coalesce(row == names, F.lit(False))
 
 
 def without_headers(raw: DataFrame) -> DataFrame:
@@ -65,34 +71,53 @@ def hospital_count_quarantine(spark: SparkSession, base_dir: str, database: str
     return stored.groupBy("coluna", "texto").agg(F.count(F.lit(1)).alias("linhas"))
 
 
+def converted_rows(raw: DataFrame) -> DataFrame:
+    """Rows without header lines, converted as the load does, with their delivery metadata."""
+    return without_headers(raw).select(
+        *[f.expr() for f in layouts.HOSPITAL_BEDS.fields], "arquivo", "recebido_em"
+    )
+
+
+def clean_rows(raw: DataFrame) -> DataFrame:
+    """One row per (COMP, CNES): the latest delivery, then the greatest converted values, NULL lowest.
+
+    The choice is a ``max`` over a struct ordered (arrival, values in column order), evaluated as a
+    partial aggregation: a facility-month delivered many times is reduced in every task before the
+    shuffle, never sorted whole in one task.
+    """
+    columns = layouts.HOSPITAL_BEDS.columns
+    values = [c for c in columns if c not in ("COMP", "CNES")]
+    best = converted_rows(raw).groupBy("COMP", "CNES").agg(
+        F.max(F.struct("recebido_em", *values, "arquivo")).alias("b")
+    )
+    return best.select(
+        "COMP", "CNES", *[F.col(f"b.{c}").alias(c) for c in values], F.col("b.arquivo").alias("arquivo"),
+        F.col("b.recebido_em").alias("recebido_em"),
+    ).select(*columns, "arquivo", "recebido_em")
+
+
 def ranked_rows(raw: DataFrame) -> DataFrame:
-    """Converted rows without header lines, ranked within (COMP, CNES): 1 is the row to keep.
+    """Converted rows without header lines, ranked within (COMP, CNES): rank 1 is the row to keep.
 
-    The kept row is the latest delivery, then the greatest converted values in column order with
-    NULL lowest. Groups are one facility-month, a few rows each.
+    The ranking gives each delivered row its fate in one pass, which the clean load needs to set
+    replaced rows aside as well as to keep the chosen one. A group is one facility-month.
     """
-    converted = without_headers(raw).select(*[f.expr() for f in layouts.HOSPITAL_BEDS.fields], "arquivo", "recebido_em")
     order = [F.col("recebido_em").desc_nulls_last()] + [
         F.col(c).desc_nulls_last() for c in layouts.HOSPITAL_BEDS.columns
-    ]
+    ] + [F.col("arquivo").desc_nulls_last()]
     w = Window.partitionBy("COMP", "CNES").orderBy(*order)
-    return converted.withColumn("rank", F.row_number().over(w))
-
-
-def clean_rows(raw: DataFrame) -> DataFrame:
-    return ranked_rows(raw).where(F.col("rank") == 1).select(*layouts.HOSPITAL_BEDS.columns)
+    return converted_rows(raw).withColumn("rank", F.row_number().over(w))
 
 
 def hospital_beds_clean_load(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:
     """Load one typed row per (month, facility) into a table partitioned by month.
 
     Header lines and replaced deliveries are written to a table of set-aside rows, with the
-    reason, so nothing delivered is lost.
+    reason, so nothing delivered is lost. Both tables come from one ranking, kept in memory with
+    spill to disk while the two writes run.
     """
     raw = _read(spark, base_dir)
     layout = layouts.HOSPITAL_BEDS
-    # Both written tables come from the same ranking; keep it (memory, spilling to disk) so the
-    # window runs once. A lost executor only means recomputing its share from the source.
     ranked = ranked_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
     replaced = ranked.where(F.col("rank") > 1).select(
         F.lit("substituida").alias("motivo"),

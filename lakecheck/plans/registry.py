@@ -198,7 +198,13 @@ def masked_person_id(c: Column) -> Column:
 
 
 def partner_documents(partners: DataFrame, companies: DataFrame) -> DataFrame:
-    """Partner documents against the partner kind, per month and kind."""
+    """Partner documents against the partner kind, per month and kind.
+
+    Rows are counted per (month, kind, conformity, document root) before anything is joined, and
+    only company partners -- the rows that have a document root -- meet the company list. Person
+    and foreign partners, which have no root to look up, never enter the join, so their missing
+    key cannot pile up on one task.
+    """
     doc = F.col("nr_cpf_cnpj_socio")
     kind = F.col("cd_identificador_socio")
     conforms = (
@@ -207,21 +213,24 @@ def partner_documents(partners: DataFrame, companies: DataFrame) -> DataFrame:
         .when(kind == "3", doc.isNull())
         .otherwise(F.lit(False))
     )
-    roots = companies.select("anomes", F.col(ROOT).alias("raiz_doc")).distinct().withColumn("conhecida", F.lit(True))
-    tagged = partners.select(
+    counted = partners.groupBy(
         "anomes",
         "cd_identificador_socio",
         conforms.alias("conforme"),
         F.when(kind == "1", F.substring(doc, 1, 8)).alias("raiz_doc"),
-    )
-    joined = tagged.join(roots, ["anomes", "raiz_doc"], "left")
-    return joined.groupBy("anomes", "cd_identificador_socio").agg(
-        F.count(F.lit(1)).alias("linhas"),
-        F.count_if("conforme").alias("conformes"),
-        F.count_if(~F.col("conforme")).alias("nao_conformes"),
-        F.count_if((F.col("cd_identificador_socio") == "1") & F.col("conhecida").isNull()).alias(
-            "raiz_desconhecida"
-        ),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    roots = companies.select("anomes", F.col(ROOT).alias("raiz_doc")).distinct().withColumn("conhecida", F.lit(True))
+    with_root = counted.where(F.col("raiz_doc").isNotNull()).join(roots, ["anomes", "raiz_doc"], "left")
+    without_root = counted.where(F.col("raiz_doc").isNull()).withColumn("conhecida", F.lit(None).cast("boolean"))
+    tagged = with_root.unionByName(without_root)
+    n = F.col("n")
+    return tagged.groupBy("anomes", "cd_identificador_socio").agg(
+        F.sum(n).cast("long").alias("linhas"),
+        F.sum(F.when(F.col("conforme"), n).otherwise(0)).cast("long").alias("conformes"),
+        F.sum(F.when(~F.col("conforme"), n).otherwise(0)).cast("long").alias("nao_conformes"),
+        F.sum(
+            F.when((F.col("cd_identificador_socio") == "1") & F.col("conhecida").isNull(), n).otherwise(0)
+        ).cast("long").alias("raiz_desconhecida"),
     )
 
 
