@@ -629,8 +629,6 @@ def company_name_text_issues(spark: SparkSession, base_dir: str) -> DataFrame:
     return name_text_issues(_read(spark, base_dir, extracts.COMPANIES))
 
 
-ESTABLISHMENT_COLUMNS = ESTABLISHMENTS.columns
-
 
 # --- persistent current state ---------------------------------------------------------------------
 
