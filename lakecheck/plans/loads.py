@@ -59,6 +59,27 @@ def load_month(raw: DataFrame, layout: Layout, month: str, database: str | None
     return stored.select(*layout.columns)
 
 
+def stamp_period(df: DataFrame, column: str, value: str) -> DataFrame:
+    """Add a constant period column, for extracts whose period is known only from the delivery."""
+    return df.withColumn(column, F.lit(value))
+
+
+def append_month(raw: DataFrame, layout: Layout, month: str, database: str | None = None) -> DataFrame:
+    """Append one month of raw rows (stamped with ``month``) to a monthly fact, converted by ``layout``.
+
+    This is a plain append: running it twice stores the month twice. :func:`load_month` is the
+    idempotent alternative.
+    """
+    (key,) = layout.partition_by
+    rows = convert(stamp_period(raw, key, month), layout)
+    if not tables.table_exists(raw.sparkSession, layout.table, database):
+        tables.create_empty_table(
+            raw.sparkSession, layout.table, rows.schema, layout.partition_by, layout.description,
+            layout.comments(), database,
+        )
+    return tables.append_rows(rows, layout.table, database).select(*layout.columns)
+
+
 def _load(spark: SparkSession, base_dir: str, layout: Layout, database: str | None) -> DataFrame:
     return load_layout(extracts.read_extract(spark, base_dir, layout.extract), layout, database)
 

@@ -215,6 +215,22 @@ def replace_partition(
     return spark.table(full)
 
 
+def append_rows(df: DataFrame, name: str, database: str | None = None) -> DataFrame:
+    """Append rows to an existing table, matching columns by name (partition values from the rows).
+
+    Appending the same rows twice stores them twice; use :func:`replace_partition` for a reload
+    that must leave a period exactly once.
+    """
+    spark = df.sparkSession
+    full = qualified(name, database)
+    target = spark.table(full).columns
+    missing = [c for c in target if c not in df.columns]
+    if missing:
+        raise ValueError(f"rows lack columns of {name}: {missing}")
+    df.select(*target).write.insertInto(full)
+    return spark.table(full)
+
+
 def describe_columns(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
     """Column descriptions stored in the catalog: (coluna, descricao, particao)."""
     cols = spark.catalog.listColumns(name, database) if database else spark.catalog.listColumns(name)

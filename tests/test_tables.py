@@ -61,3 +61,12 @@ def test_preview_is_top_k(spark):
     df = spark.createDataFrame([(i % 7, str(i)) for i in range(50)], "a int, b string")
     got = [tuple(r) for r in tables.preview(df, 5, ["a", "b"]).collect()]
     assert got == sorted([(i % 7, str(i)) for i in range(50)], key=lambda t: (t[0], t[1]))[:5]
+
+
+def test_append_month_appends_by_name_and_stamps_the_period(spark, fresh_db, small):
+    raw = extracts.read_extract(spark, small, extracts.COMPANIES)
+    december = raw.where("anomes = '202512'").drop("anomes")
+    first = loads.append_month(december, layouts.COMPANIES, "202512").count()
+    again = loads.append_month(december, layouts.COMPANIES, "202512").count()
+    assert again == 2 * first
+    assert spark.table("fato_empresas").select("anomes").distinct().collect()[0][0] == "202512"
