@@ -187,6 +187,39 @@ def volume_anomaly_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return volume_anomalies(history(spark, base_dir))
 
 
+def verdict_changes(hist: DataFrame) -> DataFrame:
+    """Rules whose verdict changed between their last two runs: new failures and recoveries.
+
+    A run of a (table, rule label) is its rows at one timestamp (failed if any row failed). Runs
+    are first reduced to one row per (pair, timestamp) by a grouped aggregation, so the ordering
+    that follows sees one row per run, not one per logged row.
+    """
+    runs = hist.groupBy(*PAIR, "timestamp").agg(
+        (~F.bool_and("passou")).alias("failed"), F.max("vlr_regra").alias("vlr_regra")
+    )
+    by_time = Window.partitionBy(*PAIR).orderBy(F.col("timestamp").desc())
+    last_two = runs.withColumn("ordem", F.row_number().over(by_time)).where(F.col("ordem") <= 2)
+    paired = last_two.groupBy(*PAIR).agg(
+        F.max(F.when(F.col("ordem") == 1, F.struct("timestamp", "failed", "vlr_regra"))).alias("atual"),
+        F.max(F.when(F.col("ordem") == 2, F.struct("timestamp", "failed", "vlr_regra"))).alias("anterior"),
+    )
+    changed = paired.where(
+        F.col("anterior").isNotNull() & (F.col("atual.failed") != F.col("anterior.failed"))
+    )
+    return changed.select(
+        *PAIR,
+        F.when(F.col("atual.failed"), F.lit("nova_falha")).otherwise(F.lit("recuperada")).alias("mudanca"),
+        F.col("anterior.timestamp").alias("execucao_anterior"),
+        F.col("atual.timestamp").alias("execucao_atual"),
+        F.col("anterior.vlr_regra").alias("vlr_anterior"),
+        F.col("atual.vlr_regra").alias("vlr_atual"),
+    )
+
+
+def audit_regressions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return verdict_changes(history(spark, base_dir))
+
+
 # --- reference SQL (DuckDB, the audit history registered as view dq_history) ------------------------
 
 LATEST_VERDICT_SQL = """
@@ -254,3 +287,14 @@ WHERE NOT (strpos(regra, 'Volume') > 0 OR strpos(regra, 'Completude') > 0 OR str
            OR strpos(regra, 'Tipo') > 0 OR strpos(regra, 'Custom') > 0)
 GROUP BY nm_tab
 """
+
+VERDICT_CHANGES_SQL = """
+WITH runs AS (
+  SELECT nm_tab, regra, "timestamp", NOT bool_and(passou) AS failed, max(vlr_regra) AS vlr_regra
+  FROM dq_history GROUP BY ALL
+), r AS (SELECT *, row_number() OVER (PARTITION BY nm_tab, regra ORDER BY "timestamp" DESC) AS ordem FROM runs),
+a AS (SELECT * FROM r WHERE ordem = 1), b AS (SELECT * FROM r WHERE ordem = 2)
+SELECT a.nm_tab, a.regra, CASE WHEN a.failed THEN 'nova_falha' ELSE 'recuperada' END AS mudanca,
+       b."timestamp" AS execucao_anterior, a."timestamp" AS execucao_atual, b.vlr_regra AS vlr_anterior, a.vlr_regra AS vlr_atual
+FROM a JOIN b USING (nm_tab, regra) WHERE a.failed <> b.failed
+"""

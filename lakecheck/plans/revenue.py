@@ -228,6 +228,39 @@ def state_revenue_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_states(_read(spark, base_dir, extracts.STATE_REVENUE))
 
 
+def monthly_outliers(raw: DataFrame, threshold: float = 3.5) -> DataFrame:
+    """State-months whose total revenue is far from the state's usual month.
+
+    Per state the model is the median monthly total and the median absolute deviation (scaled by
+    1.4826), both exact percentiles over the state's months; a month is an outlier when its robust
+    z-score exceeds ``threshold``. Monthly totals are the 42 columns summed over distinct rows.
+    """
+    rows = loads.convert(_distinct_raw(raw), layouts.STATE_REVENUE)
+    money = list(layouts.STATE_REVENUE_MONEY)
+    row_total = reduce(lambda a, b: a + b, [F.coalesce(F.col(c), F.lit(0)).cast("decimal(38,2)") for c in money])
+    months = rows.groupBy("nu_ano", "nu_mes", "sg_uf").agg(
+        F.coalesce(F.sum(row_total), F.lit(0)).cast("decimal(38,2)").alias("total")
+    )
+    value = F.col("total").cast("double")
+    model = months.groupBy("sg_uf").agg(F.percentile(value, 0.5).alias("mediana"))
+    dev = months.join(model, "sg_uf").withColumn("desvio", F.abs(value - F.col("mediana")))
+    scale = dev.groupBy("sg_uf").agg((F.percentile("desvio", 0.5) * 1.4826).alias("escala"))
+    scored = dev.join(scale, "sg_uf").withColumn(
+        "escore",
+        F.when(F.col("escala") > 0, (value - F.col("mediana")) / F.col("escala")).otherwise(
+            F.when(value == F.col("mediana"), F.lit(0.0)).otherwise(F.lit(float("inf")))
+        ),
+    )
+    return scored.select(
+        "nu_ano", "nu_mes", "sg_uf", "total", "mediana", "escala", "escore",
+        (F.abs(F.col("escore")) > threshold).alias("anomalo"),
+    )
+
+
+def revenue_monthly_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monthly_outliers(_read(spark, base_dir, extracts.STATE_REVENUE))
+
+
 # --- reference SQL (DuckDB, raw extracts registered as views under their own names) -------------
 
 
