@@ -145,6 +145,7 @@ def hospital_beds_clean_load(spark: SparkSession, base_dir: str, database: str |
         comment="Hospital beds, one row per facility and month (latest delivery), without header lines.",
         column_comments=layout.comments(),
         database=database,
+        cluster=True,
     )
     ranked.unpersist()
     return stored.select(*layout.columns)

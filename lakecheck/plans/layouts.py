@@ -45,6 +45,10 @@ class Layout:
     fields: tuple[Field, ...]
     partition_by: tuple[str, ...] = ()
     row_filter: Callable[[], Column] | None = field(default=None, compare=False)
+    # Shuffle rows by partition key before writing. Worth it for tables with many small partitions
+    # (each task would otherwise write a file per partition); not for a few huge monthly partitions,
+    # where every task writes its own share without moving the table across the network.
+    cluster_on_write: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -208,6 +212,7 @@ STATE_REVENUE = Layout(
         for c in STATE_REVENUE_MONEY
     ),
     partition_by=("nu_ano", "nu_mes"),
+    cluster_on_write=True,
 )
 
 # The six amounts of the ten-day revenue extract, in file order.
@@ -234,6 +239,7 @@ TEN_DAY_REVENUE = Layout(
               parse.lenient_money),
     ),
     partition_by=("nu_ano", "nu_mes"),
+    cluster_on_write=True,
 )
 
 # Text fields of the hospital bed extract, in file order.
@@ -284,6 +290,7 @@ HOSPITAL_BEDS = Layout(
     fields=tuple(Field(n, d) for n, d in HOSPITAL_TEXT)
     + tuple(Field(c, _count_description(c), parse.lenient_int) for c in HOSPITAL_COUNTS),
     partition_by=("COMP",),
+    cluster_on_write=True,
 )
 
 FACTS = (COMPANIES, ESTABLISHMENTS, PARTNERS, STATE_REVENUE, TEN_DAY_REVENUE, HOSPITAL_BEDS)

@@ -36,6 +36,7 @@ def load_layout(raw: DataFrame, layout: Layout, database: str | None = None) ->
         comment=layout.description,
         column_comments=layout.comments(),
         database=database,
+        cluster=layout.cluster_on_write,
     )
     return stored.select(*layout.columns)
 

@@ -87,20 +87,22 @@ def replace_table(
     comment: str | None = None,
     column_comments: Mapping[str, str] | None = None,
     database: str | None = None,
+    cluster: bool = False,
 ) -> DataFrame:
     """Replace table ``name`` with the rows of ``df``; return the table as now stored.
 
     The new contents are written to a fresh version folder before the catalog entry changes, so a
-    failing job leaves the old table untouched. Partitioned output is clustered by the partition
-    keys with a rebalance so each partition gets few, evenly sized files without funnelling a large
-    partition through one task.
+    failing job leaves the old table untouched. With ``cluster`` the rows are first rebalanced by
+    the partition keys (adaptive execution splits large partitions into evenly sized files); use it
+    for tables with many small partitions. Without it each task writes its own rows, which avoids
+    shuffling a large table whose partitions are few and big.
     """
     spark = df.sparkSession
     partition_by = list(partition_by)
     df = _ordered(df, partition_by)
     version = f"{table_root(spark, name, database)}/v_{uuid.uuid4().hex}"
     writer_df = df
-    if partition_by:
+    if partition_by and cluster:
         writer_df = df.hint("rebalance", *partition_by)
     (writer_df.write.mode("errorifexists").partitionBy(*partition_by).parquet(version))
     full = qualified(name, database)
