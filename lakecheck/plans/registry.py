@@ -671,11 +671,18 @@ def merge_current_state(month_rows: DataFrame, table: str = CURRENT_STATE_TABLE,
     )
 
 
-def company_current_state_upsert(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:
+def company_current_state_upsert(
+    spark: SparkSession, base_dir: str, database: str | None = None, rebuild: bool = True
+) -> DataFrame:
     """Merge every delivered month into the current-state table in order of arrival, then report it.
 
-    ``vigente`` tells whether a company appears in the newest month of the extract.
+    With ``rebuild`` the state starts empty, so it reflects exactly the deliveries under
+    ``base_dir``; without it the months are merged into whatever state the table already holds
+    (the incremental case: each new delivery is merged as it arrives). ``vigente`` tells whether a
+    company appears in the newest month of the extract.
     """
+    if rebuild:
+        spark.sql(f"DROP TABLE IF EXISTS {tables.qualified(CURRENT_STATE_TABLE, database)}")
     companies = _read(spark, base_dir, extracts.COMPANIES)
     arrivals = (
         companies.groupBy("anomes").agg(F.min("recebido_em").alias("chegada")).orderBy("chegada").collect()

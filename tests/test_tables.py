@@ -70,3 +70,18 @@ def test_append_month_appends_by_name_and_stamps_the_period(spark, fresh_db, sma
     again = loads.append_month(december, layouts.COMPANIES, "202512").count()
     assert again == 2 * first
     assert spark.table("fato_empresas").select("anomes").distinct().collect()[0][0] == "202512"
+
+
+def test_current_state_merge_is_order_independent_and_idempotent(spark, fresh_db, small):
+    from lakecheck.plans import registry
+
+    raw = extracts.read_extract(spark, small, extracts.COMPANIES)
+    newer, older = raw.where("anomes = '202512'"), raw.where("anomes = '202511'")
+    registry.merge_current_state(older)
+    registry.merge_current_state(newer)
+    forward = _rows(spark.table(registry.CURRENT_STATE_TABLE))
+    spark.sql(f"DROP TABLE {registry.CURRENT_STATE_TABLE}")
+    registry.merge_current_state(newer)
+    registry.merge_current_state(older)
+    registry.merge_current_state(older)
+    assert _rows(spark.table(registry.CURRENT_STATE_TABLE)) == forward
