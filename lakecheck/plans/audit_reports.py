@@ -68,20 +68,24 @@ def audit_daily_pass_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 def failure_streaks(hist: DataFrame) -> DataFrame:
     """Longest and current run of consecutive failures per (table, rule label).
 
-    Exact repeated rows count once. Rows are ordered by time, passing before failing on ties. A
-    running count of passes numbers the failure runs (it is constant inside one run), so run
-    lengths come from a grouped count rather than a row-by-row scan.
+    Exact repeated rows count once. Rows are ordered by time, passing before failing on ties. Each
+    row is numbered by the passes that precede it (constant inside one failure run), so run
+    lengths come from a grouped count. The running count is built in two levels -- passes per day
+    summed over earlier days, plus a running count within the day -- so no window ever spans more
+    than one day of one (table, rule), however long its history.
     """
-    rows = hist.select(*AUDIT_COLUMNS).distinct()
-    order = Window.partitionBy(*PAIR).orderBy(
+    rows = hist.select(*AUDIT_COLUMNS).distinct().withColumn("dia", F.to_date("timestamp"))
+    per_day = rows.groupBy(*PAIR, "dia").agg(F.sum(F.col("passou").cast("long")).alias("passes_dia"))
+    earlier_days = Window.partitionBy(*PAIR).orderBy("dia").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.withColumn("antes", F.coalesce(F.sum("passes_dia").over(earlier_days), F.lit(0)))
+    within_day = Window.partitionBy(*PAIR, "dia").orderBy(
         F.col("timestamp").asc(), F.col("passou").desc(), F.col("vlr_prtc_tab"), F.col("vlr_regra"),
         F.col("nm_prtc_tab"), F.col("anomesdia"),
-    )
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = rows.select(
-        *PAIR,
-        "passou",
-        F.sum(F.col("passou").cast("long")).over(running).alias("passes"),
+    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = (
+        rows.withColumn("no_dia", F.sum(F.col("passou").cast("long")).over(within_day))
+        .join(offsets.select(*PAIR, "dia", "antes"), [*PAIR, "dia"])
+        .select(*PAIR, "passou", (F.col("antes") + F.col("no_dia")).alias("passes"))
     )
     per_pair = numbered.groupBy(*PAIR).agg(
         F.count(F.lit(1)).alias("verificacoes"),

@@ -37,3 +37,26 @@ def test_volume_anomalies_flag_a_planted_spike(spark):
     ).withColumn("timestamp", F.to_timestamp("ts")).drop("ts")
     flagged = {r.anomesdia for r in audit_reports.volume_anomalies(hist).where("anomalo").collect()}
     assert flagged == {"20250121"}
+
+
+def test_failure_streaks_across_days_match_a_plain_scan(spark):
+    # Made-up verdict history for one rule: runs spread over several days, two rows per timestamp.
+    import random
+
+    rnd = random.Random(7)
+    rows = []
+    for i in range(120):
+        day = 1 + i // 10
+        ts = f"2025-02-{day:02d} {i % 10:02d}:00:00"
+        for k in range(rnd.choice([1, 2])):
+            rows.append(("t", "N/A", "FULL_LOAD", ts, "Volume (Min 1)", str(k), rnd.random() < 0.6, f"202502{day:02d}"))
+    hist = spark.createDataFrame(
+        rows, "nm_tab string, nm_prtc_tab string, vlr_prtc_tab string, ts string, regra string, vlr_regra string, passou boolean, anomesdia string"
+    ).withColumn("timestamp", F.to_timestamp("ts")).drop("ts")
+    ordered = sorted(set(rows), key=lambda r: (r[3], not r[6], r[2], r[5], r[1], r[7]))
+    longest = current = 0
+    for r in ordered:
+        current = 0 if r[6] else current + 1
+        longest = max(longest, current)
+    got = audit_reports.failure_streaks(hist).collect()[0]
+    assert (got.verificacoes, got.maior_sequencia, got.sequencia_atual) == (len(ordered), longest, current)
