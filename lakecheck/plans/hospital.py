@@ -54,9 +54,10 @@ def hospital_header_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def rejected_counts(raw: DataFrame) -> DataFrame:
     """Count cells whose text is present but is not a 32-bit integer, with their source row."""
     cells = F.array(*[F.struct(F.lit(c).alias("coluna"), F.col(c).alias("texto")) for c in layouts.HOSPITAL_COUNTS])
-    return raw.select("COMP", "CNES", "arquivo", "recebido_em", F.inline(cells)).where(
-        parse.int_rejected(F.col("texto"))
-    )
+    source = F.to_json(F.struct(*layouts.HOSPITAL_FIELDS))
+    return raw.select(
+        "COMP", "CNES", "arquivo", "recebido_em", source.alias("linha"), F.inline(cells)
+    ).where(parse.int_rejected(F.col("texto")))
 
 
 def hospital_count_quarantine(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:
@@ -65,7 +66,12 @@ def hospital_count_quarantine(spark: SparkSession, base_dir: str, database: str
         rejected_counts(_read(spark, base_dir)),
         QUARANTINE_TABLE,
         comment="Hospital bed count texts that are not integers, with the row and file they came from.",
-        column_comments={"coluna": "Count column", "texto": "Raw text that was rejected"},
+        column_comments={
+            "coluna": "Count column",
+            "texto": "Raw text that was rejected",
+            "linha": "The source row as JSON",
+            "arquivo": "Delivered file",
+        },
         database=database,
     )
     return stored.groupBy("coluna", "texto").agg(F.count(F.lit(1)).alias("linhas"))
