@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -102,32 +101,46 @@ def clean_rows(raw: DataFrame) -> DataFrame:
     ).select(*columns, "arquivo", "recebido_em")
 
 
-def ranked_rows(raw: DataFrame) -> DataFrame:
-    """Converted rows without header lines, ranked within (COMP, CNES): rank 1 is the row to keep.
-
-    The ranking gives each delivered row its fate in one pass, which the clean load needs to set
-    replaced rows aside as well as to keep the chosen one. A group is one facility-month.
-    """
-    order = [F.col("recebido_em").desc_nulls_last()] + [
-        F.col(c).desc_nulls_last() for c in layouts.HOSPITAL_BEDS.columns
-    ] + [F.col("arquivo").desc_nulls_last()]
-    w = Window.partitionBy("COMP", "CNES").orderBy(*order)
-    return converted_rows(raw).withColumn("rank", F.row_number().over(w))
+def _signature(columns) -> Column:
+    """A row's ordering signature: arrival first, then converted values in column order, then file."""
+    values = [c for c in columns if c not in ("COMP", "CNES")]
+    return F.struct("recebido_em", *values, "arquivo")
 
 
 def hospital_beds_clean_load(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:
     """Load one typed row per (month, facility) into a table partitioned by month.
 
-    Header lines and replaced deliveries are written to a table of set-aside rows, with the
-    reason, so nothing delivered is lost. Both tables come from one ranking, kept in memory with
-    spill to disk while the two writes run.
+    The kept row of each (COMP, CNES) is the greatest signature, found by a partial aggregation.
+    Every delivered row is then compared with its key's kept signature through a join on the key
+    (one row per key on one side, so adaptive execution can split a facility-month delivered very
+    many times); rows that differ, and surplus copies of an exact repeat of the kept row, are
+    written with header lines to a table of set-aside rows, so nothing delivered is lost.
     """
     raw = _read(spark, base_dir)
     layout = layouts.HOSPITAL_BEDS
-    ranked = ranked_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    replaced = ranked.where(F.col("rank") > 1).select(
+    columns = layout.columns
+    rows = converted_rows(raw).select("COMP", "CNES", _signature(columns).alias("s"))
+    best = rows.groupBy("COMP", "CNES").agg(F.max("s").alias("melhor"))
+    compared = rows.join(best, ["COMP", "CNES"]).withColumn("e_melhor", F.col("s") == F.col("melhor"))
+    differing = compared.where(~F.col("e_melhor")).select("COMP", "CNES", "s")
+    surplus = (
+        compared.where(F.col("e_melhor"))
+        .groupBy("COMP", "CNES", "melhor")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 1)
+        .select("COMP", "CNES", F.explode(F.array_repeat(F.col("melhor"), (F.col("n") - 1).cast("int"))).alias("s"))
+    )
+    values = [c for c in columns if c not in ("COMP", "CNES")]
+
+    def as_row(frame: DataFrame) -> DataFrame:
+        return frame.select(
+            "COMP", "CNES", *[F.col(f"s.{c}").alias(c) for c in values],
+            F.col("s.arquivo").alias("arquivo"), F.col("s.recebido_em").alias("recebido_em"),
+        )
+
+    replaced = as_row(differing.unionByName(surplus)).select(
         F.lit("substituida").alias("motivo"),
-        F.to_json(F.struct(*layout.columns)).alias("linha"),
+        F.to_json(F.struct(*columns)).alias("linha"),
         "arquivo",
         "recebido_em",
     )
@@ -144,8 +157,9 @@ def hospital_beds_clean_load(spark: SparkSession, base_dir: str, database: str |
         column_comments={"motivo": "Why the row was set aside", "linha": "The row as JSON"},
         database=database,
     )
+    kept = best.select("COMP", "CNES", F.col("melhor").alias("s"))
     stored = tables.replace_table(
-        ranked.where(F.col("rank") == 1).select(*layout.columns),
+        as_row(kept).select(*columns),
         CLEAN_TABLE,
         partition_by=layout.partition_by,
         comment="Hospital beds, one row per facility and month (latest delivery), without header lines.",
@@ -153,8 +167,7 @@ def hospital_beds_clean_load(spark: SparkSession, base_dir: str, database: str |
         database=database,
         cluster=True,
     )
-    ranked.unpersist()
-    return stored.select(*layout.columns)
+    return stored.select(*columns)
 
 
 def bed_consistency(raw: DataFrame) -> DataFrame:

@@ -85,3 +85,15 @@ def test_current_state_merge_is_order_independent_and_idempotent(spark, fresh_db
     registry.merge_current_state(older)
     registry.merge_current_state(older)
     assert _rows(spark.table(registry.CURRENT_STATE_TABLE)) == forward
+
+
+def test_hospital_clean_load_sets_every_other_row_aside(spark, fresh_db, small):
+    from lakecheck.plans import hospital
+
+    raw = extracts.read_extract(spark, small, extracts.HOSPITAL_BEDS)
+    kept = hospital.hospital_beds_clean_load(spark, small)
+    aside = spark.table(hospital.SET_ASIDE_TABLE)
+    headers = raw.where(hospital.is_header()).count()
+    assert kept.count() + aside.count() == raw.count()
+    assert aside.where("motivo = 'cabecalho'").count() == headers
+    assert kept.count() == kept.select("COMP", "CNES").distinct().count()
