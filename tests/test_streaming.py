@@ -89,3 +89,31 @@ def test_hospital_beds_by_state_tracks_late_deliveries(spark, fresh_db, small, t
         ingest.hospital_beds_by_state(stream, ckpt).awaitTermination()
     got = spark.table(ingest.BEDS_TOTALS_TABLE).select("COMP", "UF", "hospitais", "leitos", "leitos_sus", "uti", "sem_contagem")
     assert _rows(got) == _rows(hospital.hospital_beds_by_state_month(spark, small))
+
+
+def test_hospital_stream_replays_a_batch_that_failed_midway(spark, fresh_db, small, tmp_path, monkeypatch):
+    from lakecheck.sources import tables
+
+    raw = extracts.read_extract(spark, small, extracts.HOSPITAL_BEDS)
+    landing, ckpt = str(tmp_path / "in"), str(tmp_path / "ckpt")
+    _land(raw, landing, _files(raw), 0)
+    real = tables.replace_partitions
+    calls = {"n": 0}
+
+    def fail_second_write(*args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("stopped on purpose between the two writes of a batch")
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(tables, "replace_partitions", fail_second_write)
+    query = ingest.hospital_beds_by_state(ingest.file_stream(spark, f"{landing}/*", raw.schema), ckpt)
+    try:
+        query.awaitTermination()
+    except Exception:
+        pass
+    assert calls["n"] == 2
+    monkeypatch.setattr(tables, "replace_partitions", real)
+    ingest.hospital_beds_by_state(ingest.file_stream(spark, f"{landing}/*", raw.schema), ckpt).awaitTermination()
+    got = spark.table(ingest.BEDS_TOTALS_TABLE).select("COMP", "UF", "hospitais", "leitos", "leitos_sus", "uti", "sem_contagem")
+    assert _rows(got) == _rows(hospital.hospital_beds_by_state_month(spark, small))
