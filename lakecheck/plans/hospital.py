@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -110,25 +111,31 @@ def _signature(columns) -> Column:
 def hospital_beds_clean_load(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:
     """Load one typed row per (month, facility) into a table partitioned by month.
 
-    The kept row of each (COMP, CNES) is the greatest signature, found by a partial aggregation.
-    Every delivered row is then compared with its key's kept signature through a join on the key
-    (one row per key on one side, so adaptive execution can split a facility-month delivered very
-    many times); rows that differ, and surplus copies of an exact repeat of the kept row, are
-    written with header lines to a table of set-aside rows, so nothing delivered is lost.
+    Rows are first counted per (COMP, CNES, signature), which collapses repeated deliveries
+    map-side. The kept row of each key is its greatest signature. Every other signature, and the
+    surplus copies of the kept one, are set aside with the header lines, so nothing delivered is
+    lost. The counted signatures meet the winners (one row per key) in a join that adaptive
+    execution can split when one facility-month is delivered very many times.
     """
     raw = _read(spark, base_dir)
     layout = layouts.HOSPITAL_BEDS
     columns = layout.columns
-    rows = converted_rows(raw).select("COMP", "CNES", _signature(columns).alias("s"))
-    best = rows.groupBy("COMP", "CNES").agg(F.max("s").alias("melhor"))
-    compared = rows.join(best, ["COMP", "CNES"]).withColumn("e_melhor", F.col("s") == F.col("melhor"))
-    differing = compared.where(~F.col("e_melhor")).select("COMP", "CNES", "s")
-    surplus = (
-        compared.where(F.col("e_melhor"))
-        .groupBy("COMP", "CNES", "melhor")
+    # Identical deliveries collapse here, map-side, before anything else sees them.
+    per_signature = (
+        converted_rows(raw)
+        .groupBy("COMP", "CNES", _signature(columns).alias("s"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .select("COMP", "CNES", F.explode(F.array_repeat(F.col("melhor"), (F.col("n") - 1).cast("int"))).alias("s"))
+    )
+    # The winners: one row per facility-month, kept for both writes.
+    best = (
+        per_signature.groupBy("COMP", "CNES").agg(F.max("s").alias("melhor"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    copies = F.col("n") - F.when(F.col("s").eqNullSafe(F.col("melhor")), 1).otherwise(0)
+    losers = (
+        per_signature.join(best, ["COMP", "CNES"])
+        .where(copies > 0)
+        .select("COMP", "CNES", F.explode(F.array_repeat(F.col("s"), copies.cast("int"))).alias("s"))
     )
     values = [c for c in columns if c not in ("COMP", "CNES")]
 
@@ -138,7 +145,7 @@ def hospital_beds_clean_load(spark: SparkSession, base_dir: str, database: str |
             F.col("s.arquivo").alias("arquivo"), F.col("s.recebido_em").alias("recebido_em"),
         )
 
-    replaced = as_row(differing.unionByName(surplus)).select(
+    replaced = as_row(losers).select(
         F.lit("substituida").alias("motivo"),
         F.to_json(F.struct(*columns)).alias("linha"),
         "arquivo",
@@ -167,6 +174,7 @@ def hospital_beds_clean_load(spark: SparkSession, base_dir: str, database: str |
         database=database,
         cluster=True,
     )
+    best.unpersist()
     return stored.select(*columns)
 
 
