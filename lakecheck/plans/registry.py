@@ -688,8 +688,12 @@ def company_current_state_upsert(
         companies.groupBy("anomes").agg(F.min("recebido_em").alias("chegada")).orderBy("chegada").collect()
     )
     state = None
-    for row in arrivals:
-        state = merge_current_state(companies.where(F.col("anomes") == row["anomes"]), database=database)
+    if rebuild:
+        # The merge is order-independent and idempotent, so all deliveries merge in one pass.
+        state = merge_current_state(companies, database=database) if arrivals else None
+    else:
+        for row in arrivals:
+            state = merge_current_state(companies.where(F.col("anomes") == row["anomes"]), database=database)
     newest = max((r["anomes"] for r in arrivals), default=None)
     if state is None:
         return current_state(companies)

@@ -97,3 +97,13 @@ def test_hospital_clean_load_sets_every_other_row_aside(spark, fresh_db, small):
     assert kept.count() + aside.count() == raw.count()
     assert aside.where("motivo = 'cabecalho'").count() == headers
     assert kept.count() == kept.select("COMP", "CNES").distinct().count()
+
+
+def test_current_state_rebuild_equals_month_by_month_merge(spark, fresh_db, small):
+    from lakecheck.plans import registry
+
+    rebuilt = _rows(registry.company_current_state_upsert(spark, small))
+    spark.sql(f"DROP TABLE {registry.CURRENT_STATE_TABLE}")
+    incremental = _rows(registry.company_current_state_upsert(spark, small, rebuild=False))
+    again = _rows(registry.company_current_state_upsert(spark, small, rebuild=False))
+    assert rebuilt == incremental == again
