@@ -133,3 +133,23 @@ def test_suite_from_rules_table_groups_by_scope(spark, small):
     socios = [e for e in entries if e.table == "fato_socios"]
     assert sorted(str(e.selector) for e in socios) == ["202511", "MAX"]
     assert sum(len(e.rules) for e in entries) == 47
+
+
+def test_registry_refresh_rerun_is_idempotent(spark, fresh_db, small):
+    from lakecheck.plans import checks
+
+    first = _verdicts(checks.registry_month_refresh(spark, small, RUN))
+    second = _verdicts(checks.registry_month_refresh(spark, small, RUN))
+    assert first == second and len(first) == 14
+    assert {t for t, *_ in first} == {"fato_empresas", "fato_estabelecimentos", "fato_socios"}
+    assert audit.audit_table(spark).where(F.col("timestamp") == F.lit(RUN)).count() == 14
+
+
+def test_code_lists_are_documented(spark, fresh_db, small):
+    from lakecheck.plans import loads
+    from lakecheck.sources import tables
+
+    loads.load_dimensions(spark, small)
+    for name in ("dim_cnae", "dim_municipio", "dim_qualificacao_socio"):
+        assert tables.table_description(spark, name)
+        assert all(r.descricao for r in tables.describe_columns(spark, name).collect())
