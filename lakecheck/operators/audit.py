@@ -7,7 +7,6 @@ partitions of other days.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
@@ -113,18 +112,18 @@ def run_folder(spark: SparkSession, run_ts: datetime, name: str = AUDIT_TABLE, d
 def stage(
     rows: DataFrame,
     run_ts: datetime,
-    key: tuple,
+    entry: str,
     name: str = AUDIT_TABLE,
     database: str | None = None,
 ) -> None:
-    """Commit one entry's verdicts of a run to the run's staging folder (a new sub-folder).
+    """Commit one suite entry's verdicts of a run to the run's staging folder (a new sub-folder).
 
-    Each attempt writes a folder of its own and never replaces an existing one; a failed attempt
-    leaves only Spark's hidden temporary files, which readers ignore.
+    ``entry`` identifies the suite entry (letters and digits). Each attempt writes a folder of its
+    own and never replaces an existing one; a failed attempt leaves only Spark's hidden temporary
+    files, which readers ignore. An entry with no verdicts still leaves an empty committed folder.
     """
     spark = rows.sparkSession
-    digest = hashlib.sha1(repr(tuple(key)).encode("utf-8")).hexdigest()[:20]
-    folder = f"{run_folder(spark, run_ts, name, database)}/entry_{digest}_{uuid.uuid4().hex}"
+    folder = f"{run_folder(spark, run_ts, name, database)}/entry_{entry}_{uuid.uuid4().hex}"
     rows.select(*AUDIT_COLUMNS).coalesce(1).write.mode("errorifexists").parquet(folder)
 
 
@@ -139,6 +138,22 @@ def staged_rows(
         return spark.createDataFrame([], AUDIT_SCHEMA)
 
 
+def staged_entries(
+    spark: SparkSession, run_ts: datetime, name: str = AUDIT_TABLE, database: str | None = None
+) -> set[str]:
+    """Identities of the suite entries whose verdicts a run has already committed to staging.
+
+    Read from the names of the committed files, so entries with no verdicts count too.
+    """
+    folder = run_folder(spark, run_ts, name, database)
+    try:
+        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(f"{folder}/entry_*")
+    except AnalysisException:
+        return set()
+    found = files.select(F.regexp_extract("path", r"/entry_([0-9a-f]+)_[0-9a-f]+/", 1).alias("e")).distinct()
+    return {r["e"] for r in found.collect() if r["e"]}
+
+
 def run_rows(
     spark: SparkSession, run_ts: datetime, name: str = AUDIT_TABLE, database: str | None = None
 ) -> DataFrame:

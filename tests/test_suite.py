@@ -153,3 +153,14 @@ def test_code_lists_are_documented(spark, fresh_db, small):
     for name in ("dim_cnae", "dim_municipio", "dim_qualificacao_socio"):
         assert tables.table_description(spark, name)
         assert all(r.descricao for r in tables.describe_columns(spark, name).collect())
+
+
+def test_entries_with_the_same_scope_keep_their_own_verdicts(spark, tables):
+    # A latest-month entry and a named entry for the same month resolve to the same scope labels.
+    entries = [
+        SuiteEntry("fatos", ("anomes",), "MAX", (RuleSpec("check_count", {"min_esperado": 1}, 1),)),
+        SuiteEntry("fatos", ("anomes",), "202512", (RuleSpec("check_unique", {"col_name": "k"}, 2),)),
+    ]
+    got = _verdicts(suite.run_suite(spark, entries, RUN))
+    assert [g[3] for g in got] == ["Unicidade (k)", "Volume (Min 1)"]
+    assert _verdicts(suite.run_suite(spark, entries, RUN)) == got
