@@ -13,6 +13,7 @@ Column and table descriptions are carried in the DDL, which also documents parti
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -162,16 +163,31 @@ def replace_partitions(
     out.hint("rebalance", *keys).write.mode("errorifexists").partitionBy(*keys).parquet(folder)
     # Partition values come from the folder names just written (a listing, no data is read).
     written = spark.read.schema(out.schema).parquet(folder).select(*keys).distinct().collect()
+    existing = existing_partitions(spark, name, database)
+    added, moved = [], []
     for row in written:
-        values = [row[k] for k in keys]
-        spec = ", ".join(f"{_quote_ident(k)}={_quote_text(str(v))}" for k, v in zip(keys, values))
-        sub = folder + "/" + "/".join(f"{k}={_escape_path(str(v))}" for k, v in zip(keys, values))
-        spark.sql(f"ALTER TABLE {full} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION {_quote_text(sub)}")
+        values = tuple(str(row[k]) for k in keys)
+        spec = ", ".join(f"{_quote_ident(k)}={_quote_text(v)}" for k, v in zip(keys, values))
+        sub = folder + "/" + "/".join(f"{k}={_escape_path(v)}" for k, v in zip(keys, values))
+        (moved if values in existing else added).append((spec, sub))
+    if added:
+        parts = " ".join(f"PARTITION ({spec}) LOCATION {_quote_text(sub)}" for spec, sub in added)
+        spark.sql(f"ALTER TABLE {full} ADD IF NOT EXISTS {parts}")
+    for spec, sub in moved:
         spark.sql(f"ALTER TABLE {full} PARTITION ({spec}) SET LOCATION {_quote_text(sub)}")
     spark.catalog.refreshTable(full)
     return spark.table(full)
 
 
+def existing_partitions(spark: SparkSession, name: str, database: str | None = None) -> set[tuple[str, ...]]:
+    """Partition value tuples the catalog lists for ``name`` (catalog metadata only)."""
+    found = set()
+    for row in spark.sql(f"SHOW PARTITIONS {qualified(name, database)}").collect():
+        parts = row[0].split("/")
+        found.add(tuple(unquote(p.split("=", 1)[1]) for p in parts))
+    return found
+
+
 def _escape_path(value: str) -> str:
     """Escape a partition value the way Spark names partition folders."""
     out = []
