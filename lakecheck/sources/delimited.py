@@ -30,10 +30,12 @@ def text_schema(columns: Sequence[str]) -> StructType:
     return StructType([StructField(c, StringType()) for c in columns])
 
 
-def reader_options(sep: str = SEPARATOR, encoding: str = ENCODING, mode: str = "PERMISSIVE") -> dict[str, str]:
+def reader_options(
+    sep: str = SEPARATOR, encoding: str = ENCODING, mode: str = "PERMISSIVE", header: bool = False
+) -> dict[str, str]:
     return {
         "sep": sep,
-        "header": "false",
+        "header": "true" if header else "false",
         "encoding": encoding,
         "quote": '"',
         "escape": '"',
@@ -60,14 +62,16 @@ def read_delimited(
     sep: str = SEPARATOR,
     encoding: str = ENCODING,
     mode: str = "PERMISSIVE",
+    header: bool = False,
 ) -> DataFrame:
-    """Read headerless delimited files as text columns ``columns``, in file order.
+    """Read delimited files as text columns ``columns``, in file order (headerless by default).
 
     With ``period_column`` the value captured from each file's path (by default its folder name)
     is added as that column. ``mode`` is Spark's handling of malformed lines (``PERMISSIVE`` pads or
-    truncates, ``FAILFAST`` stops the job).
+    truncates, ``FAILFAST`` stops the job). ``header`` skips the first line of every file, for
+    sources that deliver one.
     """
-    df = spark.read.options(**reader_options(sep, encoding, mode)).schema(text_schema(columns)).csv(
+    df = spark.read.options(**reader_options(sep, encoding, mode, header)).schema(text_schema(columns)).csv(
         paths if isinstance(paths, str) else list(paths)
     )
     cols = [restore_empty(c) for c in columns]

@@ -58,3 +58,13 @@ def test_zipped_round_trip_in_parallel_across_archives(spark, tmp_path):
         [r + ("202511",) for r in ROWS[:2]] + [r + ("202512",) for r in ROWS[2:]] + [ROWS[0] + ("202512",)]
     )
     assert got == expected
+
+
+def test_header_line_is_skipped_when_the_source_has_one(spark, tmp_path):
+    path = tmp_path / "202512" / "with_header.csv"
+    os.makedirs(path.parent)
+    header = ";".join(f'"{c}"' for c in COLUMNS)
+    with open(path, "wb") as fh:
+        fh.write((header + "\n" + _line(ROWS[0]) + "\n").encode("iso-8859-1"))
+    df = delimited.read_delimited(spark, str(path), COLUMNS, header=True)
+    assert [tuple(r) for r in df.collect()] == [ROWS[0]]
