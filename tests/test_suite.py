@@ -164,3 +164,10 @@ def test_entries_with_the_same_scope_keep_their_own_verdicts(spark, tables):
     got = _verdicts(suite.run_suite(spark, entries, RUN))
     assert [g[3] for g in got] == ["Unicidade (k)", "Volume (Min 1)"]
     assert _verdicts(suite.run_suite(spark, entries, RUN)) == got
+
+
+def test_command_line_validate_reports_the_misspelt_rule(spark, fresh_db, small, capsys):
+    from lakecheck.__main__ import main
+
+    assert main(["validate", "--extracts", small]) == 1
+    assert capsys.readouterr().out.split() == ["330", "tipo_desconhecido"]
