@@ -11,7 +11,8 @@ The package has four layers:
   profiles and continuous ingestion.
 
 Every job is a DataFrame or Spark SQL plan; nothing is pulled through the driver except rule
-metrics, which are a handful of numbers per rule.
+metrics, which are a handful of numbers per rule. ``python -m lakecheck`` loads the extracts,
+validates a suite or runs it from the command line.
 """
 
 __version__ = "0.1.0"
