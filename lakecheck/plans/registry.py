@@ -115,13 +115,14 @@ def cross_consistency(companies: DataFrame, establishments: DataFrame, partners:
         .distinct()
     )
     company_roots = companies.select("anomes", ROOT).distinct()
-    # One row per (month, root) with its number of distinct establishment keys and head offices.
-    keys = establishments.select("anomes", *EST_KEY, "cd_matriz_filial").distinct()
-    per_root = keys.groupBy("anomes", ROOT).agg(
-        F.count_distinct("cd_cnpj_ordem", "cd_cnpj_dv").alias("chaves"),
-        F.count_distinct(
-            F.when(F.col("cd_matriz_filial") == "1", F.struct("cd_cnpj_ordem", "cd_cnpj_dv"))
-        ).alias("matrizes"),
+    # One row per (month, root) with its number of distinct establishment keys and head offices:
+    # first one row per key (is any of its rows flagged head office?), then counts per root. Two
+    # hash aggregations, no distinct-count expansion.
+    per_key = establishments.groupBy("anomes", *EST_KEY).agg(
+        F.coalesce(F.bool_or(F.col("cd_matriz_filial") == "1"), F.lit(False)).alias("matriz")
+    )
+    per_root = per_key.groupBy("anomes", ROOT).agg(
+        F.count(F.lit(1)).alias("chaves"), F.count_if("matriz").alias("matrizes")
     )
     partner_cols = [c for c in partners.columns if c not in extracts.DELIVERY_COLUMNS]
     partners_per_root = (
