@@ -224,6 +224,28 @@ def audit_regressions(spark: SparkSession, base_dir: str) -> DataFrame:
     return verdict_changes(history(spark, base_dir))
 
 
+def run_summary(hist: DataFrame) -> DataFrame:
+    """One row per table run (table and check time): checks, failures, SQL errors and pass rate.
+
+    Lets a team compare consecutive runs of a table side by side; repeated log rows count as
+    logged.
+    """
+    return (
+        hist.groupBy("nm_tab", "timestamp")
+        .agg(
+            F.max("anomesdia").alias("anomesdia"),
+            F.count(F.lit(1)).alias("verificacoes"),
+            F.count_if(~F.col("passou")).alias("falhas"),
+            F.count_if(F.col("regra") == "Erro SQL").alias("erros_sql"),
+        )
+        .withColumn("taxa_aprovacao", (F.col("verificacoes") - F.col("falhas")).cast("double") / F.col("verificacoes"))
+    )
+
+
+def suite_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_summary(history(spark, base_dir))
+
+
 # --- reference SQL (DuckDB, the audit history registered as view dq_history) ------------------------
 
 LATEST_VERDICT_SQL = """
@@ -302,3 +324,10 @@ SELECT a.nm_tab, a.regra, CASE WHEN a.failed THEN 'nova_falha' ELSE 'recuperada'
        b."timestamp" AS execucao_anterior, a."timestamp" AS execucao_atual, b.vlr_regra AS vlr_anterior, a.vlr_regra AS vlr_atual
 FROM a JOIN b USING (nm_tab, regra) WHERE a.failed <> b.failed
 """
+
+RUN_SUMMARY_SQL = """
+SELECT nm_tab, "timestamp", max(anomesdia) AS anomesdia, count(*) AS verificacoes,
+       count(*) FILTER (WHERE NOT passou) AS falhas, count(*) FILTER (WHERE regra = 'Erro SQL') AS erros_sql,
+       CAST(count(*) - count(*) FILTER (WHERE NOT passou) AS DOUBLE) / count(*) AS taxa_aprovacao
+FROM dq_history GROUP BY nm_tab, "timestamp"
+"""

@@ -23,6 +23,7 @@ CASES = {
     "audit_volume_trend": (audit_reports.audit_volume_trend, audit_reports.VOLUME_TREND_SQL),
     "audit_unmatched_rows": (audit_reports.audit_unmatched_rows, audit_reports.UNMATCHED_ROWS_SQL),
     "audit_regressions": (audit_reports.audit_regressions, audit_reports.VERDICT_CHANGES_SQL),
+    "suite_run_summary": (audit_reports.suite_run_summary, audit_reports.RUN_SUMMARY_SQL),
     "table_preview": (profiling.table_preview, profiling.TABLE_PREVIEW_SQL),
     "partition_volume_report": (profiling.partition_volume_report, profiling.PARTITION_VOLUME_SQL),
     "late_delivery_report": (profiling.late_delivery_report, profiling.LATE_DELIVERY_SQL),
