@@ -34,17 +34,19 @@ def ownership_links(partners: DataFrame, month: str = "202512") -> DataFrame:
     return links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, label) where label is the least node of the node's component.
 
-    ``edges`` holds both directions of every link in columns ``a`` and ``b``.
+    ``edges`` holds both directions of every link in columns ``a`` and ``b``. Labels only ever
+    decrease, so the rounds stop by themselves once no label changes; pointer jumping lets labels
+    travel far along long chains in few rounds.
     """
     spark = edges.sparkSession
     if not spark.sparkContext.getCheckpointDir():
         raise RuntimeError("connected components need spark.checkpoint.dir (a shared folder) to be set")
     edges = edges.checkpoint()
     labels = edges.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offers = edges.join(labels, edges["b"] == labels["node"]).select(F.col("a").alias("node"), "label")
         best = (
             offers.unionByName(labels)
