@@ -171,3 +171,39 @@ def test_command_line_validate_reports_the_misspelt_rule(spark, fresh_db, small,
 
     assert main(["validate", "--extracts", small]) == 1
     assert capsys.readouterr().out.split() == ["330", "tipo_desconhecido"]
+
+
+def test_yaml_suite_runs_over_loaded_tables(spark, fresh_db, small, tmp_path):
+    from lakecheck.plans import loads
+
+    loads.load_companies(spark, small)
+    loads.load_dimensions(spark, small)
+    path = tmp_path / "suite.yaml"
+    path.write_text(textwrap.dedent("""
+        monitoramento:
+          - nm_tab: "dim_pais"
+            colunas_particao: []
+            particao_referencia: null
+            regras:
+              - tipo: "check_count"
+                parametros: { min_esperado: 10 }
+              - tipo: "check_unique"
+                parametros: { col_name: "cod_pais" }
+          - nm_tab: "fato_empresas"
+            colunas_particao: ["anomes"]
+            particao_referencia: "Max"
+            regras:
+              - tipo: "check_completeness"
+                parametros: { col_name: "vl_capital_social", threshold_erro_max: 0.5 }
+              - tipo: "check_datatype"
+                parametros: { col_name: "vl_capital_social", tipo_esperado: "decimal" }
+              - tipo: "check_custom_sql"
+                parametros: { query: "SELECT COUNT(DISTINCT anomes) FROM fato_empresas", condicao_esperada: "lambda x: x >= 2" }
+    """))
+    got = _verdicts(suite.run_suite(spark, suite.suite_from_yaml(str(path)), RUN))
+    labels = [(g[0], g[2], g[3], g[5]) for g in got]
+    assert ("fato_empresas", "202512", "Tipo (vl_capital_social)", True) in labels
+    assert ("fato_empresas", "202512", "Custom SQL", True) in labels
+    assert ("fato_empresas", "202512", "Completude (vl_capital_social)", True) in labels
+    assert {g[3] for g in got if g[0] == "dim_pais"} == {"Volume (Min 10)", "Unicidade (cod_pais)"}
+    assert len(got) == 5
