@@ -220,7 +220,9 @@ def top_states(raw: DataFrame, n: int = 5) -> DataFrame:
         F.col("posicao").cast("int").alias("posicao"),
         "sg_uf",
         "total",
-        (F.col("total").cast("double") / F.col("total_ano").cast("double") * 100).alias("participacao_pct"),
+        F.when(
+            F.col("total_ano") != 0, F.col("total").cast("double") / F.col("total_ano").cast("double") * 100
+        ).alias("participacao_pct"),
     )
 
 
@@ -295,7 +297,7 @@ WITH y AS ({YEARLY_TOTALS_SQL}),
 r AS (SELECT *, row_number() OVER (PARTITION BY nu_ano ORDER BY total DESC, sg_uf) AS posicao,
              sum(total) OVER (PARTITION BY nu_ano) AS total_ano FROM y)
 SELECT nu_ano, CAST(posicao AS INTEGER) AS posicao, sg_uf, total,
-       CAST(total AS DOUBLE) / CAST(total_ano AS DOUBLE) * 100 AS participacao_pct
+       CASE WHEN total_ano <> 0 THEN CAST(total AS DOUBLE) / CAST(total_ano AS DOUBLE) * 100 END AS participacao_pct
 FROM r WHERE posicao <= 5
 """
 
