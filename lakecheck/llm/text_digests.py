@@ -23,6 +23,7 @@ RAREST_IN = 3  # of the eight runs of neighbouring windows that a window belongs
 FILTER_BITS = 2048
 FILTER_FEATURES = 160
 SET_BITS = 5
+ROWS_AT_ONCE = 500
 NOT_A_WINDOW = np.iinfo(np.int64).min
 
 #: What a byte adds to the sum of n * log2(n) over the counts of a window that holds it n times already, in 2**-20.
@@ -150,14 +151,16 @@ def compare_digests(rows: DataFrame, keep: list[str], texts: dict[str, str], pai
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*keep).schema), *(f"`{n}` string" for n in shown.values()), *(f"`{n}` double" for n in pairs)])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = [batch.column(len(keep) + k).fill_null("") for k in range(len(names))]
-            coded = pa.chunked_array(columns).combine_chunks().dictionary_encode()
-            digests = digest_texts(coded.dictionary)
-            codes = dict(zip(names, coded.indices.to_numpy().reshape(len(names), -1).tolist()))
-            out = list(batch.columns[: len(keep)])
-            out += [pa.array([base64.b64encode(digests[i]).decode() for i in codes[c]], pa.string()) for c in shown]
-            out += [pa.array([likeness(digests[i], digests[j]) for i, j in zip(codes[a], codes[b])], pa.float64()) for a, b in pairs.values()]
-            yield pa.RecordBatch.from_arrays(out, names=[*keep, *shown.values(), *pairs])
+        for whole in batches:
+            for at in range(0, whole.num_rows, ROWS_AT_ONCE):
+                batch = whole.slice(at, ROWS_AT_ONCE)
+                columns = [batch.column(len(keep) + k).fill_null("") for k in range(len(names))]
+                coded = pa.chunked_array(columns).combine_chunks().dictionary_encode()
+                digests = digest_texts(coded.dictionary)
+                codes = dict(zip(names, coded.indices.to_numpy().reshape(len(names), -1).tolist()))
+                out = list(batch.columns[: len(keep)])
+                out += [pa.array([base64.b64encode(digests[i]).decode() for i in codes[c]], pa.string()) for c in shown]
+                out += [pa.array([likeness(digests[i], digests[j]) for i, j in zip(codes[a], codes[b])], pa.float64()) for a, b in pairs.values()]
+                yield pa.RecordBatch.from_arrays(out, names=[*keep, *shown.values(), *pairs])
 
     return rows.select(*keep, *names).mapInArrow(compare, schema)
