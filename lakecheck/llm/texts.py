@@ -54,3 +54,11 @@ def open_for_writing(uri: str) -> pa.NativeFile:
 def open_for_reading(uri: str) -> pa.NativeFile:
     store, path = fs.FileSystem.from_uri(uri)
     return store.open_input_file(path)
+
+
+def spread_files(manifest: DataFrame, most: int = 20_000) -> DataFrame:
+    """The rows of a manifest, a task for each up to ``most`` tasks.
+
+    The number is given, since adaptive execution would take so few bytes for the work of one task.
+    """
+    return manifest.repartition(max(1, min(manifest.count(), most)))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakecheck.llm.id_grammar import Shard, compress
-from lakecheck.llm.texts import new_shared_folder, open_for_reading, open_for_writing, read_table, row_slices, utf8
+from lakecheck.llm.texts import new_shared_folder, open_for_reading, open_for_writing, read_table, row_slices, spread_files, utf8
 from lakecheck.llm.word_transducer import WordTransducer
 
 MANIFEST = "range int, shard int, path string, n_documents long, n_ids long"
@@ -143,7 +143,7 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
 
     before = Window.orderBy("range", "shard").rowsBetween(Window.unboundedPreceding, -1)  # a row for each file
     placed = manifest.select("path", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("start"))
-    return placed.repartition("path").mapInPandas(read, DOCUMENTS)
+    return spread_files(placed).mapInPandas(read, DOCUMENTS)
 
 
 def document_token_files(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecheck.llm.texts import new_shared_folder, open_for_reading, open_for_writing, read_table
+from lakecheck.llm.texts import new_shared_folder, open_for_reading, open_for_writing, read_table, spread_files
 
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_ID = "urn:page:"
@@ -147,7 +147,7 @@ def read_archives(manifest: DataFrame) -> DataFrame:
                             rows = []
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    return manifest.select("path").repartition("path").mapInArrow(read, RECORDS)
+    return spread_files(manifest.select("path")).mapInArrow(read, RECORDS)
 
 
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
