@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 # A plain decimal number after Brazilian separators have been rewritten: optional sign, digits,
 # optional fraction, optional exponent.
-DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # An optional sign followed by decimal digits.
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 # Leading or trailing white space (Java's \s: space, tab, line breaks, form feed).
 OUTER_WHITESPACE = r"^\s+|\s+$"
 

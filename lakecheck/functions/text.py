@@ -14,7 +14,7 @@ def _col(c: Column | str) -> Column:
 
 def is_ascii_digits(c: Column | str, length: int) -> Column:
     """True when the text is exactly ``length`` ASCII digits."""
-    return F.regexp_like(_col(c), F.lit(f"^[0-9]{{{length}}}$"))
+    return F.regexp_like(_col(c), F.lit(rf"^[0-9]{{{length}}}\z"))
 
 
 def is_missing(c: Column | str, is_text: bool) -> Column:

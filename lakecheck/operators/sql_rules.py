@@ -35,9 +35,9 @@ def condition_sql(condition: str) -> str:
 
 
 def query_sql(query: str) -> str:
-    """The query as a read-only sub-select."""
+    """The query as a read-only sub-select; it may end in a comment."""
     body = query.strip().rstrip(";").strip()
-    return f"SELECT * FROM ({body}) AS rule_query"
+    return f"SELECT * FROM ({body}\n) AS rule_query"
 
 
 def metric_text(value) -> str:
@@ -49,7 +49,7 @@ def metric_text(value) -> str:
     return str(value)
 
 
-def _error_text(exc: Exception) -> str:
+def error_text(exc: Exception) -> str:
     if isinstance(exc, PySparkException):
         cond = exc.getCondition() if hasattr(exc, "getCondition") else exc.getErrorClass()
         message = str(exc).strip().splitlines()[0] if str(exc).strip() else ""
@@ -75,4 +75,4 @@ def evaluate_sql_rule(spark: SparkSession, rule: SqlRule) -> Verdict:
             return Verdict(SQL_ERROR, f"NULL_VERDICT: the condition gave NULL for x = {metric_text(x)}", False)
         return Verdict(label_ok, metric_text(x), bool(ok))
     except Exception as exc:  # any failure is a verdict, not a crash
-        return Verdict(SQL_ERROR, _error_text(exc) or type(exc).__name__, False)
+        return Verdict(SQL_ERROR, error_text(exc) or type(exc).__name__, False)

@@ -120,7 +120,7 @@ def audit_failure_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def volume_trend(hist: DataFrame) -> DataFrame:
     """Daily row counts per table from volume verdicts, with the change from the previous day."""
     counts = hist.where(
-        F.col("regra").startswith("Volume (Min ") & F.col("vlr_regra").rlike("^[0-9]+$")
+        F.col("regra").startswith("Volume (Min ") & F.col("vlr_regra").rlike(r"^[0-9]+\z")
     ).select("nm_tab", "anomesdia", "timestamp", F.col("vlr_regra").try_cast("bigint").alias("n"))
     daily = counts.groupBy("nm_tab", "anomesdia").agg(
         F.min("n").alias("menor"),

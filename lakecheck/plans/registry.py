@@ -13,6 +13,7 @@ plus six code lists. Every report here is a DataFrame plan over the raw extracts
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -195,7 +196,7 @@ def establishment_key_uniqueness(spark: SparkSession, base_dir: str) -> DataFram
 
 def masked_person_id(c: Column) -> Column:
     """Masked person id: three '*', six ASCII digits, two '*'."""
-    return F.regexp_like(c, F.lit(r"^\*\*\*[0-9]{6}\*\*$"))
+    return F.regexp_like(c, F.lit(r"^\*\*\*[0-9]{6}\*\*\z"))
 
 
 def partner_documents(partners: DataFrame, companies: DataFrame) -> DataFrame:
@@ -673,31 +674,26 @@ def merge_current_state(month_rows: DataFrame, table: str = CURRENT_STATE_TABLE,
 
 
 def company_current_state_upsert(
-    spark: SparkSession, base_dir: str, database: str | None = None, rebuild: bool = True
+    spark: SparkSession, base_dir: str, database: str | None = None, table: str | None = None
 ) -> DataFrame:
     """Merge every delivered month into the current-state table in order of arrival, then report it.
 
-    With ``rebuild`` the state starts empty, so it reflects exactly the deliveries under
-    ``base_dir``; without it the months are merged into whatever state the table already holds
-    (the incremental case: each new delivery is merged as it arrives). ``vigente`` tells whether a
-    company appears in the newest month of the extract.
+    Months are merged into whatever state ``table`` already holds; without a name a new table is
+    started, so the report reflects exactly the deliveries under ``base_dir``. A month that fails
+    to parse leaves the state of the months before it. ``vigente`` tells whether a company appears
+    in the newest month of the whole table.
     """
-    if rebuild:
-        spark.sql(f"DROP TABLE IF EXISTS {tables.qualified(CURRENT_STATE_TABLE, database)}")
+    table = table or f"{CURRENT_STATE_TABLE}_{uuid.uuid4().hex}"
     companies = _read(spark, base_dir, extracts.COMPANIES)
     arrivals = (
         companies.groupBy("anomes").agg(F.min("recebido_em").alias("chegada")).orderBy("chegada").collect()
     )
     state = None
-    if rebuild:
-        # The merge is order-independent and idempotent, so all deliveries merge in one pass.
-        state = merge_current_state(companies, database=database) if arrivals else None
-    else:
-        for row in arrivals:
-            state = merge_current_state(companies.where(F.col("anomes") == row["anomes"]), database=database)
-    newest = max((r["anomes"] for r in arrivals), default=None)
+    for row in arrivals:
+        state = merge_current_state(companies.where(F.col("anomes") == row["anomes"]), table, database)
     if state is None:
         return current_state(companies)
+    newest = state.agg(F.max("ultimo_anomes")).first()[0]
     return state.select(
         ROOT,
         *_STATE_VALUES,

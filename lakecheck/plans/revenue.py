@@ -24,11 +24,6 @@ def _read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return extracts.read_extract(spark, base_dir, name)
 
 
-def _distinct_raw(df: DataFrame) -> DataFrame:
-    """Exact repeated rows once (delivery metadata included in the comparison)."""
-    return df.distinct()
-
-
 # --- parse quarantine ------------------------------------------------------------------------------
 
 
@@ -124,7 +119,7 @@ def ten_day_period_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_totals(raw: DataFrame) -> DataFrame:
     """Monthly gross, refund and net revenue of each tax from its ten-day periods."""
-    rows = parsed_ten_day(_distinct_raw(raw))
+    rows = parsed_ten_day(raw).distinct()
     return rows.groupBy("ds_tributo", "nu_ano", "nu_mes").agg(
         F.count_distinct("nu_decendio").alias("periodos"),
         F.sum("vl_arrecadacao_bruta").cast("decimal(38,2)").alias("bruta"),
@@ -161,7 +156,7 @@ def state_revenue_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def yearly_totals(raw: DataFrame) -> DataFrame:
     """Per (year, state): months covered, exact total of all 42 revenue columns, NULL amount count."""
-    rows = loads.convert(_distinct_raw(raw), layouts.STATE_REVENUE)
+    rows = loads.convert(raw, layouts.STATE_REVENUE).distinct()  # also across deliveries
     money = list(layouts.STATE_REVENUE_MONEY)
     row_total = reduce(lambda a, b: a + b, [F.coalesce(F.col(c), F.lit(0)).cast("decimal(38,2)") for c in money])
     row_nulls = reduce(lambda a, b: a + b, [F.col(c).isNull().cast("long") for c in money])
@@ -237,7 +232,7 @@ def monthly_outliers(raw: DataFrame, threshold: float = 3.5) -> DataFrame:
     1.4826), both exact percentiles over the state's months; a month is an outlier when its robust
     z-score exceeds ``threshold``. Monthly totals are the 42 columns summed over distinct rows.
     """
-    rows = loads.convert(_distinct_raw(raw), layouts.STATE_REVENUE)
+    rows = loads.convert(raw, layouts.STATE_REVENUE).distinct()  # also across deliveries
     money = list(layouts.STATE_REVENUE_MONEY)
     row_total = reduce(lambda a, b: a + b, [F.coalesce(F.col(c), F.lit(0)).cast("decimal(38,2)") for c in money])
     months = rows.groupBy("nu_ano", "nu_mes", "sg_uf").agg(

@@ -137,6 +137,10 @@ def create_empty_table(
     )
 
 
+#: The partition that holds rows whose key is NULL or empty text, which Spark reads back as NULL.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
 def replace_partitions(
     df: DataFrame,
     name: str,
@@ -166,7 +170,7 @@ def replace_partitions(
     existing = existing_partitions(spark, name, database)
     added, moved = [], []
     for row in written:
-        values = tuple(str(row[k]) for k in keys)
+        values = tuple(NO_VALUE if row[k] is None or row[k] == "" else str(row[k]) for k in keys)
         spec = ", ".join(f"{_quote_ident(k)}={_quote_text(v)}" for k, v in zip(keys, values))
         sub = folder + "/" + "/".join(f"{k}={_escape_path(v)}" for k, v in zip(keys, values))
         (moved if values in existing else added).append((spec, sub))

@@ -126,34 +126,39 @@ def audit_failures(
     totals_table: str,
     alerts_table: str,
     checkpoint: str,
-    dedup_delay: str = "30 days",
     available_now: bool = True,
     database: str | None = None,
 ) -> StreamingQuery:
     """Count failed verdicts per (nm_tab, anomesdia); raise one alert row per (nm_tab, anomesdia).
 
-    Exact repeated rows are removed by streaming deduplication within ``dedup_delay`` of event
-    time (repeats of one verdict share its timestamp, so they fall well inside it). The counts run
-    as a streaming aggregation in update mode; each micro-batch upserts the updated groups into
-    ``totals_table`` and appends alerts for groups that have none yet, so a replayed batch neither
-    double-counts nor alerts twice.
+    Each micro-batch touches a few days. The failed verdicts of those days, the stored ones and the
+    new, are kept once each in ``<totals_table>_vereditos``, and the days' totals are counted from
+    them. So a verdict counts however late it arrives, repeats count once, and a replayed batch
+    neither double-counts nor alerts twice.
     """
-    deduped = history_stream.withWatermark("timestamp", dedup_delay).dropDuplicatesWithinWatermark()
-    failures = deduped.where(~F.col("passou")).groupBy("nm_tab", "anomesdia").agg(
-        F.count(F.lit(1)).alias("falhas"), F.min("timestamp").alias("primeira_falha")
-    )
     key = ["nm_tab", "anomesdia"]
-    totals_full = tables.qualified(totals_table, database)
-    alerts_full = tables.qualified(alerts_table, database)
+    seen_table = f"{totals_table}_vereditos"
+    totals_full, seen_full, alerts_full = (tables.qualified(t, database) for t in (totals_table, seen_table, alerts_table))
 
     def write(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.cache()
+        failed = batch.where(~F.col("passou")).distinct().cache()
+        days = failed.select("anomesdia").distinct()
+        if spark.catalog.tableExists(seen_full):
+            stored = spark.table(seen_full).join(days, "anomesdia", "left_semi").select(*failed.columns)
+            seen = tables.replace_partitions(stored.unionByName(failed).distinct(), seen_table, ["anomesdia"], database=database)
+        else:
+            seen = tables.replace_partitions(failed, seen_table, ["anomesdia"], database=database)
+        batch = (
+            seen.join(days, "anomesdia", "left_semi")
+            .groupBy(*key)
+            .agg(F.count(F.lit(1)).alias("falhas"), F.min("timestamp").alias("primeira_falha"))
+            .cache()
+        )
         if spark.catalog.tableExists(totals_full):
-            kept = spark.table(totals_full).join(batch.select(*key), key, "left_anti")
-            merged = kept.unionByName(batch.select(*key, "falhas", "primeira_falha"))
+            merged = spark.table(totals_full).join(batch.select(*key), key, "left_anti").unionByName(batch)
         else:
-            merged = batch.select(*key, "falhas", "primeira_falha")
+            merged = batch
         tables.replace_table(
             merged, totals_table, comment="Failed verdicts per table and day, kept by a streaming job.", database=database
         )
@@ -166,8 +171,9 @@ def audit_failures(
                 new_alerts, alerts_table, comment="One alert per table and day with a failed verdict.", database=database
             )
         batch.unpersist()
+        failed.unpersist()
 
-    writer = failures.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = history_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 

@@ -117,3 +117,13 @@ def test_hospital_stream_replays_a_batch_that_failed_midway(spark, fresh_db, sma
     ingest.hospital_beds_by_state(ingest.file_stream(spark, f"{landing}/*", raw.schema), ckpt).awaitTermination()
     got = spark.table(ingest.BEDS_TOTALS_TABLE).select("COMP", "UF", "hospitais", "leitos", "leitos_sus", "uti", "sem_contagem")
     assert _rows(got) == _rows(hospital.hospital_beds_by_state_month(spark, small))
+
+
+def test_a_failed_verdict_months_late_is_counted(spark, fresh_db, tmp_path):
+    schema = "nm_tab string, timestamp timestamp, passou boolean, anomesdia string"
+    landing, ckpt = str(tmp_path / "in"), str(tmp_path / "ckpt")
+    for day in ("2025-09-01", "2025-06-01", "2025-06-01"):  # the last one is delivered twice
+        spark.sql(f"SELECT 't' AS nm_tab, timestamp '{day} 10:00:00' AS timestamp, false AS passou, replace('{day}', '-', '') AS anomesdia").write.mode("append").parquet(landing)
+        ingest.audit_failures(ingest.file_stream(spark, landing, spark.createDataFrame([], schema).schema), "falhas", "alertas", ckpt).awaitTermination()
+    assert sorted((r.anomesdia, r.falhas) for r in spark.table("falhas").collect()) == [("20250601", 1), ("20250901", 1)]
+    assert spark.table("alertas").count() == 2

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lakecheck.plans import layouts, loads
+from lakecheck.plans import layouts, loads, registry
 from lakecheck.sources import extracts, tables
 
 
@@ -73,7 +73,6 @@ def test_append_month_appends_by_name_and_stamps_the_period(spark, fresh_db, sma
 
 
 def test_current_state_merge_is_order_independent_and_idempotent(spark, fresh_db, small):
-    from lakecheck.plans import registry
 
     raw = extracts.read_extract(spark, small, extracts.COMPANIES)
     newer, older = raw.where("anomes = '202512'"), raw.where("anomes = '202511'")
@@ -99,11 +98,16 @@ def test_hospital_clean_load_sets_every_other_row_aside(spark, fresh_db, small):
     assert kept.count() == kept.select("COMP", "CNES").distinct().count()
 
 
-def test_current_state_rebuild_equals_month_by_month_merge(spark, fresh_db, small):
-    from lakecheck.plans import registry
+def test_current_state_of_new_deliveries_equals_a_repeated_merge(spark, fresh_db, small):
+    fresh = _rows(registry.company_current_state_upsert(spark, small))
+    kept = _rows(registry.company_current_state_upsert(spark, small, table="estado"))
+    again = _rows(registry.company_current_state_upsert(spark, small, table="estado"))
+    assert fresh == kept == again
 
-    rebuilt = _rows(registry.company_current_state_upsert(spark, small))
-    spark.sql(f"DROP TABLE {registry.CURRENT_STATE_TABLE}")
-    incremental = _rows(registry.company_current_state_upsert(spark, small, rebuild=False))
-    again = _rows(registry.company_current_state_upsert(spark, small, rebuild=False))
-    assert rebuilt == incremental == again
+
+def test_a_late_older_month_leaves_the_newest_companies_current(spark, fresh_db, small, tmp_path):
+    before = _rows(registry.company_current_state_upsert(spark, small, table="estado").where("vigente"))
+    companies = spark.read.parquet(f"{small}/empresas_raw.parquet").where("anomes = '202511'")
+    companies.write.parquet(str(tmp_path / "empresas_raw.parquet"))
+    after = _rows(registry.company_current_state_upsert(spark, str(tmp_path), table="estado").where("vigente"))
+    assert before and after == before
