@@ -172,21 +172,21 @@ def registry_cross_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
 def key_uniqueness(establishments: DataFrame) -> DataFrame:
     """Per month: rows, distinct establishment keys, repeated keys and conflicting keys.
 
-    A key conflicts when its rows differ in any file field (NULL equals NULL). Distinct versions
-    per key are counted from the distinct rows, so identical repeats never make a conflict.
+    A key conflicts when its rows differ in any file field (NULL equals NULL). Keys are counted
+    first, so only the rows of repeated keys are shuffled and compared in full.
     """
-    fields = extracts.file_fields(establishments)
-    versions = establishments.select("anomes", *fields).groupBy("anomes", *fields).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    per_key = versions.groupBy("anomes", *EST_KEY).agg(
-        F.sum("n").alias("n"), F.count(F.lit(1)).alias("versoes")
-    )
-    return per_key.groupBy("anomes").agg(
+    key = ["anomes", *EST_KEY]
+    per_key = establishments.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+    repeated = establishments.join(per_key.where("n > 1").select(*key), key, "left_semi")
+    versions = repeated.select("anomes", *extracts.file_fields(establishments)).distinct()
+    conflicts = versions.groupBy(*key).agg(F.count(F.lit(1)).alias("versoes")).where("versoes > 1").groupBy("anomes").agg(F.count(F.lit(1)).alias("conflitantes"))
+    months = per_key.groupBy("anomes").agg(
         F.sum("n").cast("long").alias("linhas"),
         F.count(F.lit(1)).alias("chaves"),
         F.count_if(F.col("n") > 1).alias("repetidas"),
-        F.count_if(F.col("versoes") > 1).alias("conflitantes"),
+    )
+    return months.join(conflicts, "anomes", "left").select(
+        "anomes", "linhas", "chaves", "repetidas", F.coalesce("conflitantes", F.lit(0)).cast("long").alias("conflitantes")
     )
 
 
@@ -256,7 +256,7 @@ def postcode_format_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return postcode_quality(_read(spark, base_dir, extracts.ESTABLISHMENTS))
 
 
-def date_classes(df: DataFrame, table: str, column: str) -> DataFrame:
+def date_classes(column: str) -> Column:
     """Classify one date column: NULL, zero placeholder, valid yyyyMMdd, or malformed."""
     c = F.col(column)
     eight = F.coalesce(is_ascii_digits(c, 8), F.lit(False))
@@ -270,13 +270,14 @@ def date_classes(df: DataFrame, table: str, column: str) -> DataFrame:
     )
     zero = c.isin("0", "00000000")
     future = valid & (c > last_day_of_month_text("anomes"))
-    return df.agg(
+    return F.struct(
+        F.lit(column).alias("coluna"),
         F.count_if(c.isNull()).alias("nulos"),
         F.count_if(zero).alias("zeradas"),
         F.count_if(F.coalesce(valid, F.lit(False))).alias("validas"),
         F.count_if(c.isNotNull() & ~zero & ~F.coalesce(valid, F.lit(False))).alias("invalidas"),
         F.count_if(F.coalesce(future, F.lit(False))).alias("futuras"),
-    ).select(F.lit(table).alias("tabela"), F.lit(column).alias("coluna"), "*")
+    )
 
 
 REGISTRY_DATES = {
@@ -286,10 +287,11 @@ REGISTRY_DATES = {
 
 
 def registry_date_validity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classes of every registry date column; each table is read once."""
     parts = []
     for name, cols in REGISTRY_DATES.items():
-        df = _read(spark, base_dir, name)
-        parts += [date_classes(df, name, c) for c in cols]
+        classes = _read(spark, base_dir, name).agg(F.array(*map(date_classes, cols)).alias("classes"))
+        parts.append(classes.select(F.lit(name).alias("tabela"), F.inline("classes")))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -534,6 +536,7 @@ def top_branch_counts(establishments: DataFrame, companies: DataFrame, month: st
     top = per_root.orderBy(F.col("filiais").desc(), F.col(ROOT).asc()).limit(n)
     names = (
         companies.where(F.col("anomes") == month)
+        .join(top.select(ROOT), ROOT, "left_semi")
         .groupBy(ROOT)
         .agg(F.min("nm_razao_social").alias("nm_razao_social"))
     )

@@ -13,6 +13,7 @@ LOOKUPS = "lookups_raw"
 COMPANIES = "empresas_raw"
 ESTABLISHMENTS = "estabelecimentos_raw"
 PARTNERS = "socios_raw"
+ACTIVITY_SECTIONS = "atividade_secoes_raw"
 STATE_REVENUE = "arrecadacao_uf_raw"
 TEN_DAY_REVENUE = "arrecadacao_decendial_raw"
 HOSPITAL_BEDS = "leitos_raw"

@@ -45,3 +45,13 @@ def test_reports_evaluate_no_python(spark, small, capsys, job):
     plan = _plan(job(spark, small), capsys)
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"):
         assert marker not in plan
+
+
+def test_date_validity_reads_each_table_once(spark, small):
+    plan = registry.registry_date_validity(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2
+
+
+def test_only_repeated_keys_are_compared_in_full(spark, small):
+    plan = registry.establishment_key_uniqueness(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan

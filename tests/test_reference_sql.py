@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from lakecheck.plans import audit_reports, checks, hospital, loads, profiling, registry, revenue
+from lakecheck.plans import audit_reports, checks, hospital, loads, profiling, registry, revenue, snapshots
 from tests.reference import assert_same_rows, duck
 
 # (job, reference SQL); jobs take (spark, folder).
@@ -44,6 +44,10 @@ CASES = {
     "establishments_by_municipality": (registry.establishments_by_municipality, registry.ESTABLISHMENTS_BY_MUNICIPALITY_SQL),
     "capital_by_size_and_nature": (registry.capital_by_size_and_nature, registry.CAPITAL_BY_CLASS_SQL),
     "partners_per_company_distribution": (registry.partners_per_company_distribution, registry.PARTNERS_DISTRIBUTION_SQL),
+    "establishment_activity_mix": (snapshots.establishment_activity_mix, snapshots.ACTIVITY_MIX_SQL),
+    "partner_age_profile": (snapshots.partner_age_profile, snapshots.AGE_PROFILE_SQL),
+    "establishment_openings_closures": (snapshots.establishment_openings_closures, snapshots.OPENINGS_CLOSURES_SQL),
+    "snapshot_drift": (snapshots.snapshot_drift, snapshots.SNAPSHOT_DRIFT_SQL),
     "company_current_state_upsert": (registry.company_current_state_upsert, registry.CURRENT_STATE_SQL),
     "company_history_versions": (registry.company_history_versions, registry.HISTORY_VERSIONS_SQL),
     "state_revenue_by_year": (revenue.state_revenue_by_year, revenue.YEARLY_TOTALS_SQL),
