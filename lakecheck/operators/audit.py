@@ -134,7 +134,9 @@ def staged_rows(
     folder = run_folder(spark, run_ts, name, database)
     try:
         return spark.read.schema(AUDIT_SCHEMA).parquet(f"{folder}/entry_*")
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], AUDIT_SCHEMA)
 
 
@@ -148,7 +150,9 @@ def staged_entries(
     folder = run_folder(spark, run_ts, name, database)
     try:
         files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(f"{folder}/entry_*")
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return set()
     found = files.select(F.regexp_extract("path", r"/entry_([0-9a-f]+)_[0-9a-f]+/", 1).alias("e")).distinct()
     return {r["e"] for r in found.collect() if r["e"]}

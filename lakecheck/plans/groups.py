@@ -48,21 +48,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = edges.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
     while True:
         offers = edges.join(labels, edges["b"] == labels["node"]).select(F.col("a").alias("node"), "label")
+        held = labels.select("node", "label", F.col("label").alias("held"))
         best = (
-            offers.unionByName(labels)
+            offers.unionByName(held, allowMissingColumns=True)
             .groupBy("node")
-            .agg(F.min("label").alias("label"))
+            .agg(F.min("label").alias("label"), F.max("held").alias("held"))
         )
         # Pointer jumping: take the label of the label.
         hop = best.alias("x").join(
             best.select(F.col("node").alias("l"), F.col("label").alias("ll")), F.col("x.label") == F.col("l"), "left"
         )
-        new = hop.select(
-            F.col("x.node").alias("node"), F.least(F.col("x.label"), F.coalesce(F.col("ll"), F.col("x.label"))).alias("label")
-        ).checkpoint()
-        changed = new.join(labels, "node").where(new["label"] != labels["label"]).limit(1).count()
-        labels = new
-        if changed == 0:
+        least = F.least(F.col("x.label"), F.coalesce(F.col("ll"), F.col("x.label")))
+        new = hop.select(F.col("x.node").alias("node"), least.alias("label"), (least != F.col("held")).alias("changed")).checkpoint()
+        labels = new.select("node", "label")
+        if new.where("changed").isEmpty():
             break
     return labels
 
