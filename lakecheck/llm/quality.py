@@ -8,7 +8,6 @@ in capitals or a word said again are features that texts with otherwise new word
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
