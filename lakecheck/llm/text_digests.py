@@ -74,7 +74,7 @@ def _mixed(words: np.ndarray) -> np.ndarray:
     return h
 
 
-def digest_texts(column: pa.Array, most: int = 1 << 20) -> list[bytes]:
+def digest_texts(column: pa.Array, most: int = 1 << 18) -> list[bytes]:
     """The digest of each text: its Bloom filters end to end; nothing for an empty text."""
     data, offsets = utf8(column)
     digests: list[bytes] = []
