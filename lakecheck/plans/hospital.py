@@ -125,12 +125,10 @@ def hospital_beds_clean_load(spark: SparkSession, base_dir: str, database: str |
         converted_rows(raw)
         .groupBy("COMP", "CNES", _signature(columns).alias("s"))
         .agg(F.count(F.lit(1)).alias("n"))
+        .persist(StorageLevel.MEMORY_AND_DISK)  # both writes derive from it
     )
-    # The winners: one row per facility-month, kept for both writes.
-    best = (
-        per_signature.groupBy("COMP", "CNES").agg(F.max("s").alias("melhor"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    # The winners: one row per facility-month.
+    best = per_signature.groupBy("COMP", "CNES").agg(F.max("s").alias("melhor"))
     copies = F.col("n") - F.when(F.col("s").eqNullSafe(F.col("melhor")), 1).otherwise(0)
     losers = (
         per_signature.join(best, ["COMP", "CNES"])
@@ -174,7 +172,7 @@ def hospital_beds_clean_load(spark: SparkSession, base_dir: str, database: str |
         database=database,
         cluster=True,
     )
-    best.unpersist()
+    per_signature.unpersist()
     return stored.select(*columns)
 
 

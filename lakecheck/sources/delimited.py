@@ -9,7 +9,8 @@ Options that matter for these extracts:
   ordinary character (a field may end with one);
 * an unquoted empty field is NULL while a quoted empty field ``""`` is the empty string; the reader
   maps quoted empties to a private marker that is turned back into ``''``;
-* a period folder (``<...>/202512/<file>``) can be turned into a column from each row's file path.
+* a period folder (``<...>/202512/<file>``) can be turned into a column from each row's file path;
+* a line with too many or too few fields can be kept whole in a column of its own.
 """
 
 from __future__ import annotations
@@ -63,29 +64,50 @@ def read_delimited(
     encoding: str = ENCODING,
     mode: str = "PERMISSIVE",
     header: bool = False,
+    malformed_column: str | None = None,
+    file_column: str | None = None,
 ) -> DataFrame:
     """Read delimited files as text columns ``columns``, in file order (headerless by default).
 
     With ``period_column`` the value captured from each file's path (by default its folder name)
     is added as that column. ``mode`` is Spark's handling of malformed lines (``PERMISSIVE`` pads or
     truncates, ``FAILFAST`` stops the job). ``header`` skips the first line of every file, for
-    sources that deliver one.
+    sources that deliver one. ``malformed_column`` adds a column with the whole line where its number
+    of fields is wrong, else NULL; ``file_column`` adds the path of the file.
     """
-    df = spark.read.options(**reader_options(sep, encoding, mode, header)).schema(text_schema(columns)).csv(
-        paths if isinstance(paths, str) else list(paths)
-    )
+    options, fields = reader_options(sep, encoding, mode, header), list(columns)
+    if malformed_column:
+        options["columnNameOfCorruptRecord"] = malformed_column
+        fields.append(malformed_column)
+    df = spark.read.options(**options).schema(text_schema(fields)).csv(paths if isinstance(paths, str) else list(paths))
     cols = [restore_empty(c) for c in columns]
+    if malformed_column:
+        cols.append(F.col(malformed_column))
+    if file_column:
+        cols.append(F.col("_metadata.file_path").alias(file_column))
     if period_column:
         cols.append(folder_value(F.col("_metadata.file_path"), period_pattern).alias(period_column))
     return df.select(*cols)
 
 
-def parse_lines(lines: DataFrame, columns: Sequence[str], line_column: str = "linha", sep: str = SEPARATOR) -> DataFrame:
-    """Split already-decoded delimited lines into text columns with Spark's CSV parser."""
-    schema = ", ".join(f"`{c}` string" for c in columns)
+def parse_lines(
+    lines: DataFrame,
+    columns: Sequence[str],
+    line_column: str = "linha",
+    sep: str = SEPARATOR,
+    malformed_column: str | None = None,
+) -> DataFrame:
+    """Split already-decoded delimited lines into text columns with Spark's CSV parser.
+
+    ``malformed_column`` adds the whole line where its number of fields is wrong, else NULL.
+    """
+    fields = [*columns, *([malformed_column] if malformed_column else [])]
+    schema = ", ".join(f"`{c}` string" for c in fields)
     opts = {k: v for k, v in reader_options(sep).items() if k in ("sep", "quote", "escape", "emptyValue", "mode")}
+    if malformed_column:
+        opts["columnNameOfCorruptRecord"] = malformed_column
     parsed = lines.withColumn("_r", F.from_csv(F.col(line_column), schema, opts))
     others = [c for c in lines.columns if c != line_column]
-    return parsed.select(*others, *[F.col(f"_r.`{c}`").alias(c) for c in columns]).select(
-        *others, *[restore_empty(c) for c in columns]
+    return parsed.select(*others, *[F.col(f"_r.`{c}`").alias(c) for c in fields]).select(
+        *others, *[restore_empty(c) if c != malformed_column else c for c in fields]
     )

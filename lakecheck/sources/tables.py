@@ -3,7 +3,8 @@
 Tables are external Parquet tables whose data lives in versioned folders under the table's root
 (``<database location>/<table>/``). A replacement writes a complete new version first and only then
 repoints the catalog entry, so a load that fails (for example on a strict cast) leaves the previous
-table readable and unchanged. A partition reload writes the month to its own new folder and then
+table readable and unchanged, and the table exists throughout. Old versions stay until their owner
+removes them; :func:`unused_versions` lists those that nothing refers to. A partition reload writes the month to its own new folder and then
 repoints that one partition, so a stopped load never exposes a partial month and a rerun is
 idempotent.
 
@@ -12,9 +13,10 @@ Column and table descriptions are carried in the DDL, which also documents parti
 
 from __future__ import annotations
 
+import re
 import uuid
-from urllib.parse import unquote
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,6 +109,14 @@ def replace_table(
         writer_df = df.hint("rebalance", *partition_by)
     (writer_df.write.mode("errorifexists").partitionBy(*partition_by).parquet(version))
     full = qualified(name, database)
+    if _has_definition(spark, name, database, df.schema, partition_by, column_comments or {}):
+        spark.sql(f"ALTER TABLE {full} SET LOCATION {_quote_text(version)}")
+        if comment:
+            spark.sql(f"COMMENT ON TABLE {full} IS {_quote_text(comment)}")
+        if partition_by:
+            _point_partitions(spark, name, database, version, df.schema, partition_by, drop_others=True)
+        spark.catalog.refreshTable(full)
+        return spark.table(full)
     spark.sql(f"DROP TABLE IF EXISTS {full}")
     spark.sql(
         _create_ddl(name, database, df.schema, partition_by, version, comment, column_comments or {})
@@ -116,6 +126,27 @@ def replace_table(
     return spark.table(full)
 
 
+def _has_definition(
+    spark: SparkSession,
+    name: str,
+    database: str | None,
+    schema: StructType,
+    partition_by: Sequence[str],
+    comments: Mapping[str, str],
+) -> bool:
+    """Whether ``name`` is an external Parquet table with these columns, descriptions and partition keys."""
+    if not table_exists(spark, name, database):
+        return False
+    full = qualified(name, database)
+    details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {full}").collect()}
+    if details.get("Type") != "EXTERNAL" or details.get("Provider", "").lower() != "parquet":
+        return False
+    columns = spark.catalog.listColumns(name, database) if database else spark.catalog.listColumns(name)
+    present = [(c.name, c.dataType, c.description or None) for c in columns]
+    wanted = [(f.name, f.dataType.simpleString(), comments.get(f.name) or f.metadata.get("comment")) for f in schema.fields]
+    return present == wanted and [c.name for c in columns if c.isPartition] == list(partition_by)
+
+
 def create_empty_table(
     spark: SparkSession,
     name: str,
@@ -165,22 +196,45 @@ def replace_partitions(
     folder = f"{table_root(spark, name, database)}/batch_{uuid.uuid4().hex}"
     out = df.select(*data_cols, *keys)
     out.hint("rebalance", *keys).write.mode("errorifexists").partitionBy(*keys).parquet(folder)
+    _point_partitions(spark, name, database, folder, out.schema, keys)
+    spark.catalog.refreshTable(full)
+    return spark.table(full)
+
+
+def _point_partitions(
+    spark: SparkSession,
+    name: str,
+    database: str | None,
+    folder: str,
+    schema: StructType,
+    keys: Sequence[str],
+    drop_others: bool = False,
+) -> None:
+    """Point every partition written to ``folder`` at its sub-folder there, one after another.
+
+    With ``drop_others`` the table loses the partitions that ``folder`` lacks (their files stay).
+    """
+    full = qualified(name, database)
     # Partition values come from the folder names just written (a listing, no data is read).
-    written = spark.read.schema(out.schema).parquet(folder).select(*keys).distinct().collect()
+    written = spark.read.schema(schema).parquet(folder).select(*keys).distinct().collect()
     existing = existing_partitions(spark, name, database)
-    added, moved = [], []
+    found, added, moved = set(), [], []
+
+    def spec_of(values: Sequence[str]) -> str:
+        return "PARTITION (" + ", ".join(f"{_quote_ident(k)}={_quote_text(v)}" for k, v in zip(keys, values)) + ")"
+
     for row in written:
         values = tuple(NO_VALUE if row[k] is None or row[k] == "" else str(row[k]) for k in keys)
-        spec = ", ".join(f"{_quote_ident(k)}={_quote_text(v)}" for k, v in zip(keys, values))
         sub = folder + "/" + "/".join(f"{k}={_escape_path(v)}" for k, v in zip(keys, values))
-        (moved if values in existing else added).append((spec, sub))
+        found.add(values)
+        (moved if values in existing else added).append((spec_of(values), sub))
     if added:
-        parts = " ".join(f"PARTITION ({spec}) LOCATION {_quote_text(sub)}" for spec, sub in added)
+        parts = " ".join(f"{spec} LOCATION {_quote_text(sub)}" for spec, sub in added)
         spark.sql(f"ALTER TABLE {full} ADD IF NOT EXISTS {parts}")
     for spec, sub in moved:
-        spark.sql(f"ALTER TABLE {full} PARTITION ({spec}) SET LOCATION {_quote_text(sub)}")
-    spark.catalog.refreshTable(full)
-    return spark.table(full)
+        spark.sql(f"ALTER TABLE {full} {spec} SET LOCATION {_quote_text(sub)}")
+    if drop_others and (gone := existing - found):
+        spark.sql(f"ALTER TABLE {full} DROP IF EXISTS " + ", ".join(map(spec_of, sorted(gone))))
 
 
 def existing_partitions(spark: SparkSession, name: str, database: str | None = None) -> set[tuple[str, ...]]:
@@ -253,6 +307,21 @@ def append_rows(df: DataFrame, name: str, database: str | None = None) -> DataFr
     return spark.table(full)
 
 
+def unused_versions(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
+    """Folders of earlier versions that the table no longer refers to: (pasta, arquivos, bytes, gravada_em).
+
+    ``gravada_em`` is the time of the last write. Nothing is removed: queries that began before the
+    last load may still read a folder, and a load that is running writes one, so its owner decides.
+    """
+    version = F.regexp_extract("path", rf"^(.*/{name}/[a-z]+_[^/]*[0-9a-f]{{32}})/", 1)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{table_root(spark, name, database)}/*_*")
+    folders = files.groupBy(version.alias("pasta")).agg(
+        F.count(F.lit(1)).alias("arquivos"), F.sum("length").alias("bytes"), F.max("modificationTime").alias("gravada_em")
+    )
+    used = {m[1] for f in spark.table(qualified(name, database)).inputFiles() if (m := re.search(rf"/{name}/[a-z]+_[^/]*([0-9a-f]{{32}})/", f))}
+    return folders.where((F.col("pasta") != "") & ~F.right("pasta", F.lit(32)).isin(*used))
+
+
 def describe_columns(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
     """Column descriptions stored in the catalog: (coluna, descricao, particao)."""
     cols = spark.catalog.listColumns(name, database) if database else spark.catalog.listColumns(name)

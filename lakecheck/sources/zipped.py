@@ -1,12 +1,12 @@
 """Zipped delimited extracts, unpacked and parsed in parallel across archives.
 
-The ``binaryFile`` source lists the archives and hands each task whole archives; a vectorised
-``mapInPandas`` step opens each archive and yields its members' decoded lines in bounded batches
-(Python only unpacks and decodes -- no parsing); Spark's CSV parser (``from_csv``) then splits the
-lines into fields on the JVM. The period of each row is taken from its archive's name.
+Spark lists the archives and deals them out by size; a vectorised ``mapInPandas`` step opens each
+one where it lies and yields its members' decoded lines in bounded batches (Python only unpacks and
+decodes -- no parsing), so an archive of any size needs little memory. Spark's CSV parser
+(``from_csv``) then splits the lines into fields on the JVM. The period of each row is taken from
+its archive's name.
 
-Limits: ``binaryFile`` holds one archive in memory per task and accepts files up to 2 GiB, and a
-line break inside a quoted field is not supported (the extracts have none).
+A line break inside a quoted field is not supported (the extracts have none).
 """
 
 from __future__ import annotations
@@ -14,8 +14,11 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Iterator, Sequence
+from itertools import islice
+from urllib.parse import quote
 
 import pandas as pd
+from pyarrow import NativeFile, fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,40 +27,37 @@ from lakecheck.sources.delimited import ENCODING, SEPARATOR, parse_lines
 BATCH_LINES = 20_000
 
 
-def _unzip_lines(encoding: str) -> callable:
-    def unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for path, content in zip(pdf["path"], pdf["content"]):
-                paths: list[str] = []
-                members: list[str] = []
-                lines: list[str] = []
-                with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                    for info in archive.infolist():
-                        if info.is_dir():
-                            continue
-                        with archive.open(info) as raw:
-                            for line in io.TextIOWrapper(raw, encoding=encoding, newline=""):
-                                line = line.rstrip("\r\n")
-                                if not line:
-                                    continue
-                                paths.append(path)
-                                members.append(info.filename)
-                                lines.append(line)
-                                if len(lines) >= BATCH_LINES:
-                                    yield pd.DataFrame({"arquivo_zip": paths, "membro": members, "linha": lines})
-                                    paths, members, lines = [], [], []
-                if lines:
-                    yield pd.DataFrame({"arquivo_zip": paths, "membro": members, "linha": lines})
-
-    return unzip
+def open_file(path: str) -> NativeFile:
+    """Open a file for reading at any place, on whatever store its path names."""
+    store, inside = fs.FileSystem.from_uri(quote(path, safe=":/@"))
+    return store.open_input_file(inside)
+
+
+def _member_lines(path: str, encoding: str) -> Iterator[tuple[str, str]]:
+    """(member, line) of every non-empty line of an archive."""
+    with open_file(path) as source, zipfile.ZipFile(source) as archive:
+        for info in archive.infolist():
+            if info.is_dir():
+                continue
+            with archive.open(info) as raw:
+                for line in io.TextIOWrapper(raw, encoding=encoding, newline=""):
+                    if line := line.rstrip("\r\n"):
+                        yield info.filename, line
 
 
 def zipped_lines(spark: SparkSession, path: str, glob: str = "*.zip", encoding: str = ENCODING) -> DataFrame:
     """(arquivo_zip, membro, linha): every non-empty line of every member of every archive."""
-    archives = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
-    return archives.mapInPandas(
-        _unzip_lines(encoding), "arquivo_zip string, membro string, linha string"
-    )
+
+    def unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for archive in pdf["path"]:
+                lines = _member_lines(archive, encoding)
+                while batch := list(islice(lines, BATCH_LINES)):
+                    yield pd.DataFrame(batch, columns=["membro", "linha"]).assign(arquivo_zip=archive)
+
+    # Only the paths are selected, so Spark lists the archives without reading them.
+    archives = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path")
+    return archives.mapInPandas(unzip, "arquivo_zip string, membro string, linha string")
 
 
 def read_zipped(
@@ -69,15 +69,20 @@ def read_zipped(
     glob: str = "*.zip",
     sep: str = SEPARATOR,
     encoding: str = ENCODING,
+    malformed_column: str | None = None,
+    file_column: str | None = None,
 ) -> DataFrame:
     """Read every zipped delimited member under ``path`` as text columns ``columns``.
 
     With ``period_column`` the first capture of ``period_pattern`` in the archive's file name
-    becomes that column.
+    becomes that column. ``malformed_column`` adds a column with the whole line where its number of
+    fields is wrong, else NULL; ``file_column`` adds the path of the archive.
     """
     lines = zipped_lines(spark, path, glob, encoding)
-    parsed = parse_lines(lines, columns, "linha", sep)
-    out = [F.col(c) for c in columns]
+    parsed = parse_lines(lines, columns, "linha", sep, malformed_column)
+    out = [F.col(c) for c in [*columns, *([malformed_column] if malformed_column else [])]]
+    if file_column:
+        out.append(F.col("arquivo_zip").alias(file_column))
     if period_column:
         out.append(F.regexp_extract(F.col("arquivo_zip"), period_pattern, 1).alias(period_column))
     return parsed.select(*out)
