@@ -1,12 +1,15 @@
-"""Command line: load the extracts and run a rule suite with ``spark-submit`` or ``python -m``.
+"""Command line: load tables, run a rule suite and read its log with ``spark-submit`` or ``python -m``.
 
     python -m lakecheck load   --extracts /data/extracts
+    python -m lakecheck load   --files fato_empresas=/data/in/empresas/*/*.csv dim_pais=/data/in/paises.zip
     python -m lakecheck check  --extracts /data/extracts [--suite suite.yaml] [--run-ts 2026-01-05T06:00:00]
     python -m lakecheck validate --extracts /data/extracts [--suite suite.yaml]
+    python -m lakecheck log    --family Unicidade
 
+``load`` takes Parquet extracts, or delivered files (delimited text or zip archives) for each table.
 ``check`` loads the twelve tables, evaluates the suite (the rules extract, or a YAML file) and
 appends the verdicts to the audit table; rerunning with the same ``--run-ts`` after a stop
-completes the run without duplicates. The session comes from the environment (``spark-submit``
+completes the run without duplicates. ``log`` shows the newest verdicts of a rule family. The session comes from the environment (``spark-submit``
 settings, or a local session when run with plain Python).
 """
 
@@ -17,8 +20,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-from lakecheck.operators import suite
-from lakecheck.plans import layouts, loads
+from lakecheck.operators import audit, suite
+from lakecheck.plans import file_loads, layouts, loads
 from lakecheck.sources import extracts
 
 
@@ -30,12 +33,16 @@ def _entries(spark: SparkSession, args) -> list[suite.SuiteEntry]:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="lakecheck", description=__doc__.splitlines()[0])
-    parser.add_argument("command", choices=["load", "check", "validate"])
-    parser.add_argument("--extracts", required=True, help="folder holding <name>.parquet extracts")
+    parser.add_argument("command", choices=["load", "check", "validate", "log"])
+    parser.add_argument("--extracts", help="folder holding <name>.parquet extracts")
+    parser.add_argument("--files", nargs="+", default=[], metavar="TABLE=PATH", help="delivered files of each table to load")
+    parser.add_argument("--family", default="", help="part of the rule labels that log shows (default: all)")
     parser.add_argument("--suite", help="YAML suite file (default: the rules extract)")
     parser.add_argument("--run-ts", help="run time, ISO format, UTC when no offset is given")
     parser.add_argument("--database", help="database for the tables (default: the current one)")
     args = parser.parse_args(argv)
+    if not args.extracts and args.command != "log" and not (args.command == "load" and args.files):
+        parser.error(f"{args.command} needs --extracts")
 
     spark = SparkSession.builder.appName(f"lakecheck-{args.command}").getOrCreate()
     if args.database:
@@ -43,7 +50,13 @@ def main(argv: list[str] | None = None) -> int:
         spark.catalog.setCurrentDatabase(args.database)
 
     if args.command == "load":
-        loads.load_all(spark, args.extracts)
+        if args.extracts:
+            loads.load_all(spark, args.extracts)
+        for table, _, path in (given.partition("=") for given in args.files):
+            file_loads.load_files(spark, path, layouts.layout_for(table))
+        return 0
+    if args.command == "log":
+        audit.newest_of_family(spark, args.family).show(100, truncate=False)
         return 0
     if args.command == "validate":
         columns_of = {layout.table: layout.columns for layout in layouts.all_layouts()}

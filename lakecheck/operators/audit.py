@@ -171,3 +171,8 @@ def run_rows(
 def by_family(history: DataFrame, family: str) -> DataFrame:
     """History rows whose rule label contains ``family`` (case-sensitive), all columns unchanged."""
     return history.where(F.col("regra").contains(family))
+
+
+def newest_of_family(spark: SparkSession, family: str, name: str = AUDIT_TABLE, database: str | None = None) -> DataFrame:
+    """The verdicts of one rule family in the audit table, newest first."""
+    return by_family(audit_table(spark, name, database), family).orderBy(F.desc("timestamp"), "nm_tab", "regra")

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import zipfile
+from datetime import datetime, timezone
+from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
+from lakecheck.__main__ import main
+from lakecheck.operators import audit
 from lakecheck.plans import file_loads, layouts, loads
 from lakecheck.sources import extracts, tables
 
@@ -65,3 +70,17 @@ def test_a_reload_keeps_the_catalog_entry_and_lists_what_it_leaves(spark, fresh_
 
     other = second.withColumn("v", F.col("v").cast("string"))
     assert dict(tables.replace_table(other, "t", ["p"]).dtypes)["v"] == "string"
+
+
+def test_the_command_line_loads_files_and_shows_the_log(spark, fresh_db, tmp_path):
+    (tmp_path / "paises.csv").write_bytes(b'"105";"BRASIL"\n')
+    assert main(["load", "--files", f"dim_pais={tmp_path}/paises.csv"]) == 0
+    assert [tuple(r) for r in spark.table("dim_pais").collect()] == [("105", "BRASIL")]
+    audit.create_audit_table(spark)
+    for day, rule in ((1, "Volume (Min 1)"), (2, "Completude (cod_pais)"), (3, "Volume (Min 1)")):
+        verdict = SimpleNamespace(regra=rule, vlr_regra=str(day), passou=True)
+        audit.append(audit.verdict_rows(spark, "dim_pais", "N/A", "FULL_LOAD", datetime(2026, 1, day, tzinfo=timezone.utc), [verdict]))
+    assert [r.vlr_regra for r in audit.newest_of_family(spark, "Volume").collect()] == ["3", "1"]
+    assert main(["log", "--family", "Completude"]) == 0
+    with pytest.raises(SystemExit):
+        main(["check"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+from itertools import combinations
 from pyspark.sql import functions as F
 
 from lakecheck.functions import parse
@@ -110,3 +112,24 @@ def test_sampled_email_share_is_a_one_percent_bernoulli_sample(spark, data_dir):
     row = approx.sampled_email_share(est).first()
     assert abs(row["amostra"] - 0.01 * month_rows) <= 0.2 * 0.01 * month_rows
     assert 0.0 <= row["pct_estimado"] <= 100.0
+
+
+def test_every_pair_of_names_one_letter_apart_is_in_one_group(spark):
+    draw = random.Random(11)
+    texts = {"".join(draw.choices("AB1 ", k=draw.randint(8, 10))).strip() for _ in range(150)}
+    texts = sorted({" ".join(t.split()) for t in texts} | {"PADARIA CENTRAL", "PADARIA CENTRALL", "PADARAI CENTRAL", "LOJA NUMERO 12", "LOJA NUMERO 13", "ABC", "ABD"})
+    shorter = {t: {t} | {t[:k] + t[k + 1 :] for k, c in enumerate(t) if c.isalpha()} for t in texts}
+    group = {t: t for t in texts}
+    for _ in texts:
+        for a, b in combinations([t for t in texts if len(t) >= 8], 2):
+            if shorter[a] & shorter[b]:
+                group[a] = group[b] = min(group[a], group[b])
+    expected = {t: g for t, g in group.items() if list(group.values()).count(g) > 1}
+    frame = spark.createDataFrame([(f"{k:08d}", t) for k, t in enumerate(texts)], "cd_cnpj_basico string, nm_razao_social string")
+    assert {r.nome_normalizado: r.grupo for r in names.near_duplicates(frame).collect()} == expected
+    assert expected["PADARIA CENTRALL"] == "PADARAI CENTRAL" and not expected.keys() & {"LOJA NUMERO 12", "ABC"}
+
+
+def test_letters_with_strokes_are_folded(spark):
+    frame = spark.createDataFrame([("1", "KØBENHAVN"), ("2", "Kobenhavn."), ("3", "K BENHAVN X")], "cd_cnpj_basico string, nm_razao_social string")
+    assert {r.cd_cnpj_basico for r in names.near_duplicates(frame).collect()} == {"1", "2"}
