@@ -29,11 +29,13 @@ def read_files(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """The text rows of delivered files, with ``linha`` (set for malformed lines only) and ``arquivo``.
 
     ``path`` is a file, folder or glob; one that ends in ``.zip`` names archives. Monthly snapshots
-    take their month from the folder of a file, or from the name of an archive.
+    take their month, yyyyMM, from the folder of a file, or from the name of an archive.
     """
-    read = zipped.read_zipped if path.lower().endswith(".zip") else delimited.read_delimited
+    zipped_files = path.lower().endswith(".zip")
+    read = zipped.read_zipped if zipped_files else delimited.read_delimited
+    pattern = r"([0-9]{6})[^/]*$" if zipped_files else r"([0-9]{6})/[^/]*$"
     month = MONTH.name if MONTH.name in layout.columns else None
-    return read(spark, path, file_columns(layout), period_column=month, malformed_column=LINE, file_column=FILE)
+    return read(spark, path, file_columns(layout), month, pattern, malformed_column=LINE, file_column=FILE)
 
 
 def load_files(spark: SparkSession, path: str, layout: Layout, database: str | None = None) -> DataFrame:

@@ -16,7 +16,9 @@ read again and no file is skipped.
   (some a quarter late) arrive; a later delivery of a facility-month replaces the earlier one.
 
 Where a result must be replaced rather than appended, ``foreachBatch`` writes it idempotently:
-replaying a micro-batch after a failure writes the same contents again.
+replaying a micro-batch after a failure writes the same contents again. A stream writes in a session
+of its own: a session that has read such a table before calls ``spark.catalog.refreshTable`` to see
+what came since.
 """
 
 from __future__ import annotations
