@@ -4,7 +4,9 @@ Elements that never hold the article (menus, footers, adverts, forms, comments a
 page marks its article, the text is what stands in it. The text of all other places on the pages of
 a host is laid end to end as words, and its suffixes are sorted as far as their first words: two
 pages share a run of that length exactly where suffixes share their beginning. On pages that don't
-mark an article, runs shared with another page of the host are boilerplate, and the others stay.
+mark an article, runs that most pages of the host have are boilerplate, and the others stay. Pages
+with hardly a word besides such runs are copies of each other, which says nothing about a run: it
+also has to stand on two pages that do differ.
 
 Sorting needs no more than those first words, and grouping equal beginnings does it, so a host of
 any size is spread over all tasks.
@@ -23,8 +25,16 @@ from pyspark.sql import functions as F
 
 from lakecheck.llm.texts import new_shared_folder, read_table
 
-#: A run of so many words on two pages is boilerplate; a shorter block counts as a whole.
-REPEATED_WORDS = 6
+#: Runs of so many words are compared; a shorter block counts as a whole.
+REPEATED_WORDS = 20
+#: Boilerplate stands on more than this share of a host's pages.
+HOST_SHARE = 0.5
+#: Few words recur by chance, so the words of a run times its pages have to reach this number.
+LEAST_EVIDENCE = 18
+#: A page with a smaller share of words of its own is a copy of another.
+OWN_SHARE = 0.1
+#: The last bits of a run's hash, which hold its number of words.
+LENGTH_BITS = 31
 
 RAW = {"script", "style", "title", "textarea", "noscript", "iframe", "template", "xmp", "noembed", "noframes"}
 ASIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "svg", "math", "canvas", "object", "audio", "video", "head"}
@@ -95,7 +105,7 @@ def suffixes(text: str) -> list[int]:
     """A signed hash of the first words of each suffix that has so many, or of the whole of a shorter text."""
     words = text.split()
     runs = [words[k : k + REPEATED_WORDS] for k in range(max(1, len(words) - REPEATED_WORDS + 1))]
-    return [xxhash.xxh64_intdigest("\n".join(run)) - (1 << 63) for run in runs]
+    return [(xxhash.xxh64_intdigest("\n".join(run)) & ~LENGTH_BITS | len(run)) - (1 << 63) for run in runs]
 
 
 def unique_runs(text: str, repeated: set[int]) -> str:
@@ -124,29 +134,49 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
-            for page_id, url, page in zip(frame["page_id"], frame["url"], frame["html"]):
+            for row, page_id, url, page in zip(frame["row"], frame["page_id"], frame["url"], frame["html"]):
                 found = list(blocks(page or ""))
                 main = [text for place, text in found if place == "article"]
                 rest = [text for place, text in found if place != "article"]
                 undecided = None if main else [text for place, text in found if place == "other"]
-                rows.append((page_id, url, host_of(url), "\n".join(main), undecided or None, [s for text in rest for s in suffixes(text)]))
-            yield pd.DataFrame(rows, columns=["page_id", "url", "host", "text", "undecided", "starts"]).astype({"page_id": "Int64"})
+                rows.append((row, page_id, url, host_of(url), "\n".join(main), undecided or None, list({s for text in rest for s in suffixes(text)})))
+            yield pd.DataFrame(rows, columns=["row", "page_id", "url", "host", "text", "undecided", "starts"]).astype({"page_id": "Int64"})
 
     folder = new_shared_folder(spark, "page-blocks")
-    schema = "page_id long, url string, host string, text string, undecided array<string>, starts array<long>"
-    pages.select(F.col("page_id").cast("long"), "url", "html").mapInPandas(parse, schema).write.parquet(folder)
+    schema = "row long, page_id long, url string, host string, text string, undecided array<string>, starts array<long>"
+    rows = pages.select(F.monotonically_increasing_id().alias("row"), F.col("page_id").cast("long"), "url", "html")
+    rows.mapInPandas(parse, schema).write.parquet(folder)
     parsed = spark.read.schema(schema).parquet(folder)
 
-    starts = parsed.select("host", "page_id", F.explode("starts").alias("start"))
-    repeated = starts.groupBy("host", "start").agg(F.min("page_id").alias("a"), F.max("page_id").alias("b")).where("a < b").select("host", "start")
-    open_pages = parsed.where("undecided is not null").select("page_id", "url", "host", "undecided", F.monotonically_increasing_id().alias("row"), "starts")
-    met = open_pages.select("row", "host", F.explode("starts").alias("start")).join(repeated, ["host", "start"]).groupBy("row").agg(F.collect_set("start").alias("repeated"))
+    marked = F.when(F.col("marked"), F.col("page_id"))
+    starts = parsed.select("host", "page_id", F.col("undecided").isNull().alias("marked"), F.explode("starts").alias("start"))
+    runs = starts.groupBy("host", "start").agg(F.count_distinct("page_id").alias("n"), F.min(marked).alias("a"), F.max(marked).alias("b"))
+    hosts = parsed.groupBy("host").agg(F.count_distinct("page_id").alias("n_pages"))
+    evidence = F.col("n") * F.col("start").bitwiseAND(F.lit(LENGTH_BITS))
+    common = runs.where((F.col("n") > 1) & (evidence >= LEAST_EVIDENCE)).join(hosts, "host").where(F.col("n") > HOST_SHARE * F.col("n_pages"))
+
+    open_pages = parsed.where("undecided is not null")
+    met = open_pages.select("row", "host", F.explode("starts").alias("start")).join(common, ["host", "start"])
+
+    def unique(own: list[str], covered: list[int] | None) -> list[str]:
+        repeated = set(() if covered is None else covered)
+        return [text for text in (unique_runs(t, repeated) for t in own) if text]
+
+    @F.pandas_udf("boolean")
+    def differs(texts: pd.Series, covered: pd.Series) -> pd.Series:
+        words = lambda blocks: sum(len(text.split()) for text in blocks)
+        return pd.Series([words(unique(own, c)) >= OWN_SHARE * words(own) for own, c in zip(texts, covered)], dtype=bool)
 
     @F.pandas_udf("string")
     def keep_unique(texts: pd.Series, covered: pd.Series) -> pd.Series:
-        return pd.Series(["\n".join(filter(None, (unique_runs(t, set(() if c is None else c)) for t in own))) for own, c in zip(texts, covered)], dtype=object)
-
-    cleaned = open_pages.join(met, "row", "left").select("page_id", "url", keep_unique("undecided", "repeated").alias("text"))
+        return pd.Series(["\n".join(unique(own, c)) for own, c in zip(texts, covered)], dtype=object)
+
+    by_row = met.groupBy("row").agg(F.collect_set("start").alias("covered"))
+    differing = open_pages.join(by_row, "row").where(differs("undecided", "covered")).select("host", "page_id", F.explode("covered").alias("start"))
+    on_open = differing.groupBy("host", "start").agg(F.min("page_id").alias("c"), F.max("page_id").alias("d"))
+    boilerplate = common.join(on_open, ["host", "start"], "left").where(F.least("a", "c") < F.greatest("b", "d")).select("host", "start")
+    repeated = met.select("row", "host", "start").join(boilerplate, ["host", "start"]).groupBy("row").agg(F.collect_set("start").alias("repeated"))
+    cleaned = open_pages.join(repeated, "row", "left").select("page_id", "url", keep_unique("undecided", "repeated").alias("text"))
     result = parsed.where("undecided is null").select("page_id", "url", "text").unionByName(cleaned)
     return result.withColumn("n_chars", F.length("text").cast("long"))
 

@@ -167,6 +167,20 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert got == {1: "A & B\none two three\nfourth", 2: "The first story", 3: "The second story", 4: "Read more of our fine articles every single day", 5: "", 6: "cut"}
 
 
+def test_pages_without_an_article_element_keep_what_only_some_pages_share(spark):
+    # Words made up for the test.
+    draw = random.Random(6)
+    story = lambda: " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(60))
+    twice, phrase, menu = story(), "at the end of the day it was", "All rights reserved by the owners of this fine site"
+    own = [f"{story()} {phrase} {story()}" for _ in range(6)]
+    rows = [(k, f"http://h.example/{k}", f"<h2>Results</h2><p>{text}</p><div>{menu}</div>") for k, text in enumerate(own)]
+    rows += [(k, f"http://h.example/{k}", f"<p>{twice}</p><div>{menu}</div>") for k in (6, 7)]
+    rows += [(k, f"http://two.example/{k}", f"<h1>A title</h1><p>{twice}</p><p>{k}</p>") for k in (8, 9)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()}
+    assert got == {k: f"Results\n{text}" for k, text in enumerate(own)} | {6: twice, 7: twice} | {k: f"A title\n{twice}\n{k}" for k in (8, 9)}
+
+
 def plain_simhash(text: str | None) -> int:
     words = re.findall("[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     grams = [" ".join(words[k : k + 3]) for k in range(len(words) - 2)] or [" ".join(words)] * bool(words)
