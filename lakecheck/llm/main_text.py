@@ -1,7 +1,7 @@
 """Main text of web pages: markup first, then the text that a host repeats from page to page.
 
-Elements that never hold the article (menus, footers, adverts, forms, comments and so on) go. If a
-page marks its article, the text is what stands in it. The text of all other places on the pages of
+Elements beside the article (menus, footers, adverts, forms, comments and so on) go, unless they are
+or contain the article itself. If a page marks its article, the text is what stands in it. The text of all other places on the pages of
 a host is laid end to end as words, and its suffixes are sorted as far as their first words: two
 pages share a run of that length exactly where suffixes share their beginning. On pages that don't
 mark an article, runs that most pages of the host have are boilerplate, and the others stay. Pages
@@ -43,62 +43,165 @@ BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4",
     "h5", "h6", "header", "hr", "html", "li", "main", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 }
-#: Words in class, id or role that mark such places; a part of a name between hyphens counts as a word.
+#: Names in class, id or role that mark such places, alone or joined with each other and with PARTS.
 MARKS = {
     "ad", "ads", "advert", "advertisement", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "contentinfo", "cookie", "cookies", "consent",
     "disqus", "footer", "gdpr", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "recommended", "related", "replies", "search", "share",
     "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
 
+PARTS = {"area", "bar", "block", "body", "box", "button", "buttons", "container", "form", "inner", "item", "items", "left", "links", "list", "right", "section", "wrapper"}
+#: Start tags that end open elements whose end tag may be omitted, and the element that they don't reach out of.
+ENDS = {
+    "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}), "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}),
+    "tr": ({"tr", "caption"}, {"table"}), "tbody": ({"tbody", "thead", "caption"}, {"table"}), "thead": ({"caption"}, {"table"}), "tfoot": ({"tbody", "thead", "caption"}, {"table"}),
+} | {tag: ({"p"}, {"button"}) for tag in BLOCKS - {"body", "caption", "dd", "dt", "html", "li", "tbody", "td", "tfoot", "th", "thead", "tr"} | {"dialog", "menu"}}
+IN_HEAD = {"base", "head", "link", "meta"}
+
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
-def set_aside(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in ASIDE or (tag == "header" and not in_article):
-        return True
-    if not attributes or tag in ("html", "body", "main"):
-        return False
-    words = {w for found in NAMED.findall(attributes) for w in re.split(r"[^a-z0-9]+", "".join(found).lower())}
-    return not words.isdisjoint(MARKS) or "hidden" in attributes.lower().split()
+def names_aside(attributes: str) -> bool:
+    """Whether a whole name of an element, such as comments or cookie-notice, marks a place beside the article."""
+    for found in NAMED.findall(attributes):
+        for name in "".join(found).lower().split():
+            words = {w for w in re.split(r"[^a-z0-9]+", name) if w and not w.isdigit()}
+            if words & MARKS and words <= MARKS | PARTS:
+                return True
+    return "hidden" in attributes.lower().split()
+
+
+class Page:
+    """The elements of a page in the order of their start tags, and its text in pieces.
+
+    Elements whose end tag may be omitted end where HTML ends them.
+    """
+
+    def __init__(self, page: str) -> None:
+        self.tags, self.parents, self.named = ["html"], [0], [False]
+        self.pieces: list[tuple[int, str | None]] = []  # the element a text stands in, and the text; None ends a block
+        self.open, self.places = [0], {}  # open elements, and where those of each tag stand among them
+        at = 0
+        while found := TAG.search(page, at):
+            self.add(page[at : found.start()])
+            at = found.end()
+            closing, tag, attributes = found[1], (found[2] or "").lower(), found[3]
+            if tag in RAW:
+                if not closing:
+                    end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
+                    at = end.end() if end else len(page)
+            elif tag:
+                if tag in BLOCKS or tag in ASIDE:
+                    self.pieces.append((0, None))
+                if closing:
+                    self.end(tag)
+                else:
+                    self.start(tag, attributes)
+        self.add(page[at:])
+
+    def add(self, text: str) -> None:
+        if text:
+            if self.places.get("head") and not text.isspace():
+                self.cut(self.places["head"][0])
+            self.pieces.append((self.open[-1], text))
+
+    def last(self, tags: set[str]) -> int:
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=0)
+
+    def cut(self, place: int) -> None:
+        """Ends an open element and all that is open in it."""
+        for element in self.open[place:]:
+            self.places[self.tags[element]].pop()
+        del self.open[place:]
+
+    def start(self, tag: str, attributes: str) -> None:
+        if self.places.get("head") and tag not in IN_HEAD:
+            self.cut(self.places["head"][0])
+        if tag in ENDS:
+            ended, around = ENDS[tag]
+            if (place := self.last(ended)) > self.last(around | {"article", "main"}):
+                self.cut(place)
+        if tag == "br":
+            self.pieces.append((self.open[-1], " "))
+        if tag in VOID or (tag in ("svg", "math") and attributes.endswith("/")):
+            return
+        self.places.setdefault(tag, []).append(len(self.open))
+        self.parents.append(self.open[-1])
+        self.open.append(len(self.tags))
+        self.tags.append(tag)
+        self.named.append(bool(attributes) and tag not in ("html", "body", "main") and names_aside(attributes))
+
+    def end(self, tag: str) -> None:
+        """Ends the last element of a tag; a stray end tag inside an article doesn't end the article."""
+        place = self.last({tag})
+        if place and tag not in ("html", "body") and (tag in ("article", "main") or place > self.last({"article", "main"})):
+            self.cut(place)
+
+    def sides(self, kept: set[int]) -> list[str]:
+        """article, aside or other for each element; those in ``kept`` are not set aside themselves."""
+        sides = ["other"]
+        for k in range(1, len(self.tags)):
+            side, tag = sides[self.parents[k]], self.tags[k]
+            if side != "aside":
+                if k not in kept and (self.named[k] or tag in ASIDE or (tag == "header" and side == "other")):
+                    side = "aside"
+                elif tag == "article" or tag == "main":
+                    side = "article"
+            sides.append(side)
+        return sides
+
+    def sides_around_the_article(self) -> list[str]:
+        """The sides of all elements, where none that is or contains the article is set aside.
+
+        The article is the longest ``<main>`` or ``<article>``, or what stands around ``<h1>`` on pages
+        that have neither, if it is longer than what would stay without it.
+        """
+        sides = self.sides(set())
+        article_marked = "article" in self.tags or "main" in self.tags
+        marks = ("main", "article") if article_marked else ("h1",)
+        if not any(side == "aside" and tag in marks for side, tag in zip(sides, self.tags)):
+            return sides
+        own = [0] * len(self.tags)
+        for element, text in self.pieces:
+            own[element] += len(text.strip()) if text else 0
+        sizes = own.copy()
+        for k in range(len(sizes) - 1, 0, -1):
+            sizes[self.parents[k]] += sizes[k]
+        never = [False]  # in elements that hold no article, whatever stands in them
+        for k in range(1, len(self.tags)):
+            never.append(never[self.parents[k]] or (self.tags[k] in ASIDE and self.tags[k] != "form"))
+        kept: set[int] = set()
+        for mark in marks:
+            found = [k for k, tag in enumerate(self.tags) if tag == mark and not never[k]]
+            if not found:
+                continue
+            article = k = max(found, key=sizes.__getitem__)
+            around = {k}
+            while k := self.parents[k]:
+                around.add(k)
+            if sides[article] != "aside":
+                continue
+            whole = article if article_marked else min(k for k in around if sides[k] == "aside")
+            if sizes[whole] > sum(n for n, side in zip(own, sides) if side == ("article" if article_marked else "other")):
+                kept |= around
+                sides = self.sides(kept)
+        return sides
 
 
 def blocks(page: str) -> Iterator[tuple[str, str]]:
     """(place, text) of every block in page order; place is article, aside or other."""
-    at, parts = 0, []
-    article, skipped, skipping = 0, "", 0  # open articles; the tag that set text aside, and its depth
-    place = "other"
-
-    def ended() -> Iterator[tuple[str, str]]:
-        if text := " ".join(html.unescape("".join(parts)).split()):
-            yield place, text
-        parts.clear()
-
-    while found := TAG.search(page, at):
-        parts.append(page[at : found.start()])
-        at = found.end()
-        closing, tag, attributes = found[1], (found[2] or "").lower(), found[3]
-        if not tag:
-            continue
-        if tag in RAW and not closing:
-            end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
-        if tag == "br":
-            parts.append(" ")
-        if tag in BLOCKS or tag == skipped or tag in ASIDE:
-            yield from ended()
-        if skipped:
-            skipping += (tag == skipped) * (-1 if closing else 1)
-            if not skipping:
-                skipped = ""
-        elif not closing and tag not in VOID and tag not in RAW and set_aside(tag, attributes, article > 0):
-            yield from ended()
-            skipped, skipping = tag, 1
-        elif tag == "article" or tag == "main":
-            article = max(0, article + (-1 if closing else 1))
-        place = "aside" if skipped else "article" if article else "other"
-    parts.append(page[at:])
-    yield from ended()
+    parsed = Page(page)
+    sides = parsed.sides_around_the_article()
+    place, parts = "other", []
+    for element, text in [*parsed.pieces, (0, None)]:
+        if text is None or sides[element] != place:
+            if whole := " ".join(html.unescape("".join(parts)).split()):
+                yield place, whole
+            parts = []
+        if text is not None:
+            place = sides[element]
+            parts.append(text)
 
 
 def suffixes(text: str) -> list[int]:

@@ -167,6 +167,24 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert got == {1: "A & B\none two three\nfourth", 2: "The first story", 3: "The second story", 4: "Read more of our fine articles every single day", 5: "", 6: "cut"}
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<div class='content no-sidebar'><article class='post comments-open'><p>Story</p></article></div>", "Story"),
+        ("<div class='sidebar'><article class='share'><p>A whole story</p><div id='comments'>me too</div></article></div>", "A whole story"),
+        ("<form id='page'><nav>Menu</nav><main><p>Story</p></main></form>", "Story"),
+        ("<form id='page'><h1>Title</h1><p>Story</p></form>", "Title\nStory"),
+        ("<main><p>A long story</p><div class='comments-area'><article>Me too</article></div></main>", "A long story"),
+        ("<article><p class='notice'>Cookies<p>One<ul><li class='ad'>Buy<li>Two</ul><table><tr><td class='ad'>Buy<td>Three<tr><td>Four</table>Five</article>", "One\nTwo\nThree\nFour\nFive"),
+        ("<div><article><div>One</div></div><p>Two</article>", "One\nTwo"),
+        ("<head><title>t</title><p>Text", "Text"),
+    ],
+)
+def test_only_places_beside_the_article_are_set_aside(page, text):
+    found = list(main_text.blocks(page))
+    assert "\n".join([t for place, t in found if place == "article"] or [t for place, t in found if place == "other"]) == text
+
+
 def test_pages_without_an_article_element_keep_what_only_some_pages_share(spark):
     # Words made up for the test.
     draw = random.Random(6)
