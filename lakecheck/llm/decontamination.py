@@ -1,7 +1,8 @@
 """Benchmark decontamination that also catches questions asked again with other numbers or names.
 
 Texts become templates: numbers, units and names turn into typed placeholders. Windows of five
-words are hashed and joined with those of the benchmark. Along each alignment of a text with an
+words are hashed and joined with those of the benchmark. A capital at the start of a sentence may be
+that of a name or not, so windows with one have both forms. Along each alignment of a text with an
 item, a value of the item has to stand for one value of the text throughout; where "Ann" is "Bo" in
 one place and "Cy" in another, the alignment is chance. A text that has 80 % of an item's windows
 contains the item.
@@ -55,29 +56,39 @@ class WordCodes(dict):
         return code
 
 
-def template_windows(words: list[str], codes: WordCodes) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of each window, whether it has words enough); texts under five words are one window.
+def template_windows(words: list[str], codes: WordCodes) -> Iterator[tuple[bool, np.ndarray, np.ndarray, np.ndarray]]:
+    """(guessed, hash of each window, whether it tells, slots); texts under five words are one window.
 
-    A capital makes a name only inside a sentence, where ordinary words have none.
+    A capital inside a sentence makes a name. In the guessed form, one at the start of a sentence does
+    too; only windows with such a word have that form. A window tells if it has words enough.
     """
     code = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
     kind = (code & np.uint64(3)).astype(np.int64)
-    starts = np.concatenate([[True], (code[:-1] & np.uint64(ENDS)) > 0])
-    kind[(kind == CAPITAL) & starts] = PLAIN
-    slot = kind != PLAIN
-    value = np.where(slot, PLACEHOLDERS[kind], code & ~np.uint64(7))
+    starts = np.concatenate([[True], (code[:-1] & np.uint64(ENDS)) > 0]) & (kind == CAPITAL)
     size = min(WINDOW, len(words))
     n = len(words) - size + 1
-    hashed, free = np.full(n, size, np.uint64), np.zeros(n, np.int64)
-    for k in range(size):
-        hashed = (hashed ^ value[k : k + n]) * FACTORS[k]
-        hashed ^= hashed >> np.uint64(31)
-        free += ~slot[k : k + n]
-    return hashed.view(np.int64), free >= min(LEAST_WORDS, size), slot
+    for guessed in (False, True) if starts.any() else (False,):
+        kinds = kind if guessed else np.where(starts, PLAIN, kind)
+        slot = kinds != PLAIN
+        value = np.where(slot, PLACEHOLDERS[kinds], code & ~np.uint64(7))
+        hashed = np.full(n, size, np.uint64)
+        for k in range(size):
+            hashed = (hashed ^ value[k : k + n]) * FACTORS[k]
+            hashed ^= hashed >> np.uint64(31)
+        telling = in_windows(~slot, size) >= min(LEAST_WORDS, size)
+        if guessed:
+            telling &= in_windows(starts, size) > 0
+        yield guessed, hashed.view(np.int64), telling, slot
+
+
+def in_windows(marked: np.ndarray, size: int) -> np.ndarray:
+    """How many of the marked words each window has."""
+    met = np.concatenate([[0], np.cumsum(marked)])
+    return met[size:] - met[:-size]
 
 
 def template_rows(texts: DataFrame, key: str, wanted: np.ndarray | None = None) -> DataFrame:
-    """key, place, hash and values of every telling template window, or of those the filter lets pass.
+    """key, place, guessed, hash and values of every telling template window, or of those the filter lets pass.
 
     ``values`` holds the word in each slot of the window, and nothing for words of its own.
     """
@@ -86,23 +97,25 @@ def template_rows(texts: DataFrame, key: str, wanted: np.ndarray | None = None)
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
         for batch in batches:
-            keys, places, hashes, values = [], [], [], []
+            keys, places, guesses, hashes, values = [], [], [], [], []
             for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = text.as_py().split()
                 if not words:
                     continue
-                hashed, telling, slot = template_windows(words, codes)
-                if shared is not None:
-                    telling &= shared.value[hashed & ((1 << FILTER_BITS) - 1)]
-                for at in np.flatnonzero(telling).tolist():
-                    keys.append(name)
-                    places.append(at)
-                    hashes.append(hashed[at])
-                    values.append([w.strip(EDGES).lower() if s else "" for w, s in zip(words[at : at + WINDOW], slot[at : at + WINDOW])])
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(places, pa.int32()), pa.array(hashes, pa.int64()), pa.array(values, pa.list_(pa.string()))], names=[key, "place", "hash", "values"])
+                for guessed, hashed, telling, slot in template_windows(words, codes):
+                    if shared is not None:
+                        telling &= shared.value[hashed & ((1 << FILTER_BITS) - 1)]
+                    for at in np.flatnonzero(telling).tolist():
+                        keys.append(name)
+                        places.append(at)
+                        guesses.append(guessed)
+                        hashes.append(hashed[at])
+                        values.append([w.strip(EDGES).lower() if s else "" for w, s in zip(words[at : at + WINDOW], slot[at : at + WINDOW])])
+            columns = [pa.array(keys, pa.int64()), pa.array(places, pa.int32()), pa.array(guesses, pa.bool_()), pa.array(hashes, pa.int64()), pa.array(values, pa.list_(pa.string()))]
+            yield pa.RecordBatch.from_arrays(columns, names=[key, "place", "guessed", "hash", "values"])
 
     rows = texts.select(F.col(key).cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(windows, f"{key} long, place int, hash long, values array<string>")
+    return rows.mapInArrow(windows, f"{key} long, place int, guessed boolean, hash long, values array<string>")
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
@@ -119,12 +132,19 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, share: float = SHARE)
 
     found = template_rows(documents.where("doc_id is not null"), "doc_id", wanted)
     sizes = items.groupBy("item_id").agg(F.count_distinct("place").alias("n_windows"))
-    item = items.select("item_id", "hash", F.col("place").alias("item_place"), F.col("values").alias("item_values"))
+    item = items.select("item_id", "hash", F.col("place").alias("item_place"), F.col("guessed").alias("item_guessed"), F.col("values").alias("item_values"))
     aligned = found.join(item, "hash").groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-    pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_values", "values"))))
-    runs = aligned.agg(F.collect_set("item_place").alias("places"), pairs.alias("pairs"))
-    consistent = runs.where(F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item_values"]))))
-    covered = consistent.groupBy("doc_id", "item_id").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_found"))
+    hit = F.struct("item_place", (F.col("guessed") | F.col("item_guessed")).alias("guessed"), F.arrays_zip("item_values", "values").alias("pairs"))
+    runs = aligned.agg(F.collect_set(hit).alias("hits"))
+    pairs_of = lambda hits: F.array_sort(F.array_distinct(F.flatten(F.transform(hits, lambda h: h["pairs"]))))
+    runs = runs.withColumns({"sure": pairs_of(F.filter("hits", lambda h: ~h["guessed"])), "pairs": pairs_of(F.col("hits"))})
+    consistent = runs.where(F.size("sure") == F.size(F.array_distinct(F.transform("sure", lambda p: p["item_values"]))))
+    # A guessed name that stands for several values was no name, so its guessed windows don't count.
+    several = F.filter("pairs", lambda p, k: F.coalesce(F.get("pairs", k - 1)["item_values"] == p["item_values"], F.lit(False)))
+    consistent = consistent.withColumn("several", F.transform(several, lambda p: p["item_values"]))
+    counted = F.filter("hits", lambda h: ~h["guessed"] | ~F.arrays_overlap(F.transform(h["pairs"], lambda p: p["item_values"]), F.col("several")))
+    places = consistent.select("doc_id", "item_id", F.transform(counted, lambda h: h["item_place"]).alias("places"))
+    covered = places.groupBy("doc_id", "item_id").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_found"))
     shares = covered.join(sizes, "item_id").select("doc_id", "item_id", (F.col("n_found") / F.col("n_windows")).alias("share"))
     return shares.where(F.col("share") >= share)
 

@@ -262,3 +262,18 @@ def test_leaks_with_other_numbers_and_names_are_found(spark):
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, ""), (1, item)], "item_id long, text string")
     assert sorted((r.doc_id, r.item_id) for r in decontamination.find_leaks(documents, benchmark).collect()) == [(1, 1), (2, 1)]
     assert decontamination.find_leaks(documents, benchmark.where("false")).count() == 0
+
+
+def test_leaks_with_other_names_at_the_start_of_sentences_are_found(spark):
+    item = "Ann has 5 red apples. Ann gives 2 of them to Bob. How many apples does Ann have left?"
+    rows = [(1, item.replace("Ann", "Eve")), (2, "So. " + item.replace("Ann", "Eve").replace("5", "9")), (3, "Ann has a dog. Bob gives it to Eve. How many dogs does Ann have left?")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert sorted((r.doc_id, r.share) for r in decontamination.find_leaks(documents, benchmark).collect()) == [(1, 1.0), (2, 1.0)]
+
+
+def test_a_changed_word_at_the_start_of_a_sentence_is_no_wrong_name(spark):
+    words = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen"
+    item = f"The {words}. The {words}. The {words}."
+    documents = spark.createDataFrame([(1, item.replace("The", "This", 1))], "doc_id long, text string")
+    assert decontamination.find_leaks(documents, spark.createDataFrame([(1, item)], "item_id long, text string")).count() == 1
