@@ -5,7 +5,8 @@ words are hashed and joined with those of the benchmark. A capital at the start
 that of a name or not, so windows with one have both forms. Along each alignment of a text with an
 item, a value of the item has to stand for one value of the text throughout; where "Ann" is "Bo" in
 one place and "Cy" in another, the alignment is chance. A text that has 80 % of an item's windows
-contains the item.
+contains the item. Items under five words are one window of their own size, and short items are also
+compared word for word, since they have no window to spare.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from lakecheck.llm.texts import read_table
 
 WINDOW = 5
 SHARE = 0.8
+#: Items of fewer words have under five windows, so a single one that is missed hides them.
+SHORT = WINDOW + 4
 #: Windows with fewer words of their own say nothing about an item.
 LEAST_WORDS = 2
 #: Slots of the filter that spares most windows of the corpus the join. It has this size for any benchmark.
@@ -56,19 +59,22 @@ class WordCodes(dict):
         return code
 
 
-def template_windows(words: list[str], codes: WordCodes) -> Iterator[tuple[bool, np.ndarray, np.ndarray, np.ndarray]]:
-    """(guessed, hash of each window, whether it tells, slots); texts under five words are one window.
+def template_windows(words: list[str], codes: WordCodes, size: int, verbatim: bool) -> Iterator[tuple[bool, np.ndarray, np.ndarray, np.ndarray]]:
+    """(guessed, hash of each window of ``size`` words, whether it tells, slots).
 
     A capital inside a sentence makes a name. In the guessed form, one at the start of a sentence does
-    too; only windows with such a word have that form. A window tells if it has words enough.
+    too; only windows with such a word have that form. A window tells if it has words enough. The
+    verbatim form, which comes last, has no slots and tells where the first one does; if that is
+    nowhere, any word of its own will do.
     """
     code = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
     kind = (code & np.uint64(3)).astype(np.int64)
     starts = np.concatenate([[True], (code[:-1] & np.uint64(ENDS)) > 0]) & (kind == CAPITAL)
-    size = min(WINDOW, len(words))
     n = len(words) - size + 1
-    for guessed in (False, True) if starts.any() else (False,):
-        kinds = kind if guessed else np.where(starts, PLAIN, kind)
+    ordinary = np.where(starts, PLAIN, kind)
+    own = in_windows(ordinary == PLAIN, size)
+    forms = [(False, ordinary)] + [(True, kind)] * bool(starts.any()) + [(False, np.zeros_like(kind))] * verbatim
+    for place, (guessed, kinds) in enumerate(forms):
         slot = kinds != PLAIN
         value = np.where(slot, PLACEHOLDERS[kinds], code & ~np.uint64(7))
         hashed = np.full(n, size, np.uint64)
@@ -78,6 +84,9 @@ def template_windows(words: list[str], codes: WordCodes) -> Iterator[tuple[bool,
         telling = in_windows(~slot, size) >= min(LEAST_WORDS, size)
         if guessed:
             telling &= in_windows(starts, size) > 0
+        elif place:
+            enough = own >= min(LEAST_WORDS, size)
+            telling = enough if enough.any() else own > 0
         yield guessed, hashed.view(np.int64), telling, slot
 
 
@@ -87,8 +96,10 @@ def in_windows(marked: np.ndarray, size: int) -> np.ndarray:
     return met[size:] - met[:-size]
 
 
-def template_rows(texts: DataFrame, key: str, wanted: np.ndarray | None = None) -> DataFrame:
-    """key, place, guessed, hash and values of every telling template window, or of those the filter lets pass.
+def template_rows(texts: DataFrame, key: str, wanted: np.ndarray | None = None, short: frozenset[int] = frozenset()) -> DataFrame:
+    """key, n_words, place, guessed, hash and values of every telling template window, or of those the filter lets pass.
+
+    With a filter, texts have windows of five words and of the sizes in ``short``, those also verbatim.
 
     ``values`` holds the word in each slot of the window, and nothing for words of its own.
     """
@@ -97,25 +108,31 @@ def template_rows(texts: DataFrame, key: str, wanted: np.ndarray | None = None)
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
         for batch in batches:
-            keys, places, guesses, hashes, values = [], [], [], [], []
+            keys, lengths, places, guesses, hashes, values = [], [], [], [], [], []
             for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = text.as_py().split()
                 if not words:
                     continue
-                for guessed, hashed, telling, slot in template_windows(words, codes):
-                    if shared is not None:
-                        telling &= shared.value[hashed & ((1 << FILTER_BITS) - 1)]
-                    for at in np.flatnonzero(telling).tolist():
-                        keys.append(name)
-                        places.append(at)
-                        guesses.append(guessed)
-                        hashes.append(hashed[at])
-                        values.append([w.strip(EDGES).lower() if s else "" for w, s in zip(words[at : at + WINDOW], slot[at : at + WINDOW])])
-            columns = [pa.array(keys, pa.int64()), pa.array(places, pa.int32()), pa.array(guesses, pa.bool_()), pa.array(hashes, pa.int64()), pa.array(values, pa.list_(pa.string()))]
-            yield pa.RecordBatch.from_arrays(columns, names=[key, "place", "guessed", "hash", "values"])
+                if shared is None:
+                    sizes = {min(WINDOW, len(words)): len(words) < SHORT}
+                else:
+                    sizes = {size: size in short for size in {WINDOW, *short} if size <= len(words)}
+                for size, verbatim in sizes.items():
+                    for guessed, hashed, telling, slot in template_windows(words, codes, size, verbatim):
+                        if shared is not None:
+                            telling = (telling | (not slot.any())) & shared.value[hashed & ((1 << FILTER_BITS) - 1)]
+                        for at in np.flatnonzero(telling).tolist():
+                            keys.append(name)
+                            lengths.append(len(words))
+                            places.append(at)
+                            guesses.append(guessed)
+                            hashes.append(hashed[at])
+                            values.append([w.strip(EDGES).lower() if s else "" for w, s in zip(words[at : at + size], slot[at : at + size])])
+            columns = [pa.array(keys, pa.int64()), pa.array(lengths, pa.int32()), pa.array(places, pa.int32()), pa.array(guesses, pa.bool_()), pa.array(hashes, pa.int64()), pa.array(values, pa.list_(pa.string()))]
+            yield pa.RecordBatch.from_arrays(columns, names=[key, "n_words", "place", "guessed", "hash", "values"])
 
     rows = texts.select(F.col(key).cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(windows, f"{key} long, place int, guessed boolean, hash long, values array<string>")
+    return rows.mapInArrow(windows, f"{key} long, n_words int, place int, guessed boolean, hash long, values array<string>")
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
@@ -130,7 +147,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, share: float = SHARE)
     wanted = np.zeros(1 << FILTER_BITS, bool)
     wanted[slots.to_numpy(np.int64)] = True
 
-    found = template_rows(documents.where("doc_id is not null"), "doc_id", wanted)
+    short = frozenset(min(WINDOW, r.n_words) for r in items.where(F.col("n_words") < SHORT).select("n_words").distinct().collect())
+
+    found = template_rows(documents.where("doc_id is not null"), "doc_id", wanted, short)
     sizes = items.groupBy("item_id").agg(F.count_distinct("place").alias("n_windows"))
     item = items.select("item_id", "hash", F.col("place").alias("item_place"), F.col("guessed").alias("item_guessed"), F.col("values").alias("item_values"))
     aligned = found.join(item, "hash").groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))

@@ -277,3 +277,13 @@ def test_a_changed_word_at_the_start_of_a_sentence_is_no_wrong_name(spark):
     item = f"The {words}. The {words}. The {words}."
     documents = spark.createDataFrame([(1, item.replace("The", "This", 1))], "doc_id long, text string")
     assert decontamination.find_leaks(documents, spark.createDataFrame([(1, item)], "item_id long, text string")).count() == 1
+
+
+def test_short_items_are_found_inside_long_texts(spark):
+    items = {1: "What colour is the sky today?", 2: "Who wrote Hamlet?", 3: "Paris", 4: "Is Bo older than Cy?", 5: "12 kg"}
+    around = "Some words that stand before it, number 12 {} and then others that follow without an end"
+    rows = [(k, around.format(text)) for k, text in items.items()] + [(6, around.format("nothing")), (7, "Paris"), (8, around.format("What colour is the sea today?"))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id) for r in decontamination.find_leaks(documents, benchmark).collect())
+    assert found == [(1, 1), (2, 2), (3, 3), (4, 4), (7, 3)]
