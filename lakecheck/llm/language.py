@@ -109,12 +109,19 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(tried[int(np.argmin(loss))])
 
 
+def draw_sample(rows: DataFrame, counts: dict[str, int], rows_per_language: int) -> DataFrame:
+    """About so many rows of each language; equal rows are drawn together and count once."""
+    share = F.element_at(F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, rows_per_language / n)))), F.col("lang"))
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / (1 << 20)
+    return rows.where(draw < share).distinct()
+
+
 def train(labelled: DataFrame, rows_per_language: int = 600) -> LanguageModel | None:
     """A model from rows of doc_id, text and lang, or None if none has both a text and a language.
 
     Document frequencies come from all rows. Weights are learnt from a sample of about
-    ``rows_per_language`` rows of each language, drawn by a hash of doc_id; a fifth of them only
-    sets the temperature.
+    ``rows_per_language`` rows of each language, drawn by a hash of doc_id and text; a fifth of them
+    only sets the temperature. Rows without doc_id take part like others.
     """
     rows = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     counts = dict(sorted(tuple(r) for r in rows.groupBy("lang").count().collect()))
@@ -138,9 +145,8 @@ def train(labelled: DataFrame, rows_per_language: int = 600) -> LanguageModel |
     for feature, n in met:
         idf[feature] = np.log((1 + sum(counts.values())) / (1 + n)) + 1
 
-    share = F.element_at(F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, rows_per_language / n)))), F.col("lang"))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    sample = sorted((r.doc_id, r.lang, r.text) for r in rows.where(draw < share).collect())
+    drawn = draw_sample(rows, counts, rows_per_language).collect()
+    sample = sorted(((r.doc_id, r.lang, r.text) for r in drawn), key=lambda r: (r[0] is None, r[0] or 0, *r[1:]))
     languages = list(counts)
     features, labels = [], np.array([languages.index(lang) for _, lang, _ in sample], int)
     for _, _, text in sample:

@@ -287,3 +287,11 @@ def test_short_items_are_found_inside_long_texts(spark):
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
     found = sorted((r.doc_id, r.item_id) for r in decontamination.find_leaks(documents, benchmark).collect())
     assert found == [(1, 1), (2, 2), (3, 3), (4, 4), (7, 3)]
+
+
+def test_language_is_learnt_from_rows_without_an_id_too(spark):
+    # Words made up for two invented languages; every other row has no id.
+    rows = [(None if k % 4 < 2 else k, f"{['kalo mika', 'schung eit'][k % 2]} {k}", ["aa", "bb"][k % 2]) for k in range(2_000)]
+    documents = spark.createDataFrame([*rows, *[(None, "kalo", "aa")] * 500], "doc_id long, text string, lang string")
+    assert language.draw_sample(documents, {"aa": 1_500, "bb": 1_000}, 100).count() < 300
+    assert language.train(documents, rows_per_language=100).languages == ["aa", "bb"]
