@@ -18,8 +18,13 @@ LEAST_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without letters, and those that no learnt language fits."""
+    """Drops documents without letters, and those that no learnt language fits.
+
+    Where no document has both a text and a language to learn from, all documents with letters stay.
+    """
     model = language.train(docs.where(~language.held_out()))
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.predicted(spark, model, F.col("text"))
     return docs.where(found["score"] >= LEAST_LANGUAGE_SCORE)
 

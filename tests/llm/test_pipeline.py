@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from lakecheck.llm.texts import read_table
 
@@ -23,3 +25,9 @@ def test_stages_take_empty_documents(spark, small):
     docs = read_table(spark, small, "documents").where("false")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, small).count() == 0
+
+
+def test_documents_without_known_languages_stay(spark, small):
+    docs = read_table(spark, small, "documents").withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, small)
+    assert kept.count() == docs.where(F.col("text").rlike(r"\p{L}")).count() > 0
