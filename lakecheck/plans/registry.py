@@ -177,7 +177,9 @@ def key_uniqueness(establishments: DataFrame) -> DataFrame:
     """
     key = ["anomes", *EST_KEY]
     per_key = establishments.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
-    repeated = establishments.join(per_key.where("n > 1").select(*key), key, "left_semi")
+    found = per_key.where("n > 1").select(*[F.col(c).alias(f"repeated_{c}") for c in key])
+    same = [F.col(c).eqNullSafe(F.col(f"repeated_{c}")) for c in key]
+    repeated = establishments.join(found, same, "left_semi")
     versions = repeated.select("anomes", *extracts.file_fields(establishments)).distinct()
     conflicts = versions.groupBy(*key).agg(F.count(F.lit(1)).alias("versoes")).where("versoes > 1").groupBy("anomes").agg(F.count(F.lit(1)).alias("conflitantes"))
     months = per_key.groupBy("anomes").agg(

@@ -10,7 +10,7 @@ from lakecheck.functions.text import is_ascii_digits
 from lakecheck.operators import sql_rules, suite
 from lakecheck.operators.rules import SqlRule
 from lakecheck.operators.suite import RuleSpec, SuiteEntry
-from lakecheck.plans import revenue
+from lakecheck.plans import registry, revenue
 from lakecheck.sources import extracts, tables
 
 RUN = datetime(2026, 2, 1, tzinfo=timezone.utc)
@@ -59,3 +59,9 @@ def test_revenue_delivered_again_counts_once(spark, small):
     assert sorted(revenue.monthly_outliers(again).select("nu_ano", "nu_mes", "sg_uf", "total").collect()) == sorted(
         revenue.monthly_outliers(raw).select("nu_ano", "nu_mes", "sg_uf", "total").collect()
     )
+
+
+def test_repeated_keys_with_a_missing_part_can_conflict(spark):
+    rows = [("202512", "1", None, "9", "a"), ("202512", "1", None, "9", "b"), ("202512", "2", "1", "9", "a")]
+    establishments = spark.createDataFrame(rows, ["anomes", *registry.EST_KEY, "nome"])
+    assert [tuple(r) for r in registry.key_uniqueness(establishments).collect()] == [("202512", 3, 2, 1, 1)]
