@@ -1,7 +1,7 @@
 """Hard negatives for contrastive training: rows of another label that score just below a positive.
 
 Every anchor is scored against all rows, in blocks: a task holds one block of anchors and reads one
-file of rows. It passes on only what can still matter, which is the best few rows that the block has
+block of rows. It passes on only what can still matter, which is the best few rows that the block has
 for a positive or for a window, so the shuffle grows with the anchors and not with the pairs.
 
 The scores that remain are keyed by (anchor, descending score, id), partitioned by anchor and sorted
@@ -25,8 +25,8 @@ from lakecheck.llm.vectors import integer_vectors, matrix
 
 #: Anchors that one task scores.
 ANCHORS = 8192
-#: Files that the rows are written to; each anchor gets candidates from every file.
-ROW_FILES = 32
+#: Blocks that the rows are cut into; each anchor gets candidates from every block.
+ROW_BLOCKS = 32
 
 
 def scores(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -70,17 +70,18 @@ class Candidates:
         self.floor[self.slot[full]] = self.score[full]
 
 
-def read_blocks(file: str, rows: int) -> Iterator[pa.RecordBatch]:
-    with open_for_reading(file) as source:
-        yield from pq.ParquetFile(source).iter_batches(batch_size=rows)
+def read_blocks(files: list[str], rows: int) -> Iterator[pa.RecordBatch]:
+    for file in files:
+        with open_for_reading(file) as source:
+            yield from pq.ParquetFile(source).iter_batches(batch_size=rows)
 
 
-def positives_of(anchors: pa.Table, size: int, row_file: str, most: int) -> tuple[np.ndarray, ...]:
-    """(anchor, score, id) of the best rows of the anchors' own labels in a file."""
+def positives_of(anchors: pa.Table, size: int, row_files: list[str], most: int) -> tuple[np.ndarray, ...]:
+    """(anchor, score, id) of the best rows of the anchors' own labels in a block."""
     ids, labels = anchors["vec_id"].to_numpy(), anchors["label"].to_numpy()
     vectors = matrix(anchors["vector"].combine_chunks(), size)
     found = Candidates(len(ids), most)
-    for block in read_blocks(row_file, 2048):
+    for block in read_blocks(row_files, 2048):
         others, other_labels = block["vec_id"].to_numpy(), block["label"].to_numpy()
         other_vectors = matrix(block["vector"], size)
         for label in np.intersect1d(labels, other_labels):
@@ -92,8 +93,8 @@ def positives_of(anchors: pa.Table, size: int, row_file: str, most: int) -> tupl
     return ids[found.slot], found.score, found.other
 
 
-def negatives_of(anchors: pa.Table, size: int, row_file: str, most: int, window: tuple[int, int]) -> tuple[np.ndarray, ...]:
-    """(anchor, score, id) of the best rows of other labels in a file, for each window of each anchor."""
+def negatives_of(anchors: pa.Table, size: int, row_files: list[str], most: int, window: tuple[int, int]) -> tuple[np.ndarray, ...]:
+    """(anchor, score, id) of the best rows of other labels in a block, for each window of each anchor."""
     ids, labels = anchors["vec_id"].to_numpy(), anchors["label"].to_numpy()
     vectors = matrix(anchors["vector"].combine_chunks(), size)
     bounds = anchors["scores"].to_pylist()
@@ -103,7 +104,7 @@ def negatives_of(anchors: pa.Table, size: int, row_file: str, most: int, window:
         for i, p in enumerate(positive):  # whole numbers: the scores that satisfy the window
             low[i, k], high[i, k] = -(-window[0] * p // 100), window[1] * p // 100
     found = [Candidates(len(ids), most) for _ in range(widest)]
-    for block in read_blocks(row_file, 2048):
+    for block in read_blocks(row_files, 2048):
         others, other_labels = block["vec_id"].to_numpy(), block["label"].to_numpy()
         other_vectors = matrix(block["vector"], size)
         for at in range(0, len(ids), 1024):
@@ -117,23 +118,30 @@ def negatives_of(anchors: pa.Table, size: int, row_file: str, most: int, window:
     return ids[joined[0]], joined[1], joined[2]
 
 
-def scored(anchors: DataFrame, rows: DataFrame, score_block: Callable[[pa.Table, str], tuple[np.ndarray, ...]]) -> DataFrame:
-    """(anchor_id, score, vec_id) that ``score_block`` finds for every file of anchors with every file of rows."""
+def scored(anchors: DataFrame, rows: DataFrame, score_block: Callable[[pa.Table, list[str]], tuple[np.ndarray, ...]]) -> DataFrame:
+    """(anchor_id, score, vec_id) that ``score_block`` finds for each block of anchors with each block of rows."""
     spark = anchors.sparkSession
-    anchor_files, row_files = sorted(anchors.inputFiles()), sorted(rows.inputFiles())
+    anchor_blocks = shares(anchors.inputFiles(), anchors.count() // ANCHORS + 1)
+    row_blocks = shares(rows.inputFiles(), min(ROW_BLOCKS, rows.count() // 4096 + 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for cell in batch.column(0).to_pylist():
-                anchor_file, row_file = anchor_files[cell // len(row_files)], row_files[cell % len(row_files)]
-                for block in read_blocks(anchor_file, ANCHORS):
-                    columns = score_block(pa.Table.from_batches([block]), row_file)
+                held = list(read_blocks(anchor_blocks[cell // len(row_blocks)], ANCHORS))
+                if held:
+                    columns = score_block(pa.Table.from_batches(held), row_blocks[cell % len(row_blocks)])
                     yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["anchor_id", "score", "vec_id"])
 
-    cells = len(anchor_files) * len(row_files)
+    cells = len(anchor_blocks) * len(row_blocks)
     return spark.range(0, cells, 1, max(1, cells)).mapInArrow(score, "anchor_id long, score long, vec_id long")
 
 
+def shares(files: list[str], count: int) -> list[list[str]]:
+    """The files dealt into ``count`` lists of nearly equal length, or one list for each file if there are fewer."""
+    files = sorted(files)
+    return [files[k::count] for k in range(min(count, len(files)))]
+
+
 def in_windows(ranked: DataFrame, negatives: int, window: tuple[int, int]) -> DataFrame:
     """The first negatives of each positive, from scores sorted by anchor and descending score."""
 
@@ -181,14 +189,14 @@ def hard_negatives(
     spark = embeddings.sparkSession
     rows = embeddings.where("vec_id is not null and label is not null").select(F.col("vec_id").cast("long"), F.col("label").cast("long"), "embedding")
     rows, size = integer_vectors(rows, "embedding", scale)
-    files = min(ROW_FILES, embeddings.count() // 4096 + 1)
+    files = min(ROW_BLOCKS, embeddings.count() // 4096 + 1)
     one = rows.repartition(files, "vec_id").groupBy("vec_id").agg(F.min(F.struct(F.col("embedding").alias("vector"), "label")).alias("row"))
     folder = new_shared_folder(spark, "vectors")
     one.select("vec_id", "row.label", "row.vector").write.parquet(folder)
     rows = spark.read.parquet(folder)
 
     anchors = stored_anchors(rows.where(F.col("vec_id") % every == 0))
-    found = scored(anchors, rows, lambda block, file: positives_of(block, size, file, positives))
+    found = scored(anchors, rows, lambda block, files: positives_of(block, size, files, positives))
     order = Window.partitionBy("anchor_id").orderBy(F.desc("score"), "vec_id")
     folder = new_shared_folder(spark, "positives")
     found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= positives).drop("place").write.parquet(folder)
@@ -196,7 +204,7 @@ def hard_negatives(
 
     bounds = positive.groupBy(F.col("anchor_id").alias("vec_id")).agg(F.sort_array(F.collect_set("score"), False).alias("scores"))
     anchors = stored_anchors(anchors.join(bounds, "vec_id"))
-    negative = scored(anchors, rows, lambda block, file: negatives_of(block, size, file, negatives, window))
+    negative = scored(anchors, rows, lambda block, files: negatives_of(block, size, files, negatives, window))
     ranked = positive.withColumn("negative", F.lit(False)).unionByName(negative.withColumn("negative", F.lit(True)))
     return in_windows(ranked, negatives, window)
 
