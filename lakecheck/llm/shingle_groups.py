@@ -4,22 +4,23 @@ Each of 64 permutations of the shingle hashes gives two signature values, its mi
 maximum, so 128 values cost 64 evaluations. Two sets agree in a value with a probability equal to
 their similarity (shared shingles over all shingles). Four values, of two permutations, form a band;
 sets that agree in one of the 32 bands share a bucket. At a similarity of 0.8 a pair has no bucket in
-common with a chance of about 1 in 10 million. Every link is confirmed on the full sets.
+common with a chance of about 1 in 10 million.
 
-Buckets of a much copied text hold thousands of sets, so their pairs are not listed. First each set
-is compared with the least one of its bucket, which joins nearly all of a group. What a bucket then
-still holds of different groups is compared by signatures inside the task, in blocks of bounded
-size, and only pairs whose signatures allow the similarity are confirmed.
+Every link is confirmed on the full sets, inside the task that holds their bucket: a product of
+matrices counts the shingles that each two sets share. Pairs are never listed; a task returns for each
+set the least one that links lead to. Large buckets are cut into blocks, of which each two meet in a
+task, and buckets with the same sets are compared once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecheck.llm.texts import new_shared_folder, read_table
@@ -28,10 +29,9 @@ from lakecheck.plans.groups import connected_components
 WORDS = 4
 PERMUTATIONS = 64
 BANDS = PERMUTATIONS // 2
-#: Sets at the least similarity agree in about 102 of 128 values; fewer than this many are out of reach (6 deviations).
-LEAST_AGREEING = 75
-#: Sets of one bucket that a task compares with each other at once.
-BLOCK = 4096
+#: Sets, and their shingles, that a block of a large bucket holds on average.
+BLOCK_SETS = 1024
+BLOCK_SHINGLES = 2_000_000
 
 _random = np.random.default_rng(7)
 FACTORS = _random.integers(0, 2**63, WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -67,17 +67,17 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return found
 
 
-def band_values(found: np.ndarray) -> np.ndarray:
-    """A 64-bit value for each band of two minima and the two maxima of the same permutations."""
+def buckets_of(found: np.ndarray) -> np.ndarray:
+    """A 64-bit bucket for each band of two minima and the two maxima of the same permutations."""
     wide = found.astype(np.uint64)
     low, high = wide[:, :PERMUTATIONS], wide[:, PERMUTATIONS:]
     pairs = (low << np.uint64(32) | high) * MIX[0] ^ low >> np.uint64(7)
-    mixed = pairs[:, ::2] * MIX[1] + pairs[:, 1::2] * MIX[2]
+    mixed = pairs[:, ::2] * MIX[1] + pairs[:, 1::2] * MIX[2] + np.arange(BANDS, dtype=np.uint64) * MIX[0]
     return ((mixed ^ mixed >> np.uint64(29)) * MIX[3]).view(np.int64)
 
 
 def described(documents: DataFrame) -> DataFrame:
-    """doc_id, set_key (equal for equal sets), n_shingles, bands, sketch and text of every document."""
+    """doc_id, set_key (equal for equal sets), n_shingles, buckets and text of every document."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -86,111 +86,82 @@ def described(documents: DataFrame) -> DataFrame:
                 sets = [shingle_set(t.as_buffer().to_pybytes()) for t in batch.column(1)]
                 sizes = np.array([len(s) for s in sets], np.int64)
                 full = np.flatnonzero(sizes)
-                bands, sketches = [None] * len(sets), [None] * len(sets)
+                buckets = [None] * len(sets)
                 if len(full):
-                    found = signatures([sets[k] for k in full])
-                    for k, band, sketch in zip(full, band_values(found), found.astype(np.uint8)):
-                        bands[k], sketches[k] = band, sketch.tobytes()
+                    for k, found in zip(full, buckets_of(signatures([sets[k] for k in full]))):
+                        buckets[k] = found
                 keys = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
-                columns = [batch.column(0), pa.array(keys, pa.binary()), pa.array(sizes), pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary()), batch.column(1)]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "set_key", "n_shingles", "bands", "sketch", "text"])
+                columns = [batch.column(0), pa.array(keys, pa.binary()), pa.array(sizes), pa.array(buckets, pa.list_(pa.int64())), batch.column(1)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "set_key", "n_shingles", "buckets", "text"])
 
     rows = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(describe, "doc_id long, set_key binary, n_shingles long, bands array<long>, sketch binary, text string")
-
-
-def sizes_allow(a: Column, b: Column, percent: int) -> Column:
-    """Whether sets of these sizes can share ``percent`` percent of all their shingles."""
-    return F.greatest(a, b) * percent <= F.least(a, b) * 100
-
-
-def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Those of the (a, b) pairs whose full sets are similar enough.
-
-    The texts compared with ``b`` go to up to 64 groups, each of which gets the text of ``b`` once.
-    """
-    spread = pairs.select("a", "b", F.pmod(F.xxhash64("a"), F.lit(64)).alias("part"))
-    wanted = spread.select(F.col("a").alias("uid"), "b", "part", F.lit(True).alias("other")).union(
-        spread.select(F.col("b").alias("uid"), "b", "part", F.lit(False)).distinct()
-    )
-    rows = texts.select("uid", "text").join(wanted, "uid").select("b", "part", "other", "uid", "text")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = np.empty(0, np.uint64)
-        for batch in batches:
-            met = []
-            for b, other, uid, text in zip(*(batch.column(k) for k in (0, 2, 3, 4))):
-                found = shingle_set(text.as_buffer().to_pybytes())
-                if not other.as_py():
-                    own = found
-                    continue
-                shared = len(np.intersect1d(own, found, assume_unique=True))
-                if 100 * shared >= percent * (len(own) + len(found) - shared):
-                    met.append((uid.as_py(), b.as_py()))
-            yield pa.RecordBatch.from_arrays([pa.array([m[k] for m in met], pa.int64()) for k in (0, 1)], names=["a", "b"])
-
-    return rows.repartition("b", "part").sortWithinPartitions("b", "part", "other").mapInArrow(compare, "a long, b long")
-
-
-def likely_pairs(own: np.ndarray, other: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the pairs whose sketches (a row of 128 bytes each) agree often enough; each pair once."""
-    firsts, seconds = [], []
-    right = own if other is None else other
-    for at in range(0, len(own), 256):
-        left = own[at : at + 256]
-        agreeing = np.zeros((len(left), len(right)), np.uint8)
-        for k in range(left.shape[1]):
-            agreeing += left[:, k, None] == right[None, :, k]
-        a, b = np.nonzero(agreeing >= LEAST_AGREEING)
-        kept = slice(None) if other is not None else a + at < b
-        firsts.append(a[kept] + at)
-        seconds.append(b[kept])
-    return np.concatenate(firsts), np.concatenate(seconds)
-
-
-def pairs_between_groups(members: DataFrame, percent: int) -> DataFrame:
-    """(a, b) of sets in one bucket that belong to different groups and may be similar.
-
-    ``members`` has band, value, uid, label, n_shingles, sketch. A bucket of more than ``BLOCK`` sets is
-    cut into blocks by hash, and each two blocks meet in a group of their own.
-    """
-    counts = members.groupBy("band", "value").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    placed = members.join(counts, ["band", "value"]).withColumn("block", F.pmod(F.xxhash64("uid"), "blocks"))
-    meets = placed.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    rows = meets.select("band", "value", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"), "block", "uid", "label", "n_shingles", "sketch")
+    return rows.mapInArrow(describe, "doc_id long, set_key binary, n_shingles long, buckets array<long>, text string")
+
+
+def least_linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set the place of the first one that links lead to; a link needs ``percent`` percent shared."""
+    sizes = np.array([len(s) for s in sets])
+    _, columns, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rows = np.repeat(np.arange(len(sets)), sizes)
+    repeated = counts[columns] > 1
+    rows, columns = rows[repeated], (np.cumsum(counts > 1) - 1)[columns[repeated]]
+    order = np.argsort(columns, kind="stable")
+    rows, columns = rows[order], columns[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    last = int(columns[-1]) + 1 if len(columns) else 0
+    width = min(last, max(1, 4_000_000 // len(sets)))
+    for begin in range(0, last, width or 1):
+        part = slice(*np.searchsorted(columns, [begin, begin + width]))
+        held = np.zeros((len(sets), width), np.float32)
+        held[rows[part], columns[part] - begin] = 1
+        shared += held @ held.T
+    linked = 100 * shared >= percent * (sizes[:, None] + sizes - shared.astype(np.float64))
+    np.fill_diagonal(linked, True)
+    least = np.arange(len(sets))
+    while True:
+        now = np.where(linked, least, len(sets)).min(axis=1)
+        now = now[now]
+        if (now == least).all():
+            return least
+        least = now
+
+
+def links(members: DataFrame, percent: int) -> DataFrame:
+    """(a, b) of sets that links within a bucket connect; ``members`` has bucket, uid, n_shingles, shingles."""
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES))
+    placed = members.join(members.groupBy("bucket").agg(blocks.alias("blocks")), "bucket")
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("uid"), "blocks"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: (k != F.col("block")) | (F.col("blocks") == 1))
+    meets = placed.withColumn("other", F.explode(others))
+    rows = meets.select("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "uid", "shingles")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (_, _, i, j), columns in _grouped(batches, 4):
-            block, uid, label, size = (columns[k].to_numpy() for k in range(4))
-            sketch = np.frombuffer(b"".join(columns[4].to_pylist()), np.uint8).reshape(len(uid), -1)
-            if i == j:
-                a, b = likely_pairs(sketch)
-            else:
-                left, right = np.flatnonzero(block == i), np.flatnonzero(block == j)
-                a, b = likely_pairs(sketch[left], sketch[right]) if len(left) and len(right) else (left[:0], left[:0])
-                a, b = left[a], right[b]
-            small, large = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
-            kept = (label[a] != label[b]) & (large * percent <= small * 100)
-            first, second = uid[a[kept]], uid[b[kept]]
-            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(first, second)), pa.array(np.minimum(first, second))], names=["a", "b"])
-
-    keys = ["band", "value", "i", "j"]
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long").distinct()
-
-
-def _grouped(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[tuple, list[pa.Array]]]:
-    """Each run of rows with equal first ``keys`` columns, as its key and its other columns."""
+        runs = _runs(batches, 3)
+        while part := list(islice(runs, 100)):
+            found = []
+            for uid, shingles in part:
+                least = least_linked([np.frombuffer(s, np.uint64) for s in shingles.to_pylist()], percent)
+                moved = np.flatnonzero(least != np.arange(len(least)))
+                ids = uid.to_numpy()
+                found.append((ids[moved], ids[least[moved]]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)) for ids in zip(*found)], names=["a", "b"])
+
+    keys = ["bucket", "i", "j"]
+    return rows.repartition(*keys).sortWithinPartitions(*keys, "uid").mapInArrow(compare, "a long, b long")
+
+
+def _runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[list[pa.Array]]:
+    """The other columns of each run of rows that are equal in the first ``keys`` columns."""
     held: list[pa.RecordBatch] = []
     key: tuple | None = None
 
-    def joined() -> tuple[tuple, list[pa.Array]]:
-        table = pa.Table.from_batches(held).combine_chunks()
-        return key, [table.column(k).chunk(0) for k in range(keys, table.num_columns)]
+    def joined() -> list[pa.Array]:
+        return [pa.concat_arrays([part.column(k) for part in held]) for k in range(keys, held[0].num_columns)]
 
     for batch in batches:
         if not batch.num_rows:
             continue
-        columns = [batch.column(k).to_numpy(zero_copy_only=False) for k in range(keys)]
+        columns = [batch.column(k).to_numpy() for k in range(keys)]
         changes = np.flatnonzero(np.logical_or.reduce([c[1:] != c[:-1] for c in columns])) + 1
         ends = [*changes.tolist(), batch.num_rows]
         for begin, end in zip([0, *ends[:-1]], ends):
@@ -204,6 +175,13 @@ def _grouped(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[tup
         yield joined()
 
 
+def with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(uid, n_shingles, shingles) of (uid, n_shingles, text)."""
+    for batch in batches:
+        found = pa.array([shingle_set(t.as_buffer().to_pybytes()).tobytes() for t in batch.column(2)], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), found], names=["uid", "n_shingles", "shingles"])
+
+
 def shingle_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id and kept of every document.
 
@@ -216,30 +194,22 @@ def shingle_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     if not 80 <= percent <= 100:
         raise ValueError("the bands are made for similarities of 80 to 100 percent")
     spark = documents.sparkSession
-    folder = new_shared_folder(spark, "shingles")
-    described(documents).withColumn("uid", F.monotonically_increasing_id()).write.parquet(folder)
-    known = spark.read.parquet(folder)
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        folder = new_shared_folder(spark, name)
+        rows.write.parquet(folder)
+        return spark.read.parquet(folder)
+
+    known = stored(described(documents).withColumn("uid", F.monotonically_increasing_id()), "shingles")
     first = known.where("n_shingles > 0").groupBy("set_key").agg(F.min("uid").alias("uid"))
-    sets = known.join(first.select("uid"), "uid", "left_semi")
-
-    entries = sets.select("uid", "n_shingles", F.posexplode("bands").alias("band", "value"))
-    least = entries.groupBy("band", "value").agg(F.min(F.struct("uid", "n_shingles")).alias("least"), F.count(F.lit(1)).alias("sets"))
-    shared = least.where("sets > 1").select("band", "value", F.col("least.uid").alias("b"), F.col("least.n_shingles").alias("size"), "sets")
-    entries = entries.join(shared, ["band", "value"])
-    folder = new_shared_folder(spark, "buckets")
-    entries.write.parquet(folder)
-    entries = spark.read.parquet(folder)
-    with_least = entries.where((F.col("uid") != F.col("b")) & sizes_allow(F.col("n_shingles"), F.col("size"), percent))
-    links = confirmed(with_least.select(F.col("uid").alias("a"), "b").distinct(), sets, percent).checkpoint()
-    labels = _labels(links)
-
-    # A bucket of two sets is settled; so is one whose sets all belong to one group by now.
-    open_entries = entries.where("sets > 2").join(labels, entries["uid"] == labels["node"], "left").select("band", "value", "uid", F.coalesce("label", "uid").alias("label"))
-    mixed = open_entries.groupBy("band", "value").agg(F.min("label").alias("l"), F.max("label").alias("m")).where("l != m").select("band", "value")
-    members = open_entries.join(mixed, ["band", "value"], "left_semi").join(sets.select("uid", "n_shingles", "sketch"), "uid")
-    more = confirmed(pairs_between_groups(members, percent), sets, percent).checkpoint()
-    if not more.isEmpty():
-        labels = _labels(links.union(more))
+    entries = known.select("uid", F.explode("buckets").alias("bucket")).join(first.select("uid"), "uid", "left_semi")
+    content = [F.count(F.lit(1)).alias("sets"), F.min("uid").alias("least"), F.bit_xor(F.xxhash64("uid")).alias("mix")]
+    shared = entries.groupBy("bucket").agg(*content).where("sets > 1").groupBy("sets", "least", "mix").agg(F.min("bucket").alias("bucket"))
+    entries = stored(entries.join(shared.select("bucket"), "bucket"), "buckets")
+    texts = known.select("uid", "n_shingles", "text").join(entries.select("uid").distinct(), "uid", "left_semi")
+    members = entries.join(stored(texts.mapInArrow(with_shingles, "uid long, n_shingles long, shingles binary"), "sets"), "uid")
+    found = links(members, percent)
+    labels = connected_components(found.union(found.select("b", "a")).distinct())
 
     by_set = first.join(labels, first["uid"] == labels["node"], "left").select("set_key", F.coalesce("label", "uid").alias("label"))
     ids = known.select("doc_id", "set_key", "n_shingles")
@@ -250,10 +220,6 @@ def shingle_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     return linked.union(alone).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
 
 
-def _labels(links: DataFrame) -> DataFrame:
-    return connected_components(links.select("a", "b").union(links.select("b", "a")).distinct())
-
-
 def document_shingle_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """The near-copy groups of ``documents`` by shared shingles."""
     return shingle_groups(read_table(spark, base_dir, "documents"))

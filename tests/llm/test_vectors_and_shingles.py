@@ -147,9 +147,9 @@ def edited_texts(count: int) -> list[tuple]:
     return texts + [(count + k, t) for k, t in enumerate(odd)]
 
 
-@pytest.mark.parametrize("block", [shingle_groups.BLOCK, 16])
+@pytest.mark.parametrize("block", [shingle_groups.BLOCK_SETS, 16])
 def test_shingle_groups_equal_brute_force(spark, monkeypatch, block):
-    monkeypatch.setattr(shingle_groups, "BLOCK", block)
+    monkeypatch.setattr(shingle_groups, "BLOCK_SETS", block)
     texts = edited_texts(500)
     table = spark.createDataFrame(texts, "doc_id long, text string").withColumn("label", F.lit(1))
     assert sorted(map(tuple, shingle_groups.shingle_groups(table).collect())) == brute_groups(texts)
