@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from decimal import Decimal
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,8 @@ def error_text(exc: Exception) -> str:
         cond = exc.getCondition() if hasattr(exc, "getCondition") else exc.getErrorClass()
         message = str(exc).strip().splitlines()[0] if str(exc).strip() else ""
         return f"{cond}: {message}" if cond and not message.startswith(f"[{cond}]") else message
+    if isinstance(exc, Py4JJavaError):  # its own text is a stack trace
+        return str(exc.java_exception).strip().splitlines()[0]
     return f"{type(exc).__name__}: {exc}".strip()
 
 

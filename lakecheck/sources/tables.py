@@ -3,10 +3,11 @@
 Tables are external Parquet tables whose data lives in versioned folders under the table's root
 (``<database location>/<table>/``). A replacement writes a complete new version first and only then
 repoints the catalog entry, so a load that fails (for example on a strict cast) leaves the previous
-table readable and unchanged, and the table exists throughout. Old versions stay until their owner
-removes them; :func:`unused_versions` lists those that nothing refers to. A partition reload writes the month to its own new folder and then
-repoints that one partition, so a stopped load never exposes a partial month and a rerun is
-idempotent.
+table readable and unchanged, and the table exists throughout. All partitions of a version are switched by
+one catalog call, so a load that is stopped at any point leaves only old rows or only new ones. Old
+versions stay until their owner removes them; :func:`unused_versions` lists those that nothing refers
+to. A partition reload writes the month to its own new folder and then repoints that one partition,
+so a stopped load never exposes a partial month and a rerun is idempotent.
 
 Column and table descriptions are carried in the DDL, which also documents partition columns.
 """
@@ -95,7 +96,8 @@ def replace_table(
     """Replace table ``name`` with the rows of ``df``; return the table as now stored.
 
     The new contents are written to a fresh version folder before the catalog entry changes, so a
-    failing job leaves the old table untouched. With ``cluster`` the rows are first rebalanced by
+    failing job leaves the old table untouched. Only a table whose columns, descriptions or keys change
+    is dropped and defined anew. With ``cluster`` the rows are first rebalanced by
     the partition keys (adaptive execution splits large partitions into evenly sized files); use it
     for tables with many small partitions. Without it each task writes its own rows, which avoids
     shuffling a large table whose partitions are few and big.
@@ -110,11 +112,11 @@ def replace_table(
     (writer_df.write.mode("errorifexists").partitionBy(*partition_by).parquet(version))
     full = qualified(name, database)
     if _has_definition(spark, name, database, df.schema, partition_by, column_comments or {}):
+        if partition_by:
+            switch_partitions(spark, name, written_partitions(spark, version, df.schema, partition_by), database, drop_others=True)
         spark.sql(f"ALTER TABLE {full} SET LOCATION {_quote_text(version)}")
         if comment:
             spark.sql(f"COMMENT ON TABLE {full} IS {_quote_text(comment)}")
-        if partition_by:
-            _point_partitions(spark, name, database, version, df.schema, partition_by, drop_others=True)
         spark.catalog.refreshTable(full)
         return spark.table(full)
     spark.sql(f"DROP TABLE IF EXISTS {full}")
@@ -182,8 +184,8 @@ def replace_partitions(
 ) -> DataFrame:
     """Replace every partition of ``name`` that ``df`` has rows for; other partitions are untouched.
 
-    The rows are written once, partitioned, to a new folder; then each touched partition is
-    pointed at its new sub-folder (catalog operations only). A stopped load leaves the previous
+    The rows are written once, partitioned, to a new folder; then the touched partitions are
+    pointed at their new sub-folders together (catalog operations only). A stopped load leaves the previous
     contents visible, and running the same load again gives the same table. The list of touched
     partitions is read to the driver: one small row per partition.
     """
@@ -196,45 +198,61 @@ def replace_partitions(
     folder = f"{table_root(spark, name, database)}/batch_{uuid.uuid4().hex}"
     out = df.select(*data_cols, *keys)
     out.hint("rebalance", *keys).write.mode("errorifexists").partitionBy(*keys).parquet(folder)
-    _point_partitions(spark, name, database, folder, out.schema, keys)
+    switch_partitions(spark, name, written_partitions(spark, folder, out.schema, keys), database)
     spark.catalog.refreshTable(full)
     return spark.table(full)
 
 
-def _point_partitions(
-    spark: SparkSession,
-    name: str,
-    database: str | None,
-    folder: str,
-    schema: StructType,
-    keys: Sequence[str],
-    drop_others: bool = False,
+def written_partitions(spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str]) -> dict[tuple[str, ...], str]:
+    """The sub-folder of each partition that was written to ``folder`` (a listing, no data is read)."""
+    found = {}
+    for row in spark.read.schema(schema).parquet(folder).select(*keys).distinct().collect():
+        values = tuple(NO_VALUE if row[k] is None or row[k] == "" else str(row[k]) for k in keys)
+        found[values] = folder + "/" + "/".join(f"{k}={_escape_path(v)}" for k, v in zip(keys, values))
+    return found
+
+
+def switch_partitions(
+    spark: SparkSession, name: str, locations: Mapping[tuple[str, ...], str], database: str | None = None, drop_others: bool = False
 ) -> None:
-    """Point every partition written to ``folder`` at its sub-folder there, one after another.
+    """Point the given partitions of ``name`` at other folders, all by one catalog call.
 
-    With ``drop_others`` the table loses the partitions that ``folder`` lacks (their files stay).
+    With ``drop_others`` the table loses all other partitions in the same call (their files stay).
+    SQL can move only one partition at a time, so the new places are first set on an empty table of the
+    same definition, and the catalog is then given that table's partitions. Partitions that come or go
+    point at an empty folder before or after the call, where they have no rows.
     """
     full = qualified(name, database)
-    # Partition values come from the folder names just written (a listing, no data is read).
-    written = spark.read.schema(schema).parquet(folder).select(*keys).distinct().collect()
+    keys = [c.name for c in (spark.catalog.listColumns(name, database) if database else spark.catalog.listColumns(name)) if c.isPartition]
     existing = existing_partitions(spark, name, database)
-    found, added, moved = set(), [], []
+    gone = existing - set(locations) if drop_others else set()
+    if not locations and not gone:
+        return
 
-    def spec_of(values: Sequence[str]) -> str:
-        return "PARTITION (" + ", ".join(f"{_quote_ident(k)}={_quote_text(v)}" for k, v in zip(keys, values)) + ")"
+    def placed(parts: Mapping[tuple[str, ...], str]) -> str:
+        return " ".join(f"{_partition_spec(keys, values)} LOCATION {_quote_text(folder)}" for values, folder in sorted(parts.items()))
+
+    nothing = f"{table_root(spark, name, database)}/vazio_{uuid.uuid4().hex}"
+    new = set(locations) - existing
+    if new or gone:
+        table = spark.table(full)
+        table.drop(*keys).where(F.lit(False)).write.parquet(nothing)
+    if new:
+        spark.sql(f"ALTER TABLE {full} ADD IF NOT EXISTS {placed(dict.fromkeys(new, nothing))}")
+    model = f"{name}_troca_{uuid.uuid4().hex}"
+    spark.sql(_create_ddl(model, database, spark.table(full).schema, keys, f"{table_root(spark, name, database)}/{model}", None, {}))
+    spark.sql(f"ALTER TABLE {qualified(model, database)} ADD {placed(dict(locations) | dict.fromkeys(gone, nothing))}")
+    state = spark._jsparkSession.sessionState()
+    parts = state.catalog().listPartitions(state.sqlParser().parseTableIdentifier(qualified(model, database)), spark._jvm.scala.Option.empty())
+    state.catalog().alterPartitions(state.sqlParser().parseTableIdentifier(full), parts)
+    spark.catalog.refreshTable(full)
+    spark.sql(f"DROP TABLE {qualified(model, database)}")
+    if gone:
+        spark.sql(f"ALTER TABLE {full} DROP IF EXISTS " + ", ".join(_partition_spec(keys, values) for values in sorted(gone)))
 
-    for row in written:
-        values = tuple(NO_VALUE if row[k] is None or row[k] == "" else str(row[k]) for k in keys)
-        sub = folder + "/" + "/".join(f"{k}={_escape_path(v)}" for k, v in zip(keys, values))
-        found.add(values)
-        (moved if values in existing else added).append((spec_of(values), sub))
-    if added:
-        parts = " ".join(f"{spec} LOCATION {_quote_text(sub)}" for spec, sub in added)
-        spark.sql(f"ALTER TABLE {full} ADD IF NOT EXISTS {parts}")
-    for spec, sub in moved:
-        spark.sql(f"ALTER TABLE {full} {spec} SET LOCATION {_quote_text(sub)}")
-    if drop_others and (gone := existing - found):
-        spark.sql(f"ALTER TABLE {full} DROP IF EXISTS " + ", ".join(map(spec_of, sorted(gone))))
+
+def _partition_spec(keys: Sequence[str], values: Sequence[str]) -> str:
+    return "PARTITION (" + ", ".join(f"{_quote_ident(k)}={_quote_text(v)}" for k, v in zip(keys, values)) + ")"
 
 
 def existing_partitions(spark: SparkSession, name: str, database: str | None = None) -> set[tuple[str, ...]]:
