@@ -7,15 +7,16 @@ raw extracts with fixed parameters; they return verdict rows without writing the
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecheck.operators import audit, rules, scope, sql_rules, suite
+from lakecheck.operators import audit, rules, scope, sql_rules, suggestions, suite
 from lakecheck.operators.rules import CompletenessRule, SqlRule, TypeRule, UniqueRule, VolumeRule
 from lakecheck.plans import layouts, loads
-from lakecheck.sources import extracts
+from lakecheck.sources import extracts, tables
 
 VERDICT_COLUMNS = "nm_tab string, nm_prtc_tab string, vlr_prtc_tab string, regra string, vlr_regra string, passou boolean"
 
@@ -104,6 +105,26 @@ def suite_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return suite.problems_frame(spark, suite.validate(entries, columns_of))
 
 
+def rule_suggestions(spark: SparkSession, base_dir: str, database: str | None = None, parallelism: int = 4) -> DataFrame:
+    """Load the twelve tables and propose the strictest suite that they pass as they stand.
+
+    Monthly snapshots and revenue are judged by their latest period, all other tables as a whole.
+    """
+    loads.load_all(spark, base_dir, database)
+
+    def propose(layout: layouts.Layout) -> list[tuple]:
+        stored = spark.table(tables.qualified(layout.table, database))
+        latest = layout.partition_by if layout.extract != extracts.HOSPITAL_BEDS else ()
+        fields = ("col_name", "min_esperado", "threshold_erro_max", "tipo_esperado")
+        return [(layout.table, rule.kind, *map(rule.params.get, fields)) for rule in suggestions.suggest_rules(stored, latest)]
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        found = [row for rows in pool.map(propose, layouts.all_layouts()) for row in rows]
+    return spark.createDataFrame(
+        found, "nm_tab string, tipo string, col_name string, min_esperado bigint, threshold_erro_max double, tipo_esperado string"
+    )
+
+
 # --- rule checks on the raw extracts -----------------------------------------------------------
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,7 @@ def _quote_ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _quote_text(text: str) -> str:
+def quote_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -55,7 +55,7 @@ def _column_ddl(schema: StructType, comments: Mapping[str, str]) -> str:
         piece = f"{_quote_ident(f.name)} {f.dataType.simpleString()}"
         text = comments.get(f.name) or f.metadata.get("comment")
         if text:
-            piece += f" COMMENT {_quote_text(text)}"
+            piece += f" COMMENT {quote_text(text)}"
         parts.append(piece)
     return ", ".join(parts)
 
@@ -72,9 +72,9 @@ def _create_ddl(
     ddl = f"CREATE TABLE {qualified(name, database)} ({_column_ddl(schema, column_comments)}) USING parquet"
     if partition_by:
         ddl += " PARTITIONED BY (" + ", ".join(_quote_ident(k) for k in partition_by) + ")"
-    ddl += f" LOCATION {_quote_text(location)}"
+    ddl += f" LOCATION {quote_text(location)}"
     if comment:
-        ddl += f" COMMENT {_quote_text(comment)}"
+        ddl += f" COMMENT {quote_text(comment)}"
     return ddl
 
 
@@ -114,9 +114,9 @@ def replace_table(
     if _has_definition(spark, name, database, df.schema, partition_by, column_comments or {}):
         if partition_by:
             switch_partitions(spark, name, written_partitions(spark, version, df.schema, partition_by), database, drop_others=True)
-        spark.sql(f"ALTER TABLE {full} SET LOCATION {_quote_text(version)}")
+        spark.sql(f"ALTER TABLE {full} SET LOCATION {quote_text(version)}")
         if comment:
-            spark.sql(f"COMMENT ON TABLE {full} IS {_quote_text(comment)}")
+            spark.sql(f"COMMENT ON TABLE {full} IS {quote_text(comment)}")
         spark.catalog.refreshTable(full)
         return spark.table(full)
     spark.sql(f"DROP TABLE IF EXISTS {full}")
@@ -230,7 +230,7 @@ def switch_partitions(
         return
 
     def placed(parts: Mapping[tuple[str, ...], str]) -> str:
-        return " ".join(f"{_partition_spec(keys, values)} LOCATION {_quote_text(folder)}" for values, folder in sorted(parts.items()))
+        return " ".join(f"{_partition_spec(keys, values)} LOCATION {quote_text(folder)}" for values, folder in sorted(parts.items()))
 
     nothing = f"{table_root(spark, name, database)}/vazio_{uuid.uuid4().hex}"
     new = set(locations) - existing
@@ -247,12 +247,20 @@ def switch_partitions(
     state.catalog().alterPartitions(state.sqlParser().parseTableIdentifier(full), parts)
     spark.catalog.refreshTable(full)
     spark.sql(f"DROP TABLE {qualified(model, database)}")
+    drop_partitions(spark, name, gone, database)
+
+
+def drop_partitions(spark: SparkSession, name: str, gone: Collection[tuple[str, ...]], database: str | None = None) -> None:
+    """Take partitions out of an external table; their files stay."""
+    columns = spark.catalog.listColumns(name, database) if database else spark.catalog.listColumns(name)
+    keys = [c.name for c in columns if c.isPartition]
     if gone:
-        spark.sql(f"ALTER TABLE {full} DROP IF EXISTS " + ", ".join(_partition_spec(keys, values) for values in sorted(gone)))
+        parts = ", ".join(_partition_spec(keys, values) for values in sorted(gone))
+        spark.sql(f"ALTER TABLE {qualified(name, database)} DROP IF EXISTS {parts}")
 
 
 def _partition_spec(keys: Sequence[str], values: Sequence[str]) -> str:
-    return "PARTITION (" + ", ".join(f"{_quote_ident(k)}={_quote_text(v)}" for k, v in zip(keys, values)) + ")"
+    return "PARTITION (" + ", ".join(f"{_quote_ident(k)}={quote_text(v)}" for k, v in zip(keys, values)) + ")"
 
 
 def existing_partitions(spark: SparkSession, name: str, database: str | None = None) -> set[tuple[str, ...]]:
@@ -302,9 +310,9 @@ def replace_partition(
         + f"_{uuid.uuid4().hex}"
     )
     df.select(*data_cols).write.mode("errorifexists").parquet(folder)
-    spec = ", ".join(f"{_quote_ident(k)}={_quote_text(str(v))}" for k, v in partition.items())
-    spark.sql(f"ALTER TABLE {full} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION {_quote_text(folder)}")
-    spark.sql(f"ALTER TABLE {full} PARTITION ({spec}) SET LOCATION {_quote_text(folder)}")
+    spec = ", ".join(f"{_quote_ident(k)}={quote_text(str(v))}" for k, v in partition.items())
+    spark.sql(f"ALTER TABLE {full} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION {quote_text(folder)}")
+    spark.sql(f"ALTER TABLE {full} PARTITION ({spec}) SET LOCATION {quote_text(folder)}")
     spark.catalog.refreshTable(full)
     return spark.table(full)
 
