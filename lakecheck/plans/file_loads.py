@@ -7,12 +7,15 @@ their own.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lakecheck.plans import loads
+from lakecheck.plans import layouts, loads
 from lakecheck.plans.layouts import MONTH, Layout
 from lakecheck.sources import delimited, tables, zipped
 
@@ -49,12 +52,39 @@ def load_files(spark: SparkSession, path: str, layout: Layout, database: str | N
     rows = raw.observe(seen, F.count(LINE).alias("malformed")).where(F.col(LINE).isNull())
     stored = loads.load_layout(rows, replace(layout, row_filter=None), database)
     malformed = raw.where(F.col(LINE).isNotNull()) if seen.get["malformed"] else spark.createDataFrame([], raw.schema)
+    create_malformed_table(spark, database)
     tables.replace_partition(
         malformed.select(FILE, LINE, F.array(*file_columns(layout)).alias(FIELDS), F.lit(layout.table).alias("tabela")),
         MALFORMED_TABLE,
         {"tabela": layout.table},
-        comment="Delivered lines with a wrong number of fields, which no table holds.",
-        column_comments={FILE: "File or archive the line came in", LINE: "The line as delivered", FIELDS: "Its fields as far as they fit the table", "tabela": "Table the file was for"},
         database=database,
     )
     return stored
+
+
+def create_malformed_table(spark: SparkSession, database: str | None = None) -> None:
+    """Create the table of malformed lines if it isn't there yet."""
+    comments = {FILE: "File or archive the line came in", LINE: "The line as delivered", FIELDS: "Its fields as far as they fit the table", "tabela": "Table the file was for"}
+    schema = spark.createDataFrame([], f"{FILE} string, {LINE} string, {FIELDS} array<string>, tabela string").schema
+    description = "Delivered lines with a wrong number of fields, which no table holds."
+    tables.create_empty_table(spark, MALFORMED_TABLE, schema, ["tabela"], description, comments, database)
+
+
+def load_delivery(spark: SparkSession, paths: Mapping[str, str], database: str | None = None, parallelism: int = 4) -> DataFrame:
+    """Load a whole delivery, given as a path for each table, several tables at a time.
+
+    Returns what became of every line: the table, whether the line was rejected, and the stored
+    values as text in the layout's order, or the line itself if rejected.
+    """
+    chosen = [layout for layout in layouts.all_layouts() if layout.table in paths]
+    if unknown := set(paths) - {layout.table for layout in chosen}:
+        raise ValueError(f"no layout for {sorted(unknown)}")
+    create_malformed_table(spark, database)
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        stored = list(pool.map(lambda layout: load_files(spark, paths[layout.table], layout, database), chosen))
+    rejected = spark.table(tables.qualified(MALFORMED_TABLE, database)).where(F.col("tabela").isin(list(paths)))
+    lines = [rejected.select("tabela", F.lit(True).alias("rejeitada"), F.array(LINE).alias("campos"))]
+    for layout, table in zip(chosen, stored):
+        values = F.array(*(F.col(c).cast("string") for c in layout.columns))
+        lines.append(table.select(F.lit(layout.table).alias("tabela"), F.lit(False).alias("rejeitada"), values.alias("campos")))
+    return reduce(DataFrame.unionAll, lines)

@@ -232,11 +232,11 @@ def switch_partitions(
     def placed(parts: Mapping[tuple[str, ...], str]) -> str:
         return " ".join(f"{_partition_spec(keys, values)} LOCATION {quote_text(folder)}" for values, folder in sorted(parts.items()))
 
-    nothing = f"{table_root(spark, name, database)}/vazio_{uuid.uuid4().hex}"
+    nothing = f"{table_root(spark, name, database)}/vazio"
     new = set(locations) - existing
     if new or gone:
         table = spark.table(full)
-        table.drop(*keys).where(F.lit(False)).write.parquet(nothing)
+        table.drop(*keys).where(F.lit(False)).write.mode("ignore").parquet(nothing)
     if new:
         spark.sql(f"ALTER TABLE {full} ADD IF NOT EXISTS {placed(dict.fromkeys(new, nothing))}")
     model = f"{name}_troca_{uuid.uuid4().hex}"

@@ -1,8 +1,9 @@
-"""Zipped delimited extracts, unpacked and parsed in parallel across archives.
+"""Zipped delimited extracts, unpacked and parsed in parallel across the members of all archives.
 
-Spark lists the archives and deals them out by size; a vectorised ``mapInPandas`` step opens each
-one where it lies and yields its members' decoded lines in bounded batches (Python only unpacks and
-decodes -- no parsing), so an archive of any size needs little memory. Spark's CSV parser
+Spark lists the archives, and a short job reads the table of contents at the end of each. Every member
+then gets a task of its own, so one archive with many members keeps many tasks busy. The task opens
+the archive where it lies and yields the member's decoded lines in bounded batches (Python only unpacks
+and decodes -- no parsing), so a member of any size needs little memory. Spark's CSV parser
 (``from_csv``) then splits the lines into fields on the JVM. The period of each row is taken from
 its archive's name.
 
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 from lakecheck.sources.delimited import ENCODING, SEPARATOR, parse_lines
 
 BATCH_LINES = 20_000
+#: Members beyond this number share tasks.
+MOST_TASKS = 20_000
 
 
 def open_file(path: str) -> NativeFile:
@@ -33,16 +36,27 @@ def open_file(path: str) -> NativeFile:
     return store.open_input_file(inside)
 
 
-def _member_lines(path: str, encoding: str) -> Iterator[tuple[str, str]]:
-    """(member, line) of every non-empty line of an archive."""
-    with open_file(path) as source, zipfile.ZipFile(source) as archive:
-        for info in archive.infolist():
-            if info.is_dir():
-                continue
-            with archive.open(info) as raw:
-                for line in io.TextIOWrapper(raw, encoding=encoding, newline=""):
-                    if line := line.rstrip("\r\n"):
-                        yield info.filename, line
+def _member_lines(path: str, place: int, encoding: str) -> Iterator[str]:
+    """Every non-empty line of the member at a place in an archive's table of contents."""
+    with open_file(path) as source, zipfile.ZipFile(source) as archive, archive.open(archive.infolist()[place]) as raw:
+        for line in io.TextIOWrapper(raw, encoding=encoding, newline=""):
+            if line := line.rstrip("\r\n"):
+                yield line
+
+
+def archive_members(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
+    """(arquivo_zip, membro, posicao) of every file in every archive; places tell equal names apart."""
+
+    def contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for path in pdf["path"]:
+                with open_file(path) as source, zipfile.ZipFile(source) as archive:
+                    found = [(path, info.filename, k) for k, info in enumerate(archive.infolist()) if not info.is_dir()]
+                yield pd.DataFrame(found, columns=["arquivo_zip", "membro", "posicao"])
+
+    # Only the paths are selected, so Spark lists the archives without reading them.
+    archives = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path")
+    return archives.mapInPandas(contents, "arquivo_zip string, membro string, posicao int")
 
 
 def zipped_lines(spark: SparkSession, path: str, glob: str = "*.zip", encoding: str = ENCODING) -> DataFrame:
@@ -50,14 +64,17 @@ def zipped_lines(spark: SparkSession, path: str, glob: str = "*.zip", encoding:
 
     def unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            for archive in pdf["path"]:
-                lines = _member_lines(archive, encoding)
+            for archive, member, place in pdf.itertuples(index=False):
+                lines = _member_lines(archive, place, encoding)
                 while batch := list(islice(lines, BATCH_LINES)):
-                    yield pd.DataFrame(batch, columns=["membro", "linha"]).assign(arquivo_zip=archive)
-
-    # Only the paths are selected, so Spark lists the archives without reading them.
-    archives = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path")
-    return archives.mapInPandas(unzip, "arquivo_zip string, membro string, linha string")
+                    yield pd.DataFrame({"arquivo_zip": archive, "membro": member, "linha": batch})
+
+    members = archive_members(spark, path, glob)
+    # The number of tasks is given, since adaptive execution would put so few bytes into one. Ranges, unlike
+    # hashes, give nearly every member its own.
+    tasks = max(1, min(members.count(), MOST_TASKS))
+    spread = members.repartitionByRange(tasks, "arquivo_zip", "posicao")
+    return spread.mapInPandas(unzip, "arquivo_zip string, membro string, linha string")
 
 
 def read_zipped(

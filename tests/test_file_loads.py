@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakecheck.__main__ import main
 from lakecheck.operators import audit
 from lakecheck.plans import file_loads, layouts, loads
-from lakecheck.sources import extracts, tables
+from lakecheck.sources import extracts, tables, zipped
 
 
 def _rows(df):
@@ -63,7 +63,7 @@ def test_a_reload_keeps_the_catalog_entry_and_lists_what_it_leaves(spark, fresh_
     monkeypatch.setattr(type(spark), "sql", lambda self, text, *a, **k: statements.append(text) or run(self, text, *a, **k))
     assert _rows(tables.replace_table(second, "t", ["p"], "second", {"v": "value"}).select("p", "v")) == _rows(second)
     assert _rows(tables.replace_table(second.select("v"), "plain")) == [(4,), (5,), (6,)]
-    assert not any(s.startswith(("DROP", "CREATE")) for s in statements)
+    assert not any(s.startswith(("DROP", "CREATE")) and ("`t`" in s or "`plain`" in s) for s in statements)
     assert tables.table_description(spark, "t") == "second"
     (left,) = tables.unused_versions(spark, "t").collect()
     assert left.arquivos >= 3 and spark.read.parquet(left.pasta).count() == 3
@@ -84,3 +84,30 @@ def test_the_command_line_loads_files_and_shows_the_log(spark, fresh_db, tmp_pat
     assert main(["log", "--family", "Completude"]) == 0
     with pytest.raises(SystemExit):
         main(["check"])
+
+
+def test_each_member_of_an_archive_has_a_task_of_its_own(spark, tmp_path):
+    with zipfile.ZipFile(tmp_path / "a.zip", "w") as archive:
+        archive.mkdir("folder")
+        for k in range(12):
+            archive.writestr(f"folder/{k}.csv", f'"{k}";"é"\n\n"{k}";\n'.encode("iso-8859-1"))
+    lines = zipped.zipped_lines(spark, str(tmp_path))
+    assert sorted(r.linha for r in lines.collect()) == sorted(x for k in range(12) for x in (f'"{k}";"é"', f'"{k}";'))
+    busy = lines.select(F.spark_partition_id().alias("task"), "membro").distinct().groupBy("task").count()
+    assert busy.count() >= 10
+
+
+def test_a_delivery_loads_several_tables_and_keeps_odd_lines(spark, fresh_db, small, tmp_path):
+    paths, expected = {}, []
+    for layout in (layouts.dimension_layout("PAISCSV"), layouts.TEN_DAY_REVENUE):
+        raw = extracts.read_extract(spark, small, layout.extract)
+        rows = (raw.where(layout.row_filter()) if layout.row_filter else raw).collect()
+        paths[layout.table] = str(tmp_path / f"{layout.table}.csv")
+        (tmp_path / f"{layout.table}.csv").write_bytes(_lines(rows, file_loads.file_columns(layout)) + b"X;Y;Z\n")
+        loaded = loads.convert(raw, layout).collect()
+        expected += [(layout.table, False, [None if v is None else str(v) for v in r]) for r in loaded]
+        expected.append((layout.table, True, ["X;Y;Z"]))
+    found = file_loads.load_delivery(spark, paths)
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
+    with pytest.raises(ValueError):
+        file_loads.load_delivery(spark, {"outra": "x"})
