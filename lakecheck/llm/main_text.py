@@ -31,6 +31,8 @@ REPEATED_WORDS = 20
 HOST_SHARE = 0.5
 #: Few words recur by chance, so the words of a run times its pages have to reach this number.
 LEAST_EVIDENCE = 18
+#: Text on fewer pages is no boilerplate, however few pages the host has.
+LEAST_PAGES = 4
 #: A page with a smaller share of words of its own is a copy of another.
 OWN_SHARE = 0.1
 #: The last bits of a run's hash, which hold its number of words.
@@ -47,10 +49,13 @@ BLOCKS = {
 MARKS = {
     "ad", "ads", "advert", "advertisement", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "contentinfo", "cookie", "cookies", "consent",
     "disqus", "footer", "gdpr", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "recommended", "related", "replies", "search", "share",
-    "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+    "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget", "adsbygoogle", "discussion",
 }
 
-PARTS = {"area", "bar", "block", "body", "box", "button", "buttons", "container", "form", "inner", "item", "items", "left", "links", "list", "right", "section", "wrapper"}
+PARTS = {
+    "area", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "form", "icons", "inner", "item", "items", "left", "links", "list", "main", "media", "message", "page", "policy",
+    "post", "posts", "primary", "right", "secondary", "section", "signup", "site", "slot", "this", "thread", "top", "unit", "wrapper",
+}
 #: Start tags that end open elements whose end tag may be omitted, and the element that they don't reach out of.
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}), "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}),
@@ -58,7 +63,9 @@ ENDS = {
 } | {tag: ({"p"}, {"button"}) for tag in BLOCKS - {"body", "caption", "dd", "dt", "html", "li", "tbody", "td", "tfoot", "th", "thead", "tr"} | {"dialog", "menu"}}
 IN_HEAD = {"base", "head", "link", "meta"}
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>", re.S)
+#: A tag with a quote too many ends at the next >.
+BROKEN_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>")
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -82,15 +89,21 @@ class Page:
         self.tags, self.parents, self.named = ["html"], [0], [False]
         self.pieces: list[tuple[int, str | None]] = []  # the element a text stands in, and the text; None ends a block
         self.open, self.places = [0], {}  # open elements, and where those of each tag stand among them
-        at = 0
-        while found := TAG.search(page, at):
-            self.add(page[at : found.start()])
+        at = begin = 0
+        last = page.rfind(">")  # no tag begins behind it: what is left is text
+        while 0 <= (begin := page.find("<", begin)) < last or page.startswith("<!--", begin):
+            found = TAG.match(page, begin) or BROKEN_TAG.match(page, begin)
+            if not found:
+                begin += 1
+                continue
+            self.add(page[at:begin])
             at = found.end()
             closing, tag, attributes = found[1], (found[2] or "").lower(), found[3]
             if tag in RAW:
                 if not closing:
-                    end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
-                    at = end.end() if end else len(page)
+                    end = re.compile(rf"</{tag}\b", re.I).search(page, at)
+                    at = page.find(">", end.end()) + 1 if end else 0
+                    at = at or len(page)
             elif tag:
                 if tag in BLOCKS or tag in ASIDE:
                     self.pieces.append((0, None))
@@ -98,6 +111,7 @@ class Page:
                     self.end(tag)
                 else:
                     self.start(tag, attributes)
+            begin = at
         self.add(page[at:])
 
     def add(self, text: str) -> None:
@@ -256,7 +270,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     runs = starts.groupBy("host", "start").agg(F.count_distinct("page_id").alias("n"), F.min(marked).alias("a"), F.max(marked).alias("b"))
     hosts = parsed.groupBy("host").agg(F.count_distinct("page_id").alias("n_pages"))
     evidence = F.col("n") * F.col("start").bitwiseAND(F.lit(LENGTH_BITS))
-    common = runs.where((F.col("n") > 1) & (evidence >= LEAST_EVIDENCE)).join(hosts, "host").where(F.col("n") > HOST_SHARE * F.col("n_pages"))
+    common = runs.where((F.col("n") >= LEAST_PAGES) & (evidence >= LEAST_EVIDENCE)).join(hosts, "host").where(F.col("n") > HOST_SHARE * F.col("n_pages"))
 
     open_pages = parsed.where("undecided is not null")
     met = open_pages.select("row", "host", F.explode("starts").alias("start")).join(common, ["host", "start"])

@@ -11,18 +11,23 @@ its own. No token of a tokenizer that splits at white space spans two such words
 
 Annotations live in a table of fixed size, where a new state takes the place of an old one, so
 memory stays bounded however many words there are. States are 64-bit values: two different words
-share one with a chance of about 1 in 10**7 for ten million distinct words.
+share one with a chance of about 1 in 10**7 for ten million distinct words. R is drawn anew by each
+process, and words of more than ``LONGEST`` bytes have no state but go to the tokenizer each time, so no
+text can be made up whose words are taken for others (long words can be made to meet for every R).
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Iterable
 
 import numpy as np
 
-STEP = 0x9E3779B97F4A7C15
+#: Powers of a number that is 5 modulo 8 repeat as late as they can.
+STEP = secrets.randbits(64) & ~7 | 5
 UNSTEP = pow(STEP, -1, 1 << 64)
 MIX = np.uint64(0xD6E8FEB86659FD93)
+LONGEST = 256
 
 #: Gives the token ids of each word, or None where the tokens depend on what stands around the word.
 Emit = Callable[[list[str]], Iterable[list[int] | None]]
@@ -79,7 +84,9 @@ class WordTransducer:
         state *= MIX
         slot = (state >> self.shift).astype(np.int64)
         count, first = self.count[slot], self.first[slot]
-        new = np.flatnonzero(self.states[slot] != state)
+        long = ends - starts > LONGEST
+        state[long] = np.flatnonzero(long)  # tells them apart here; they are not stored
+        new = np.flatnonzero((self.states[slot] != state) | long)
         if len(new):
             _, one, which = np.unique(state[new], return_index=True, return_inverse=True)
             raw, at = data.tobytes(), new[one]
@@ -92,7 +99,9 @@ class WordTransducer:
             self.pool[self.used : self.used + len(flat)] = flat
             firsts = self.used + np.cumsum(np.maximum(counts, 0)) - np.maximum(counts, 0)
             self.used += len(flat)
-            self.states[slot[at]], self.count[slot[at]], self.first[slot[at]] = state[at], counts, firsts
+            kept = ~long[at]
+            place = slot[at[kept]]
+            self.states[place], self.count[place], self.first[place] = state[at[kept]], counts[kept], firsts[kept]
             count[new], first[new] = counts[which], firsts[which]
         return count, first
 

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from itertools import combinations
 
@@ -15,7 +16,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lakecheck.llm import decontamination, id_grammar, language, main_text, mixing, near_copies, quality, text_digests, token_counts, token_files, warc
+from lakecheck.llm import decontamination, id_grammar, language, main_text, mixing, near_copies, quality, text_digests, token_counts, token_files, warc, word_transducer
 from lakecheck.llm.texts import new_shared_folder
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_tokens int, size int, row int"
@@ -161,10 +162,12 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
         (4, "http://other.example/", PAGE % shared),
         (5, None, None),
         (6, "x", "<p>cut <script>var a = '<p>'"),
+        (7, "http://h.example/7", PAGE % f"<p>The third story</p>{shared}"),
+        (8, "http://h.example/8", PAGE % f"{shared}<p>The fourth story</p>"),
     ]
     pages = spark.createDataFrame([(*r, "x") for r in rows], "page_id long, url string, html string, text string")
     got = {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()}
-    assert got == {1: "A & B\none two three\nfourth", 2: "The first story", 3: "The second story", 4: "Read more of our fine articles every single day", 5: "", 6: "cut"}
+    assert got == {1: "A & B\none two three\nfourth", 2: "The first story", 3: "The second story", 4: "Read more of our fine articles every single day", 5: "", 6: "cut", 7: "The third story", 8: "The fourth story"}
 
 
 @pytest.mark.parametrize(
@@ -295,3 +298,34 @@ def test_language_is_learnt_from_rows_without_an_id_too(spark):
     documents = spark.createDataFrame([*rows, *[(None, "kalo", "aa")] * 500], "doc_id long, text string, lang string")
     assert language.draw_sample(documents, {"aa": 1_500, "bb": 1_000}, 100).count() < 300
     assert language.train(documents, rows_per_language=100).languages == ["aa", "bb"]
+
+
+def test_long_words_that_hash_alike_keep_their_own_tokens():
+    # Made-up words of a and b in the order of the Thue-Morse sequence, and the same with both letters
+    # exchanged: their polynomial hashes modulo 2**64 are equal for every odd factor.
+    order = [bin(k).count("1") % 2 for k in range(2048)]
+    words = ["".join("ab"[bit ^ flip] for bit in order) for flip in (0, 1)]
+    data = np.frombuffer(" ".join([*words, "a", "b", words[0]]).encode(), np.uint8)
+    known = word_transducer.WordTransducer(lambda found: [[ord(w.strip()[0]), len(w.strip())] for w in found])
+    found = [known.tokens(count, first).tolist() for _, count, first in known.blocks(data, np.array([0]))]
+    assert sum(found, []) == [97, 2048, 98, 2048, 97, 1, 98, 1, 97, 2048]
+
+
+@pytest.mark.parametrize("page", ["<a " * 300_000, "<!" * 300_000, '<p ">' * 100_000, "<script>" + "</script " * 100_000])
+def test_broken_markup_takes_linear_time(page):
+    begun = time.monotonic()
+    list(main_text.blocks(page))
+    assert time.monotonic() - begun < 5
+
+
+@pytest.mark.parametrize("name", ["related-posts", "newsletter-signup", "ad-slot", "adsbygoogle", "post-comments", "discussion", "cookie-message", "share-this"])
+def test_common_names_of_places_beside_the_article(name):
+    page = f'<article><p>Text</p><div class="{name}"><p>Other</p></div><p class="post-body"">More</p></article>'
+    assert list(main_text.blocks(page)) == [("article", "Text"), ("aside", "Other"), ("article", "More")]
+
+
+def test_a_sentence_on_few_pages_of_a_small_host_stays(spark):
+    shared = "<p>The mill by the river was built long before the first war began.</p>"
+    pages = [(k, "http://a/x", f"<body><p>Page {k} has words {k * 7} of its own {k * 13}.</p>{shared if k else ''}</body>") for k in range(3)]
+    found = main_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert sum("mill by the river" in r.text for r in found.collect()) == 2
