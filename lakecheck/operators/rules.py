@@ -94,10 +94,26 @@ class SqlRule:
     kind = "check_custom_sql"
 
 
+@dataclass(frozen=True)
+class ConsistencyRule:
+    """Every value of ``column`` has to occur in a column of another table, or of one partition of it."""
+
+    column: str
+    reference_table: str
+    reference_column: str
+    reference_keys: tuple[str, ...] = ()
+    reference_selector: object = None
+    kind = "check_consistency"
+
+    @property
+    def label(self) -> str:
+        return f"Consistência ({self.column})"
+
+
 RowRule = VolumeRule | CompletenessRule | UniqueRule
-Rule = VolumeRule | CompletenessRule | UniqueRule | TypeRule | SqlRule
+Rule = VolumeRule | CompletenessRule | UniqueRule | TypeRule | SqlRule | ConsistencyRule
 
-RULE_KINDS = ("check_count", "check_completeness", "check_unique", "check_datatype", "check_custom_sql")
+RULE_KINDS = ("check_count", "check_completeness", "check_unique", "check_datatype", "check_custom_sql", "check_consistency")
 
 
 def percent_text(pct: float) -> str:
@@ -120,6 +136,17 @@ def unique_verdict(rule: UniqueRule, repeated: int) -> Verdict:
     return Verdict(rule.label, f"{repeated} duplicados", repeated == 0)
 
 
+def consistency_verdict(df: DataFrame, rule: ConsistencyRule, reference: DataFrame) -> Verdict:
+    """Count the distinct values, as exact text, that ``reference`` lacks; NULL refers to nothing.
+
+    Both sides are made distinct before they meet, so a value on very many rows is one row in the join.
+    """
+    used = df.select(F.col(rule.column).cast("string").alias("valor")).where("valor IS NOT NULL").distinct()
+    known = reference.select(F.col(rule.reference_column).cast("string").alias("valor")).distinct()
+    orphans = used.join(known, "valor", "left_anti").count()
+    return Verdict(rule.label, f"{orphans} órfãos", orphans == 0)
+
+
 def type_verdict(df: DataFrame, rule: TypeRule) -> Verdict:
     """Compare the declared type with the expected name; the column is found by exact name."""
     matches = [f for f in df.schema.fields if f.name == rule.column]

@@ -105,6 +105,33 @@ def suite_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return suite.problems_frame(spark, suite.validate(entries, columns_of))
 
 
+#: Columns of the registry extracts and the code list that defines their values.
+CODE_LINKS = (
+    (extracts.ESTABLISHMENTS, "cd_municipio", "MUNICCSV"),
+    (extracts.ESTABLISHMENTS, "cd_cnae_principal", "CNAECSV"),
+    (extracts.ESTABLISHMENTS, "cd_motivo_situacao_cadastral", "MOTICSV"),
+    (extracts.ESTABLISHMENTS, "cd_pais", "PAISCSV"),
+    (extracts.COMPANIES, "cd_natureza_juridica", "NATJUCSV"),
+    (extracts.PARTNERS, "cd_qualificacao_socio", "QUALSCSV"),
+    (extracts.PARTNERS, "cd_pais_socio_estrangeiro", "PAISCSV"),
+)
+
+
+def consistency_check(spark: SparkSession, base_dir: str, month: str = "202512", run_ts: datetime | None = None) -> DataFrame:
+    """Check that codes and company roots of a registry month exist where they are defined, and log the verdicts."""
+
+    def link(column: str, table: str, referred: str, key: str, part: str) -> suite.RuleSpec:
+        params = {"col_name": column, "tabela_ref": table, "col_ref": referred, "colunas_particao_ref": [key], "particao_ref": part}
+        return suite.RuleSpec("check_consistency", params)
+
+    root = "cd_cnpj_basico"
+    declared = [(table, link(column, extracts.LOOKUPS, "codigo", "tipo_arquivo", kind)) for table, column, kind in CODE_LINKS]
+    declared += [(table, link(root, extracts.COMPANIES, root, "anomes", month)) for table in (extracts.ESTABLISHMENTS, extracts.PARTNERS)]
+    entries = [suite.SuiteEntry(table, ("anomes",), month, (rule,)) for table, rule in declared]
+    rows = suite.run_suite(spark, entries, run_ts, lambda name: extracts.read_extract(spark, base_dir, name))
+    return rows.where(F.col("regra").startswith("Consist")).select("nm_tab", "nm_prtc_tab", "vlr_prtc_tab", "regra", "vlr_regra", "passou")
+
+
 def rule_suggestions(spark: SparkSession, base_dir: str, database: str | None = None, parallelism: int = 4) -> DataFrame:
     """Load the twelve tables and propose the strictest suite that they pass as they stand.
 
@@ -375,3 +402,21 @@ SELECT 'arrecadacao_uf_raw', 'nu_ano|nu_mes', '2024|12', 'Completude (vl_irpf)',
 """
 
 AUDIT_BY_FAMILY_SQL = "SELECT * FROM dq_history WHERE strpos(regra, 'Completude') > 0"
+
+
+CONSISTENCY_SQL = (
+    "WITH orfaos AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{table}' AS nm_tab, '{column}' AS coluna, (SELECT count(DISTINCT {column}) FROM {table} WHERE anomes = '202512' "
+        f"AND {column} NOT IN (SELECT {key} FROM {source} WHERE {condition})) AS n"
+        for table, column, key, source, condition in [
+            *((t, c, "codigo", extracts.LOOKUPS, f"tipo_arquivo = '{kind}'") for t, c, kind in CODE_LINKS),
+            *((t, "cd_cnpj_basico", "cd_cnpj_basico", extracts.COMPANIES, "anomes = '202512'") for t in (extracts.ESTABLISHMENTS, extracts.PARTNERS)),
+        ]
+    )
+    + """)
+SELECT nm_tab, 'anomes' AS nm_prtc_tab, '202512' AS vlr_prtc_tab, 'Consistência (' || coluna || ')' AS regra,
+       n || ' órfãos' AS vlr_regra, n = 0 AS passou
+FROM orfaos
+"""
+)

@@ -14,6 +14,7 @@ CASES = {
     "volume_check": (checks.volume_check, checks.VOLUME_CHECK_SQL),
     "completeness_check": (checks.completeness_check, checks.COMPLETENESS_CHECK_SQL),
     "uniqueness_check": (checks.uniqueness_check, checks.UNIQUENESS_CHECK_SQL),
+    "consistency_check": (checks.consistency_check, checks.CONSISTENCY_SQL),
     "latest_partition_scope": (checks.latest_partition_scope, checks.LATEST_PARTITION_SCOPE_SQL),
     "fixed_partition_scope": (checks.fixed_partition_scope, checks.FIXED_PARTITION_SCOPE_SQL),
     "audit_by_family": (checks.audit_by_family, checks.AUDIT_BY_FAMILY_SQL),
