@@ -140,7 +140,7 @@ def links(members: DataFrame, percent: int) -> DataFrame:
         while part := list(islice(runs, 100)):
             found = []
             for uid, shingles in part:
-                least = least_linked([np.frombuffer(s, np.uint64) for s in shingles.to_pylist()], percent)
+                least = least_linked([unpacked(s) for s in shingles.to_pylist()], percent)
                 moved = np.flatnonzero(least != np.arange(len(least)))
                 ids = uid.to_numpy()
                 found.append((ids[moved], ids[least[moved]]))
@@ -175,10 +175,20 @@ def _runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[list[pa.Arra
         yield joined()
 
 
+def packed(hashes: np.ndarray) -> bytes:
+    """The upper 48 bits of each hash, enough to tell the shingles of two texts apart."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    parts = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return np.pad(parts, ((0, 0), (2, 0))).view("<u8").ravel()
+
+
 def with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(uid, n_shingles, shingles) of (uid, n_shingles, text)."""
     for batch in batches:
-        found = pa.array([shingle_set(t.as_buffer().to_pybytes()).tobytes() for t in batch.column(2)], pa.binary())
+        found = pa.array([packed(shingle_set(t.as_buffer().to_pybytes())) for t in batch.column(2)], pa.binary())
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), found], names=["uid", "n_shingles", "shingles"])
 
 
@@ -201,21 +211,22 @@ def shingle_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
         return spark.read.parquet(folder)
 
     known = stored(described(documents).withColumn("uid", F.monotonically_increasing_id()), "shingles")
-    first = known.where("n_shingles > 0").groupBy("set_key").agg(F.min("uid").alias("uid"))
+    first = known.where("n_shingles > 0").groupBy("set_key").agg(F.min("uid").alias("uid"), F.min("doc_id").alias("least"))
     entries = known.select("uid", F.explode("buckets").alias("bucket")).join(first.select("uid"), "uid", "left_semi")
     content = [F.count(F.lit(1)).alias("sets"), F.min("uid").alias("least"), F.bit_xor(F.xxhash64("uid")).alias("mix")]
     shared = entries.groupBy("bucket").agg(*content).where("sets > 1").groupBy("sets", "least", "mix").agg(F.min("bucket").alias("bucket"))
     entries = stored(entries.join(shared.select("bucket"), "bucket"), "buckets")
-    texts = known.select("uid", "n_shingles", "text").join(entries.select("uid").distinct(), "uid", "left_semi")
+    # Stored by themselves the ids are small for the planner too, which then need not move all texts.
+    wanted = stored(entries.select("uid").distinct(), "candidates")
+    texts = known.select("uid", "n_shingles", "text").join(wanted, "uid", "left_semi")
     members = entries.join(stored(texts.mapInArrow(with_shingles, "uid long, n_shingles long, shingles binary"), "sets"), "uid")
     found = links(members, percent)
     labels = connected_components(found.union(found.select("b", "a")).distinct())
 
-    by_set = first.join(labels, first["uid"] == labels["node"], "left").select("set_key", F.coalesce("label", "uid").alias("label"))
+    by_set = first.join(labels, first["uid"] == labels["node"], "left").select("set_key", "least", F.coalesce("label", "uid").alias("label"))
+    groups = by_set.groupBy("label").agg(F.min("least").alias("component_id"))
     ids = known.select("doc_id", "set_key", "n_shingles")
-    with_label = ids.where("set_key is not null").join(by_set, "set_key")
-    groups = with_label.groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    linked = with_label.join(groups, "label").select("doc_id", "n_shingles", "component_id")
+    linked = ids.join(by_set.join(groups, "label").select("set_key", "component_id"), "set_key").select("doc_id", "n_shingles", "component_id")
     alone = ids.where("set_key is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return linked.union(alone).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
 
