@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "lookups_raw", "empresas_raw", "estabelecimentos_raw", "socios_raw", "arrecadacao_uf_raw",
-    "arrecadacao_decendial_raw", "leitos_raw", "dq_rules", "dq_history", "atividade_secoes_raw",
+    "arrecadacao_decendial_raw", "leitos_raw", "dq_rules", "dq_history", "atividade_secoes_raw", "embeddings",
 )
 
 
