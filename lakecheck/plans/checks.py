@@ -7,17 +7,21 @@ raw extracts with fixed parameters; they return verdict rows without writing the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecheck.operators import audit, rules, scope, sql_rules, suggestions, suite
+from lakecheck.operators import audit, incremental, rules, scope, sql_rules, suggestions, suite
 from lakecheck.operators.rules import CompletenessRule, SqlRule, TypeRule, UniqueRule, VolumeRule
 from lakecheck.plans import layouts, loads
 from lakecheck.sources import extracts, tables
 
+#: Rules that judge the rows of their scope and nothing else.
+PARTITION_KINDS = ("check_count", "check_completeness", "check_unique", "check_datatype")
 VERDICT_COLUMNS = "nm_tab string, nm_prtc_tab string, vlr_prtc_tab string, regra string, vlr_regra string, passou boolean"
 
 
@@ -105,6 +109,30 @@ def suite_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return suite.problems_frame(spark, suite.validate(entries, columns_of))
 
 
+def suite_after_deliveries(spark: SparkSession, base_dir: str, moments: Sequence[datetime | None], database: str, parallelism: int = 4) -> DataFrame:
+    """Load what was received before each moment (None: everything) and run the suite on what that changed.
+
+    One row per run, counted from 1, and rule that judges rows by itself; rules that can't be evaluated
+    as written and SQL rules are logged only. SQL rules name tables without a database, so
+    ``database`` is made the current one while they run.
+    """
+    entries = suite.suite_from_rules(extracts.read_extract(spark, base_dir, extracts.RULES))
+    faulty = {rule for rule, _ in suite.validate(entries, {x.table: x.columns for x in layouts.all_layouts()})}
+    returned = [r.rule_id for e in entries for r in e.rules if r.kind in PARTITION_KINDS and r.rule_id not in faulty]
+    before = spark.catalog.currentDatabase()
+    runs = []
+    spark.catalog.setCurrentDatabase(database)
+    try:
+        for after, until in zip([None, *moments], moments):
+            with ThreadPoolExecutor(max_workers=parallelism) as pool:
+                list(pool.map(lambda x: loads.load_received(spark, base_dir, x, after, until, database), layouts.all_layouts()))
+            rows = incremental.run_changed(spark, entries, database=database)
+            runs.append(rows.where(F.col("id_regra").isin(returned)).select(F.lit(len(runs) + 1).alias("execucao"), "*"))
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+    return reduce(DataFrame.unionByName, runs)
+
+
 #: Columns of the registry extracts and the code list that defines their values.
 CODE_LINKS = (
     (extracts.ESTABLISHMENTS, "cd_municipio", "MUNICCSV"),

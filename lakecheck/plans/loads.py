@@ -9,6 +9,7 @@ conversions fail the job before the catalog entry changes, which keeps the previ
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -164,6 +165,29 @@ def load_all(spark: SparkSession, base_dir: str, database: str | None = None, pa
     load_layouts(spark, base_dir, layouts.all_layouts(), database, parallelism)
 
 
+def load_received(spark: SparkSession, base_dir: str, layout: Layout, after: datetime | None, until: datetime | None, database: str | None = None) -> None:
+    """Bring a table up to what was received before ``until``; rows from before ``after`` are loaded already.
+
+    Only partitions with rows that are new since then are written, each of them whole. Without ``after``
+    the table is replaced.
+    """
+    raw = extracts.read_extract(spark, base_dir, layout.extract)
+    if until is not None:
+        raw = raw.where(F.col("recebido_em") < F.lit(until))
+    if after is None:
+        load_layout(raw, layout, database)
+        return
+    new = convert(raw.where(F.col("recebido_em") >= F.lit(after)), layout)
+    if not layout.partition_by:
+        if not new.isEmpty():
+            load_layout(raw, layout, database)
+        return
+    keys = F.struct(*layout.partition_by)
+    touched = new.select(*layout.partition_by).distinct()
+    rows = convert(raw, layout).join(F.broadcast(touched.select(keys.alias("tocada"))), keys.eqNullSafe(F.col("tocada")), "left_semi")
+    tables.replace_partitions(rows, layout.table, layout.partition_by, layout.description, layout.comments(), database)
+
+
 def reload_companies_month(
     spark: SparkSession, base_dir: str, month: str, database: str | None = None
 ) -> DataFrame:

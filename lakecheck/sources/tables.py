@@ -14,6 +14,7 @@ Column and table descriptions are carried in the DDL, which also documents parti
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
@@ -272,6 +273,45 @@ def existing_partitions(spark: SparkSession, name: str, database: str | None = N
     return found
 
 
+def text_mark(text: str) -> str:
+    """A short checksum of a text."""
+    return hashlib.sha256(text.encode("utf-8")).hexdigest()[:32]
+
+
+def partition_marks(spark: SparkSession, name: str, database: str | None = None) -> tuple[list[str], dict[tuple, str]]:
+    """The partition keys of a table, and for each partition a mark that changes whenever its files do.
+
+    Files are listed, not read. Partition values have the types of their columns. A table without partitions
+    has one, named by an empty tuple.
+    """
+    full = qualified(name, database)
+    state = spark._jsparkSession.sessionState()
+    ident = state.sqlParser().parseTableIdentifier(full)
+    schema = spark.table(full).schema
+    keys = [c.name for c in (spark.catalog.listColumns(name, database) if database else spark.catalog.listColumns(name)) if c.isPartition]
+
+    def folder(location) -> str:
+        return spark._jvm.org.apache.hadoop.fs.Path(location).toString()
+
+    if keys:
+        listed = state.catalog().listPartitions(ident, spark._jvm.scala.Option.empty())
+        parts = [listed.apply(i) for i in range(listed.size())]
+        values = [[None if (v := p.spec().apply(k)) == NO_VALUE else v for k in keys] for p in parts]
+        places = [(folder(p.location()), *v) for p, v in zip(parts, values)]
+    else:
+        places = [(folder(state.catalog().getTableMetadata(ident).location()),)]
+    if not places:
+        return keys, {}
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(sorted({p[0] for p in places}))
+    one = F.xxhash64("path", "length", "modificationTime")
+    parent = F.regexp_replace(F.regexp_extract("path", r"^(.*)/[^/]*$", 1), "^file:/+", "file:/")
+    listing = files.groupBy(parent.alias("pasta")).agg(F.count(F.lit(1)).alias("n"), F.bit_xor(one).alias("x"), F.sum(one.cast("decimal(20,0)")).alias("s"))
+    content = {r["pasta"]: f"{r['n']} {r['x']} {r['s']}" for r in listing.collect()}
+    typed = spark.createDataFrame(places, ", ".join(["pasta string", *(f"{_quote_ident(k)} string" for k in keys)]))
+    typed = typed.select("pasta", *(F.col(_quote_ident(k)).cast(schema[k].dataType) for k in keys)).collect()
+    return keys, {tuple(r[1:]): text_mark(f"{r[0]} {content.get(re.sub('^file:/+', 'file:/', r[0]))}") for r in typed}
+
+
 def _escape_path(value: str) -> str:
     """Escape a partition value the way Spark names partition folders."""
     out = []
