@@ -173,6 +173,12 @@ def by_family(history: DataFrame, family: str) -> DataFrame:
     return history.where(F.col("regra").contains(family))
 
 
+def with_families(history: DataFrame) -> DataFrame:
+    """History rows with the rule family (``familia``) whose name their label contains, once for each family."""
+    found = F.filter(F.array(*map(F.lit, FAMILIES)), lambda family: F.col("regra").contains(family))
+    return history.select(F.explode(found).alias("familia"), *AUDIT_COLUMNS)
+
+
 def newest_of_family(spark: SparkSession, family: str, name: str = AUDIT_TABLE, database: str | None = None) -> DataFrame:
     """The verdicts of one rule family in the audit table, newest first."""
     return by_family(audit_table(spark, name, database), family).orderBy(F.desc("timestamp"), "nm_tab", "regra")

@@ -529,12 +529,12 @@ def company_history_versions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_branch_counts(establishments: DataFrame, companies: DataFrame, month: str = AFTER, n: int = 20) -> DataFrame:
-    """The ``n`` roots with the most distinct establishments in one month (ties by root)."""
+    """The ``n`` roots with the most distinct establishments in one month (ties by root).
+
+    Municipalities and names are looked up for those roots only.
+    """
     est = establishments.where(F.col("anomes") == month)
-    per_root = est.groupBy(ROOT).agg(
-        F.count_distinct("cd_cnpj_ordem", "cd_cnpj_dv").alias("filiais"),
-        F.count_distinct("cd_municipio").alias("municipios"),
-    )
+    per_root = est.groupBy(ROOT).agg(F.count_distinct("cd_cnpj_ordem", "cd_cnpj_dv").alias("filiais"))
     top = per_root.orderBy(F.col("filiais").desc(), F.col(ROOT).asc()).limit(n)
     names = (
         companies.where(F.col("anomes") == month)
@@ -542,7 +542,8 @@ def top_branch_counts(establishments: DataFrame, companies: DataFrame, month: st
         .groupBy(ROOT)
         .agg(F.min("nm_razao_social").alias("nm_razao_social"))
     )
-    ranked = top.join(names, ROOT, "left")
+    places = est.join(top.select(ROOT), ROOT, "left_semi").groupBy(ROOT).agg(F.count_distinct("cd_municipio").alias("municipios"))
+    ranked = top.join(places, ROOT).join(names, ROOT, "left")
     w = Window.orderBy(F.col("filiais").desc(), F.col(ROOT).asc())
     return ranked.select(
         F.row_number().over(w).cast("int").alias("posicao"), ROOT, "filiais", "municipios", "nm_razao_social"

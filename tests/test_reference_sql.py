@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from lakecheck.plans import audit_reports, checks, hospital, loads, profiling, registry, revenue, snapshots
+from lakecheck.plans import audit_reports, checks, directory, hospital, loads, profiling, registry, revenue, snapshots
 from tests.reference import assert_same_rows, duck
 
 # (job, reference SQL); jobs take (spark, folder).
@@ -45,6 +45,7 @@ CASES = {
     "establishments_by_municipality": (registry.establishments_by_municipality, registry.ESTABLISHMENTS_BY_MUNICIPALITY_SQL),
     "capital_by_size_and_nature": (registry.capital_by_size_and_nature, registry.CAPITAL_BY_CLASS_SQL),
     "partners_per_company_distribution": (registry.partners_per_company_distribution, registry.PARTNERS_DISTRIBUTION_SQL),
+    "establishment_directory": (directory.establishment_directory, directory.DIRECTORY_SQL),
     "establishment_activity_mix": (snapshots.establishment_activity_mix, snapshots.ACTIVITY_MIX_SQL),
     "partner_age_profile": (snapshots.partner_age_profile, snapshots.AGE_PROFILE_SQL),
     "establishment_openings_closures": (snapshots.establishment_openings_closures, snapshots.OPENINGS_CLOSURES_SQL),
