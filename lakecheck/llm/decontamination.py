@@ -5,8 +5,12 @@ words are hashed and joined with those of the benchmark. A capital at the start
 that of a name or not, so windows with one have both forms. Along each alignment of a text with an
 item, a value of the item has to stand for one value of the text throughout; where "Ann" is "Bo" in
 one place and "Cy" in another, the alignment is chance. A text that has 80 % of an item's windows
-contains the item. Items under five words are one window of their own size, and short items are also
-compared word for word, since they have no window to spare.
+contains the item.
+
+A name of several words counts as one word, so "New York" can become "Rome"; numbers may be written
+in words. Items that are short, or have few words besides names and numbers, keep all their words apart. They are
+also compared word for word, since they have no window to spare; items under five words are one
+window of their own size.
 """
 
 from __future__ import annotations
@@ -36,6 +40,10 @@ UNITS = set(
     "liters gallon gallons s sec second seconds min minute minutes h hr hour hours day days week weeks month months year years cent cents dollar dollars euro euros percent degree degrees mph kmh "
     "w kw mw v volt volts watt watts j joule joules n newton newtons pa hz khz mhz ghz $ € £ % °c °f".split()
 )
+NUMBER_WORDS = set(
+    "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen "
+    "twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen".split()
+)
 NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*(?:e[+-]?\d+)?(%|[a-z°]{0,3})")
 EDGES = ".,;:!?\"'()[]{}«»„“”‘’¿¡…"
 
@@ -53,19 +61,43 @@ class WordCodes(dict):
             self.clear()
         bare = word.strip(EDGES)
         plain = bare.lower()
-        kind = UNIT if plain in UNITS else NUMBERED if NUMBER.fullmatch(plain) else CAPITAL if bare[:1].isupper() and not bare[1:2].isupper() else PLAIN
+        number = NUMBER.fullmatch(plain) or NUMBER_WORDS.issuperset(plain.split("-"))
+        kind = UNIT if plain in UNITS else NUMBERED if number else CAPITAL if bare[:1].isupper() and not bare[1:2].isupper() else PLAIN
         ends = ENDS if word.rstrip("\"')»”’")[-1:] in (".", "!", "?", ":") else 0
         self[word] = code = xxhash.xxh64_intdigest(plain) & ~7 | kind | ends
         return code
 
 
-def template_windows(words: list[str], codes: WordCodes, size: int, verbatim: bool) -> Iterator[tuple[bool, np.ndarray, np.ndarray, np.ndarray]]:
+def names_as_words(words: list[str], codes: WordCodes) -> list[str]:
+    """The words, with capitalised ones that follow each other inside a sentence or list entry put together."""
+    code = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
+    name = (code & np.uint64(3)) == CAPITAL
+    joined = name[1:] & name[:-1] & ((code[:-1] & np.uint64(ENDS)) == 0)
+    for k in np.flatnonzero(joined).tolist():
+        joined[k] = words[k][-1] not in ",;)"
+    if not joined.any():
+        return words
+    cuts = [0, *(np.flatnonzero(~joined) + 1).tolist(), len(words)]
+    return [words[a] if b == a + 1 else " ".join(words[a:b]) for a, b in zip(cuts, cuts[1:])]
+
+
+def item_words(words: list[str], codes: WordCodes) -> tuple[list[str], bool]:
+    """The words that an item is compared by, and whether its names are put together."""
+    named = names_as_words(words, codes)
+    if len(named) < SHORT:
+        return words, False
+    _, _, telling, _ = next(template_windows(named, codes, WINDOW, False))
+    return (named, True) if telling.sum() >= SHORT - WINDOW + 1 else (words, False)
+
+
+def template_windows(words: list[str], codes: WordCodes, size: int, verbatim: bool, named: bool = False) -> Iterator[tuple[bool, np.ndarray, np.ndarray, np.ndarray]]:
     """(guessed, hash of each window of ``size`` words, whether it tells, slots).
 
     A capital inside a sentence makes a name. In the guessed form, one at the start of a sentence does
     too; only windows with such a word have that form. A window tells if it has words enough. The
     verbatim form, which comes last, has no slots and tells where the first one does; if that is
-    nowhere, any word of its own will do.
+    nowhere, any word of its own will do, and without such a word every window tells. Windows of words
+    with names put together (``named``) never have the hash of others.
     """
     code = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
     kind = (code & np.uint64(3)).astype(np.int64)
@@ -77,7 +109,7 @@ def template_windows(words: list[str], codes: WordCodes, size: int, verbatim: bo
     for place, (guessed, kinds) in enumerate(forms):
         slot = kinds != PLAIN
         value = np.where(slot, PLACEHOLDERS[kinds], code & ~np.uint64(7))
-        hashed = np.full(n, size, np.uint64)
+        hashed = np.full(n, 0 if named else size, np.uint64)
         for k in range(size):
             hashed = (hashed ^ value[k : k + n]) * FACTORS[k]
             hashed ^= hashed >> np.uint64(31)
@@ -86,7 +118,7 @@ def template_windows(words: list[str], codes: WordCodes, size: int, verbatim: bo
             telling &= in_windows(starts, size) > 0
         elif place:
             enough = own >= min(LEAST_WORDS, size)
-            telling = enough if enough.any() else own > 0
+            telling = enough if enough.any() else own > 0 if own.any() else np.ones(n, bool)
         yield guessed, hashed.view(np.int64), telling, slot
 
 
@@ -99,7 +131,9 @@ def in_windows(marked: np.ndarray, size: int) -> np.ndarray:
 def template_rows(texts: DataFrame, key: str, wanted: np.ndarray | None = None, short: frozenset[int] = frozenset()) -> DataFrame:
     """key, n_words, place, guessed, hash and values of every telling template window, or of those the filter lets pass.
 
-    With a filter, texts have windows of five words and of the sizes in ``short``, those also verbatim.
+    Without a filter the texts are items. With one they have windows of five words, names put
+    together, and windows of the sizes in ``short`` with all words apart, those also verbatim. ``n_words`` is under
+    ``SHORT`` for items whose words are all apart.
 
     ``values`` holds the word in each slot of the window, and nothing for words of its own.
     """
@@ -114,20 +148,24 @@ def template_rows(texts: DataFrame, key: str, wanted: np.ndarray | None = None,
                 if not words:
                     continue
                 if shared is None:
-                    sizes = {min(WINDOW, len(words)): len(words) < SHORT}
+                    compared, named = item_words(words, codes)
+                    forms = [(compared, min(WINDOW, len(compared)), named)]
                 else:
-                    sizes = {size: size in short for size in {WINDOW, *short} if size <= len(words)}
-                for size, verbatim in sizes.items():
-                    for guessed, hashed, telling, slot in template_windows(words, codes, size, verbatim):
+                    forms = [(names_as_words(words, codes), WINDOW, True), *((words, size, False) for size in short)]
+                for compared, size, named in forms:
+                    if len(compared) < size:
+                        continue
+                    n_words = len(compared) if named else min(len(compared), SHORT - 1)
+                    for guessed, hashed, telling, slot in template_windows(compared, codes, size, not named, named):
                         if shared is not None:
                             telling = (telling | (not slot.any())) & shared.value[hashed & ((1 << FILTER_BITS) - 1)]
                         for at in np.flatnonzero(telling).tolist():
                             keys.append(name)
-                            lengths.append(len(words))
+                            lengths.append(n_words)
                             places.append(at)
                             guesses.append(guessed)
                             hashes.append(hashed[at])
-                            values.append([w.strip(EDGES).lower() if s else "" for w, s in zip(words[at : at + size], slot[at : at + size])])
+                            values.append([w.strip(EDGES).lower() if s else "" for w, s in zip(compared[at : at + size], slot[at : at + size])])
             columns = [pa.array(keys, pa.int64()), pa.array(lengths, pa.int32()), pa.array(places, pa.int32()), pa.array(guesses, pa.bool_()), pa.array(hashes, pa.int64()), pa.array(values, pa.list_(pa.string()))]
             yield pa.RecordBatch.from_arrays(columns, names=[key, "n_words", "place", "guessed", "hash", "values"])
 
@@ -139,7 +177,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, share: float = SHARE)
     """doc_id, item_id and the share of the item's windows found, for every document that contains an item.
 
     ``documents`` has doc_id and text, ``benchmark`` item_id and text; other columns are ignored.
-    Null and empty texts, and items of nothing but placeholders, are in no result. Repeated
+    Null and empty texts are in no result. Repeated
     documents or items give the same rows once. Rows without an id are left out.
     """
     items = template_rows(benchmark.where("item_id is not null"), "item_id").distinct()

@@ -289,7 +289,26 @@ def test_short_items_are_found_inside_long_texts(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
     found = sorted((r.doc_id, r.item_id) for r in decontamination.find_leaks(documents, benchmark).collect())
-    assert found == [(1, 1), (2, 2), (3, 3), (4, 4), (7, 3)]
+    assert found == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (7, 3)]
+
+
+def test_leaks_with_names_of_several_words_and_number_words_are_found(spark):
+    # Questions made up for this test.
+    items = {
+        1: "A train leaves New York at noon and comes back to New York at night. How long was it away from New York that day?",
+        2: "Tom has seven apples and eats two apples every day. How many apples are left for Tom after three days have gone by?",
+        3: "Anna Maria Lopez, Ben Carter and Li Wei",
+    }
+    rows = [
+        (1, "Once more: " + items[1].replace("New York", "Rome")),
+        (2, items[2].replace("seven", "nine").replace("two", "4").replace("Tom", "Mary Ann")),
+        (3, f"The winners were {items[3]} as we heard"),
+        (4, "A train leaves the station at noon. Tom has seven apples and a dog. Anna Maria Lopez was there."),
+        (5, items[1].replace("New York", "Rome", 1).replace("New York", "Los Angeles", 1)),
+    ]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.find_leaks(documents, benchmark).collect()) == [(1, 1), (2, 2), (3, 3)]
 
 
 def test_language_is_learnt_from_rows_without_an_id_too(spark):
