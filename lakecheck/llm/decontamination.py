@@ -68,29 +68,41 @@ class WordCodes(dict):
         return code
 
 
-def names_as_words(words: list[str], codes: WordCodes) -> list[str]:
-    """The words, with capitalised ones that follow each other inside a sentence or list entry put together."""
-    code = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
+def coded(words: list[str], codes: WordCodes) -> np.ndarray:
+    return np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
+
+
+def names_as_words(words: list[str], code: np.ndarray, codes: WordCodes) -> tuple[list[str], np.ndarray]:
+    """The words and their codes, with capitalised ones that follow each other inside a sentence or list entry put together."""
     name = (code & np.uint64(3)) == CAPITAL
     joined = name[1:] & name[:-1] & ((code[:-1] & np.uint64(ENDS)) == 0)
     for k in np.flatnonzero(joined).tolist():
         joined[k] = words[k][-1] not in ",;)"
     if not joined.any():
-        return words
-    cuts = [0, *(np.flatnonzero(~joined) + 1).tolist(), len(words)]
-    return [words[a] if b == a + 1 else " ".join(words[a:b]) for a, b in zip(cuts, cuts[1:])]
-
-
-def item_words(words: list[str], codes: WordCodes) -> tuple[list[str], bool]:
-    """The words that an item is compared by, and whether its names are put together."""
-    named = names_as_words(words, codes)
-    if len(named) < SHORT:
-        return words, False
-    _, _, telling, _ = next(template_windows(named, codes, WINDOW, False))
-    return (named, True) if telling.sum() >= SHORT - WINDOW + 1 else (words, False)
-
-
-def template_windows(words: list[str], codes: WordCodes, size: int, verbatim: bool, named: bool = False) -> Iterator[tuple[bool, np.ndarray, np.ndarray, np.ndarray]]:
+        return words, code
+    runs = np.flatnonzero(np.diff(np.concatenate([[False], joined, [False]]).astype(np.int8))).reshape(-1, 2).tolist()
+    code, named, done = code.copy(), [], 0
+    for first, last in runs:
+        together = " ".join(words[first : last + 1])
+        code[first] = codes[together]
+        named += words[done:first]
+        named.append(together)
+        done = last + 1
+    return named + words[done:], code[np.concatenate([[True], ~joined])]
+
+
+def item_words(words: list[str], codes: WordCodes) -> tuple[list[str], np.ndarray, bool]:
+    """The words that an item is compared by, their codes, and whether its names are put together."""
+    apart = coded(words, codes)
+    named, code = names_as_words(words, apart, codes)
+    if len(named) >= SHORT:
+        _, _, telling, _ = next(template_windows(code, WINDOW, False))
+        if telling.sum() >= SHORT - WINDOW + 1:
+            return named, code, True
+    return words, apart, False
+
+
+def template_windows(code: np.ndarray, size: int, verbatim: bool, named: bool = False) -> Iterator[tuple[bool, np.ndarray, np.ndarray, np.ndarray]]:
     """(guessed, hash of each window of ``size`` words, whether it tells, slots).
 
     A capital inside a sentence makes a name. In the guessed form, one at the start of a sentence does
@@ -99,10 +111,9 @@ def template_windows(words: list[str], codes: WordCodes, size: int, verbatim: bo
     nowhere, any word of its own will do, and without such a word every window tells. Windows of words
     with names put together (``named``) never have the hash of others.
     """
-    code = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
     kind = (code & np.uint64(3)).astype(np.int64)
     starts = np.concatenate([[True], (code[:-1] & np.uint64(ENDS)) > 0]) & (kind == CAPITAL)
-    n = len(words) - size + 1
+    n = len(code) - size + 1
     ordinary = np.where(starts, PLAIN, kind)
     own = in_windows(ordinary == PLAIN, size)
     forms = [(False, ordinary)] + [(True, kind)] * bool(starts.any()) + [(False, np.zeros_like(kind))] * verbatim
@@ -148,15 +159,16 @@ def template_rows(texts: DataFrame, key: str, wanted: np.ndarray | None = None,
                 if not words:
                     continue
                 if shared is None:
-                    compared, named = item_words(words, codes)
-                    forms = [(compared, min(WINDOW, len(compared)), named)]
+                    compared, code, named = item_words(words, codes)
+                    forms = [(compared, code, min(WINDOW, len(compared)), named)]
                 else:
-                    forms = [(names_as_words(words, codes), WINDOW, True), *((words, size, False) for size in short)]
-                for compared, size, named in forms:
+                    apart = coded(words, codes)
+                    forms = [(*names_as_words(words, apart, codes), WINDOW, True), *((words, apart, size, False) for size in short)]
+                for compared, code, size, named in forms:
                     if len(compared) < size:
                         continue
                     n_words = len(compared) if named else min(len(compared), SHORT - 1)
-                    for guessed, hashed, telling, slot in template_windows(compared, codes, size, not named, named):
+                    for guessed, hashed, telling, slot in template_windows(code, size, not named, named):
                         if shared is not None:
                             telling = (telling | (not slot.any())) & shared.value[hashed & ((1 << FILTER_BITS) - 1)]
                         for at in np.flatnonzero(telling).tolist():
