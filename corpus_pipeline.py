@@ -30,10 +30,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the least doc_id of every group of near copies, once."""
+    """Keeps the document with the least doc_id of every group of near copies, once.
+
+    Rows that share a doc_id but not their text all stay.
+    """
     groups = near_copies.near_copy_groups(docs, shingle=3, bits=2)
     kept = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    rows = docs.join(kept, "doc_id", "left_semi").withColumn("__text_hash", F.xxhash64("text"))
+    return rows.dropDuplicates(["doc_id", "__text_hash"]).drop("__text_hash")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
