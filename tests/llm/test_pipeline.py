@@ -31,3 +31,10 @@ def test_documents_without_known_languages_stay(spark, small):
     docs = read_table(spark, small, "documents").withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.keep_known_languages(spark, docs, small)
     assert kept.count() == docs.where(F.col("text").rlike(r"\p{L}")).count() > 0
+
+
+def test_different_texts_with_one_id_stay(spark):
+    texts = ["one text about rivers and the boats on them", "quite another text, on mountains and their goats"]
+    docs = spark.createDataFrame([(1, texts[0]), (1, texts[1]), (1, texts[0]), (2, texts[0])], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == sorted((1, text) for text in texts)
