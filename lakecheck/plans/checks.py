@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecheck.operators import audit, incremental, rules, scope, sql_rules, suggestions, suite
+from lakecheck.operators import audit, incremental, links, rules, scope, sql_rules, suggestions, suite
 from lakecheck.operators.rules import CompletenessRule, SqlRule, TypeRule, UniqueRule, VolumeRule
 from lakecheck.plans import layouts, loads
 from lakecheck.sources import extracts, tables
@@ -180,6 +180,22 @@ def rule_suggestions(spark: SparkSession, base_dir: str, database: str | None =
     )
 
 
+def link_suggestions(spark: SparkSession, base_dir: str, month: str = "202512", orphan_share: float = 0.1) -> DataFrame:
+    """Propose consistency rules for a registry month: columns whose values are in a code list or another table.
+
+    ``orfaos`` counts the values that the other side lacks, at most ``orphan_share`` of them. Each kind of code is a list of its own. Rules that refer to a partition name it in ``particao_ref``.
+    """
+    codes = extracts.read_extract(spark, base_dir, extracts.LOOKUPS).select("tipo_arquivo", "codigo")
+    kinds = [r[0] for r in codes.where("tipo_arquivo IS NOT NULL").select("tipo_arquivo").distinct().collect()]
+    parts = [links.Part(extracts.LOOKUPS, scope.fixed(codes, ["tipo_arquivo"], kind).rows, ("tipo_arquivo",), kind) for kind in kinds]
+    for table in extracts.REGISTRY_EXTRACTS:
+        rows = scope.fixed(extracts.read_extract(spark, base_dir, table), ["anomes"], month).rows
+        kept = [c for c in rows.columns if c not in extracts.DELIVERY_COLUMNS]
+        parts.append(links.Part(table, rows.select(*kept), ("anomes",), month))
+    found = [(x.table, *map(x.rule.params.get, ("col_name", "tabela_ref", "col_ref", "particao_ref")), x.values, x.known_values, x.orphans) for x in links.suggest_links(parts, orphan_share)]
+    return spark.createDataFrame(found, "nm_tab string, col_name string, tabela_ref string, col_ref string, particao_ref string, valores bigint, valores_ref bigint, orfaos bigint")
+
+
 # --- rule checks on the raw extracts -----------------------------------------------------------
 
 
