@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -139,6 +140,16 @@ def in_windows(marked: np.ndarray, size: int) -> np.ndarray:
     return met[size:] - met[:-size]
 
 
+def window_batch(key: str, made: list[tuple]) -> pa.RecordBatch:
+    """The rows of :func:`template_rows` from (key, n_words, places, guessed, hashes, values) of each form of a text."""
+    sizes = [len(places) for _, _, places, _, _, _ in made]
+    each = lambda k, dtype: np.repeat(np.array([x[k] for x in made], dtype), sizes)
+    whole = lambda k, dtype: np.concatenate([np.empty(0, dtype), *(x[k].ravel() for x in made)]).astype(dtype)
+    values = pa.ListArray.from_arrays(np.arange(0, WINDOW * sum(sizes) + 1, WINDOW, dtype=np.int32), whole(5, np.int64))
+    columns = [each(0, np.int64), each(1, np.int32), whole(2, np.int32), each(3, bool), whole(4, np.int64)]
+    return pa.RecordBatch.from_arrays([*map(pa.array, columns), values], names=[key, "n_words", "place", "guessed", "hash", "values"])
+
+
 def template_rows(texts: DataFrame, key: str, wanted: np.ndarray | None = None, short: frozenset[int] = frozenset()) -> DataFrame:
     """key, n_words, place, guessed, hash and values of every telling template window, or of those the filter lets pass.
 
@@ -146,14 +157,14 @@ def template_rows(texts: DataFrame, key: str, wanted: np.ndarray | None = None,
     together, and windows of the sizes in ``short`` with all words apart, those also verbatim. ``n_words`` is under
     ``SHORT`` for items whose words are all apart.
 
-    ``values`` holds the word in each slot of the window, and nothing for words of its own.
+    ``values`` holds the code of the word in each slot of the window, and 0 for words of its own and up to ``WINDOW``.
     """
     shared = None if wanted is None else texts.sparkSession.sparkContext.broadcast(wanted)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
         for batch in batches:
-            keys, lengths, places, guesses, hashes, values = [], [], [], [], [], []
+            made = []
             for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = text.as_py().split()
                 if not words:
@@ -171,18 +182,77 @@ def template_rows(texts: DataFrame, key: str, wanted: np.ndarray | None = None,
                     for guessed, hashed, telling, slot in template_windows(code, size, not named, named):
                         if shared is not None:
                             telling = (telling | (not slot.any())) & shared.value[hashed & ((1 << FILTER_BITS) - 1)]
-                        for at in np.flatnonzero(telling).tolist():
-                            keys.append(name)
-                            lengths.append(n_words)
-                            places.append(at)
-                            guesses.append(guessed)
-                            hashes.append(hashed[at])
-                            values.append([w.strip(EDGES).lower() if s else "" for w, s in zip(compared[at : at + size], slot[at : at + size])])
-            columns = [pa.array(keys, pa.int64()), pa.array(lengths, pa.int32()), pa.array(places, pa.int32()), pa.array(guesses, pa.bool_()), pa.array(hashes, pa.int64()), pa.array(values, pa.list_(pa.string()))]
-            yield pa.RecordBatch.from_arrays(columns, names=[key, "n_words", "place", "guessed", "hash", "values"])
+                        at = np.flatnonzero(telling)
+                        if len(at):
+                            values = np.zeros((len(at), WINDOW), np.int64)
+                            values[:, :size] = np.where(slot, code & ~np.uint64(7), np.uint64(0)).view(np.int64)[at[:, None] + np.arange(size)]
+                            made.append((name, n_words, at, guessed, hashed[at], values))
+            yield window_batch(key, made)
 
     rows = texts.select(F.col(key).cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(windows, f"{key} long, n_words int, place int, guessed boolean, hash long, values array<string>")
+    return rows.mapInArrow(windows, f"{key} long, n_words int, place int, guessed boolean, hash long, values array<long>")
+
+
+@dataclass
+class Windows:
+    """Template windows of one text, as arrays of the same length."""
+
+    place: np.ndarray
+    guessed: np.ndarray
+    hash: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def from_cell(cls, cell: pa.ListScalar) -> Windows:
+        rows = cell.values
+        place, guessed, hashed, values = (rows.field(k) for k in range(4))
+        return cls(place.to_numpy(), guessed.to_numpy(zero_copy_only=False), hashed.to_numpy(), values.flatten().to_numpy().reshape(-1, WINDOW))
+
+
+def repeated_firsts(keys: np.ndarray, width: int) -> np.ndarray:
+    """The ``a`` that stand with several ``b`` among keys ``a * width + b``."""
+    firsts = np.unique(keys) // width
+    return np.unique(firsts[1:][firsts[1:] == firsts[:-1]])
+
+
+def places_found(item: Windows, text: Windows, shifts_at_once: int = 4096) -> int:
+    """How many places of the item the text has in alignments that give each of its values one value.
+
+    Alignments are looked at in blocks, so memory stays bounded where both repeat their windows, and only
+    until every place that can be found is.
+    """
+    most = len(np.unique(item.place[np.isin(item.hash, text.hash)]))
+    met = np.zeros(int(item.place.max()) + 1, bool)
+    hashes, known = np.unique(text.hash, return_inverse=True)
+    reach = int(text.place.max()) + 1
+    order = np.argsort(known * reach + text.place, kind="stable")
+    ordered = (known * reach + text.place)[order]
+    at = np.minimum(np.searchsorted(hashes, item.hash), len(hashes) - 1)
+    used = np.flatnonzero(hashes[at] == item.hash)
+    own, own_id = np.unique(item.values, return_inverse=True)
+    other, other_id = np.unique(text.values, return_inverse=True)
+    own_id, other_id = own_id.reshape(-1, WINDOW), other_id.reshape(-1, WINDOW)
+    for first in range(int(text.place.min()) - len(met) + 1, reach, shifts_at_once):
+        low = np.clip(first + item.place[used], 0, reach)
+        high = np.clip(first + shifts_at_once + item.place[used], 0, reach)
+        begin, end = np.searchsorted(ordered, at[used] * reach + low), np.searchsorted(ordered, at[used] * reach + high)
+        n = end - begin
+        if not n.any():
+            continue
+        i = np.repeat(used, n)
+        t = order[np.repeat(begin - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        shift = text.place[t] - item.place[i] - first
+        guessed = item.guessed[i] | text.guessed[t]
+        value = shift[:, None].astype(np.int64) * len(own) + own_id[i]
+        pair = value * len(other) + other_id[t]
+        chance = repeated_firsts(pair[~guessed], len(other)) // len(own)
+        kept = ~np.isin(shift, chance)
+        # A guessed name that stands for several values was no name, so its guessed windows don't count.
+        kept[guessed] &= ~np.isin(value[guessed], repeated_firsts(pair, len(other))).any(axis=1)
+        met[item.place[i[kept]]] = True
+        if met.sum() == most:
+            break
+    return int(met.sum())
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
@@ -191,6 +261,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, share: float = SHARE)
     ``documents`` has doc_id and text, ``benchmark`` item_id and text; other columns are ignored.
     Null and empty texts are in no result. Repeated
     documents or items give the same rows once. Rows without an id are left out.
+
+    A window of a text meets an item once, however often the item repeats it. Only texts with windows
+    enough for the share are aligned, each with the item as a whole.
     """
     items = template_rows(benchmark.where("item_id is not null"), "item_id").distinct()
     slots = items.select(F.col("hash").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)).alias("slot")).distinct().toPandas()["slot"]
@@ -200,22 +273,20 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, share: float = SHARE)
     short = frozenset(min(WINDOW, r.n_words) for r in items.where(F.col("n_words") < SHORT).select("n_words").distinct().collect())
 
     found = template_rows(documents.where("doc_id is not null"), "doc_id", wanted, short)
-    sizes = items.groupBy("item_id").agg(F.count_distinct("place").alias("n_windows"))
-    item = items.select("item_id", "hash", F.col("place").alias("item_place"), F.col("guessed").alias("item_guessed"), F.col("values").alias("item_values"))
-    aligned = found.join(item, "hash").groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-    hit = F.struct("item_place", (F.col("guessed") | F.col("item_guessed")).alias("guessed"), F.arrays_zip("item_values", "values").alias("pairs"))
-    runs = aligned.agg(F.collect_set(hit).alias("hits"))
-    pairs_of = lambda hits: F.array_sort(F.array_distinct(F.flatten(F.transform(hits, lambda h: h["pairs"]))))
-    runs = runs.withColumns({"sure": pairs_of(F.filter("hits", lambda h: ~h["guessed"])), "pairs": pairs_of(F.col("hits"))})
-    consistent = runs.where(F.size("sure") == F.size(F.array_distinct(F.transform("sure", lambda p: p["item_values"]))))
-    # A guessed name that stands for several values was no name, so its guessed windows don't count.
-    several = F.filter("pairs", lambda p, k: F.coalesce(F.get("pairs", k - 1)["item_values"] == p["item_values"], F.lit(False)))
-    consistent = consistent.withColumn("several", F.transform(several, lambda p: p["item_values"]))
-    counted = F.filter("hits", lambda h: ~h["guessed"] | ~F.arrays_overlap(F.transform(h["pairs"], lambda p: p["item_values"]), F.col("several")))
-    places = consistent.select("doc_id", "item_id", F.transform(counted, lambda h: h["item_place"]).alias("places"))
-    covered = places.groupBy("doc_id", "item_id").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_found"))
-    shares = covered.join(sizes, "item_id").select("doc_id", "item_id", (F.col("n_found") / F.col("n_windows")).alias("share"))
-    return shares.where(F.col("share") >= share)
+    window = F.struct("place", "guessed", "hash", "values")
+    whole = items.groupBy("item_id").agg(F.count_distinct("place").alias("n_windows"), F.collect_list(window).alias("item_windows"))
+    known = items.groupBy("item_id", "hash").agg(F.count_distinct("place").alias("n_places"))
+    met = found.join(known, "hash").groupBy("doc_id", "item_id").agg(F.sum("n_places").alias("most"), F.collect_list(window).alias("windows"))
+    candidates = met.join(whole, "item_id").where(F.col("most") >= share * F.col("n_windows"))
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = [places_found(Windows.from_cell(a), Windows.from_cell(b)) for a, b in zip(batch["item_windows"], batch["windows"])]
+            shares = np.array(n, np.float64) / batch["n_windows"].to_numpy()
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["item_id"], pa.array(shares)], names=["doc_id", "item_id", "share"])
+
+    aligned = candidates.select("doc_id", "item_id", "n_windows", "item_windows", "windows").mapInArrow(align, "doc_id long, item_id long, share double")
+    return aligned.where(F.col("share") >= share)
 
 
 def document_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

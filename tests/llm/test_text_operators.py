@@ -348,3 +348,40 @@ def test_a_sentence_on_few_pages_of_a_small_host_stays(spark):
     pages = [(k, "http://a/x", f"<body><p>Page {k} has words {k * 7} of its own {k * 13}.</p>{shared if k else ''}</body>") for k in range(3)]
     found = main_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
     assert sum("mill by the river" in r.text for r in found.collect()) == 2
+
+
+def test_items_and_texts_that_repeat_their_windows_take_seconds(spark):
+    # Made-up text of one sentence again and again; in the second one the name stands for another each time.
+    phrase = "and then {} walks to the old mill with 5 bags of corn"
+    item = " ".join([phrase.format("Ann")] * 15)
+    rows = [(1, " ".join([phrase.format("Eve")] * 5000)), (2, " ".join(phrase.format(f"X{chr(97 + k % 26)}{chr(97 + k // 26 % 26)}") for k in range(5000)))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    began = time.monotonic()
+    assert [tuple(r) for r in decontamination.find_leaks(documents, benchmark).collect()] == [(1, 1, 1.0)]
+    assert time.monotonic() - began < 20
+
+
+def test_places_found_are_those_of_comparing_every_alignment():
+    rng = np.random.default_rng(5)
+
+    def windows(n: int, names: int) -> decontamination.Windows:
+        kind = rng.integers(1, 6, n)
+        values = np.zeros((n, decontamination.WINDOW), np.int64)
+        values[:, :2] = rng.integers(1, names + 1, (n, 2)) * (kind[:, None] > 2)
+        return decontamination.Windows(np.sort(rng.integers(0, n, n)).astype(np.int32), rng.random(n) < 0.3, kind, values)
+
+    def plainly(item, text) -> int:
+        found = set()
+        for shift in range(-len(item.place), len(text.place)):
+            hits = [(i, t) for i in range(len(item.place)) for t in range(len(text.place)) if text.place[t] - item.place[i] == shift and item.hash[i] == text.hash[t]]
+            pairs = lambda hits: {p for i, t in hits for p in zip(item.values[i].tolist(), text.values[t].tolist())}
+            sure, every = pairs([(i, t) for i, t in hits if not item.guessed[i] and not text.guessed[t]]), pairs(hits)
+            if len(sure) == len({a for a, _ in sure}):
+                several = {a for a, _ in every if sum(a == x for x, _ in every) > 1}
+                found |= {int(item.place[i]) for i, t in hits if not (item.guessed[i] or text.guessed[t]) or not several & set(item.values[i].tolist())}
+        return len(found)
+
+    for _ in range(60):
+        item, text = windows(int(rng.integers(1, 12)), 2), windows(int(rng.integers(1, 30)), 2)
+        assert decontamination.places_found(item, text, shifts_at_once=4) == plainly(item, text)
