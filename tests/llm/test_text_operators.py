@@ -79,6 +79,18 @@ def test_compressed_ids_decode_from_any_place():
         assert shard.decode(k, start=a, stop=b).tolist() == text[a:b].tolist()
 
 
+@pytest.mark.parametrize("vocabulary", [10, 65_530, 200_000])
+def test_texts_that_occur_many_times_end_as_one_symbol_each(vocabulary):
+    rng = np.random.default_rng(3)
+    text, run = rng.integers(0, vocabulary, 3000), np.full(3000, 7)
+    ids, sizes = np.concatenate([text, run] * 100), np.array([3000, 3000, 0] * 100)
+    raw = id_grammar.compress(np.arange(300), ids, sizes, vocabulary).to_bytes()
+    shard = id_grammar.Shard.from_bytes(raw)
+    assert all((shard.decode(k) == x).all() for k, x in ((0, text), (1, run), (297, text), (298, run))) and len(shard.decode(299)) == 0
+    assert (shard.decode(297, start=700, stop=1900) == text[700:1900]).all()
+    assert len(shard.symbols) < 2000 and len(raw) < len(ids) / 5
+
+
 def test_archives_round_trip_and_store_equal_payloads_once(spark):
     long, pages = "<p>payload</p>" * 20, {}
     rows = [(5, "http://a.example/\r\nx", long), (3, None, long), (9, "u", long), (4, "u", None), (6, "u", "short"), (7, "u", "short"), (8, "u", "é" * 80)]
