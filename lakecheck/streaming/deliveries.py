@@ -20,10 +20,11 @@ from pyspark.sql.types import StructType
 from lakecheck.streaming import ingest
 
 ALERTS = "CNES string, COMP string, prazo timestamp, recebido_em timestamp"
+#: The next month owed, the first arrivals of that and later months, and the months alerted for that may still come.
+REPORTS = "owed string, arrived map<string,bigint>, missed array<string>"
 DAYS = 60
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
-MICROSECOND = timedelta(microseconds=1)
 
 
 def deadline(month: str) -> datetime:
@@ -40,13 +41,15 @@ def moment(micros: int | None) -> datetime | None:
 
 
 class OwedReports(StatefulProcessor):
-    """The reports a facility owes; arrivals are microseconds since 1970."""
+    """The reports a facility owes; arrivals are microseconds since 1970.
+
+    One value holds all that is known of a facility, since every call to the state store costs far more than
+    the work on it: it is read and written once each time, however many months there are.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.owed = handle.getValueState("owed", "mes string")
-        self.arrived = handle.getMapState("arrived", "mes string", "chegada bigint")
-        self.missed = handle.getMapState("missed", "mes string", "prazo bigint")
+        self.reports = handle.getValueState("reports", REPORTS)
 
     def wake_after(self, month: str) -> None:
         self.handle.registerTimer((deadline(month) - EPOCH) // timedelta(milliseconds=1) + 1)
@@ -58,33 +61,34 @@ class OwedReports(StatefulProcessor):
                 first[row.mes] = min(row.chegada, first.get(row.mes, row.chegada))
         if not first:
             return
-        if not self.owed.exists():
-            start = min(first, key=lambda month: (first[month], month))
-            self.owed.update((following(start),))
-            self.wake_after(following(start))
-        (owed,) = self.owed.get()
+        known = self.reports.get()
+        if known is None:
+            owed, arrived, missed = following(min(first, key=lambda month: (first[month], month))), {}, set()
+            self.wake_after(owed)
+        else:
+            owed, arrived, missed = known[0], dict(known[1]), set(known[2])
+        late = missed & first.keys()
         for month, arrival in first.items():
             if month >= owed:
-                if not self.arrived.containsKey((month,)):
-                    self.arrived.updateValue((month,), (arrival,))
-            elif self.missed.containsKey((month,)):
-                self.missed.removeKey((month,))
-                yield Row(CNES=key[0], COMP=month, prazo=deadline(month), recebido_em=moment(arrival))
+                arrived.setdefault(month, arrival)
+        self.reports.update((owed, arrived, sorted(missed - late)))
+        for month in late:
+            yield Row(CNES=key[0], COMP=month, prazo=deadline(month), recebido_em=moment(first[month]))
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         clock = EPOCH + timedelta(milliseconds=timerValues.getCurrentWatermarkInMs())
-        (month,) = self.owed.get()
+        month, arrived, missed = self.reports.get()
+        arrived, missed, alerts = dict(arrived), list(missed), []
         while (due := deadline(month)) < clock:
-            arrival = self.arrived.getValue((month,))[0] if self.arrived.containsKey((month,)) else None
+            arrival = arrived.pop(month, None)
             if arrival is None:
-                self.missed.updateValue((month,), ((due - EPOCH) // MICROSECOND,))
-            else:
-                self.arrived.removeKey((month,))
+                missed.append(month)
             if arrival is None or moment(arrival) > due:
-                yield Row(CNES=key[0], COMP=month, prazo=due, recebido_em=moment(arrival))
+                alerts.append(Row(CNES=key[0], COMP=month, prazo=due, recebido_em=moment(arrival)))
             month = following(month)
-        self.owed.update((month,))
+        self.reports.update((month, arrived, missed))
         self.wake_after(month)
+        yield from alerts
 
     def close(self) -> None:
         pass

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from types import SimpleNamespace
+
+from pyspark.sql import Row
 
 from lakecheck.streaming import deliveries
 
@@ -32,3 +35,35 @@ def test_alerts_without_further_rows_and_only_once(spark, tmp_path):
     owed = {"a": ["202503"], "b": ["202502", "202503", "202504"], "c": ["202501", "202502", "202503", "202504"]}
     assert set(found) == {(facility, month) for facility, months in owed.items() for month in months}
     assert found["b", "202502"] is not None and found["a", "202503"] is not None and found["b", "202503"] is None
+
+
+class CountedState:
+    """The state of one facility in memory, counting the calls."""
+
+    def __init__(self):
+        self.calls, self.value = 0, None
+
+    def getValueState(self, name, schema):
+        return self
+
+    def registerTimer(self, millis):
+        self.calls += 1
+
+    def get(self):
+        self.calls += 1
+        return self.value
+
+    def update(self, value):
+        self.calls += 1
+        self.value = value
+
+
+def test_calls_to_the_state_do_not_grow_with_the_months():
+    state, reports = CountedState(), deliveries.OwedReports()
+    reports.init(state)
+    months = [f"{year}{month:02d}" for year in range(2015, 2025) for month in range(1, 13)]
+    rows = [Row(mes=m, chegada=int(at(f"{m[:4]}-{m[4:]}-28").timestamp() * 1e6)) for m in months if m != "202006"]
+    assert list(reports.handleInputRows(("a",), iter(rows), None)) == []
+    clock = SimpleNamespace(getCurrentWatermarkInMs=lambda: int(at("2024-12-31").timestamp() * 1000))
+    assert [r.COMP for r in reports.handleExpiredTimer(("a",), clock, None)] == ["202006"]
+    assert state.calls <= 6
