@@ -45,11 +45,14 @@ def load_files(spark: SparkSession, path: str, layout: Layout, database: str | N
     """Replace the layout's table, and its part of the malformed lines, with what the files hold.
 
     Malformed lines are counted while the table is written; only if there are any are the files
-    read once more to collect them.
+    read once more to collect them. One task unpacks a whole member of an archive, and writing partitions
+    sorts what a task has, so rows from archives are first dealt to tasks of even size.
     """
     raw = read_files(spark, path, layout)
     seen = Observation()
     rows = raw.observe(seen, F.count(LINE).alias("malformed")).where(F.col(LINE).isNull())
+    if path.lower().endswith(".zip") and layout.partition_by and not layout.cluster_on_write:
+        rows = rows.hint("rebalance", *file_columns(layout))
     stored = loads.load_layout(rows, replace(layout, row_filter=None), database)
     malformed = raw.where(F.col(LINE).isNotNull()) if seen.get["malformed"] else spark.createDataFrame([], raw.schema)
     create_malformed_table(spark, database)

@@ -24,6 +24,23 @@ def _lines(rows, columns) -> bytes:
     return ("\n".join(map(line, rows)) + "\n").encode("iso-8859-1")
 
 
+def test_rows_of_one_large_archive_member_are_written_by_several_tasks(spark, fresh_db, tmp_path):
+    layout = layouts.COMPANIES
+    columns = file_loads.file_columns(layout)
+    rows = [{c: None for c in columns} | {"cd_cnpj_basico": f"{i:08d}", "nm_razao_social": f"EMPRESA {i}"} for i in range(5000)]
+    with zipfile.ZipFile(tmp_path / "empresas_202512.zip", "w") as archive:
+        archive.writestr("a.csv", _lines(rows, columns))
+    sizes = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    for name in sizes:
+        spark.conf.set(name, "10k")
+    try:
+        stored = file_loads.load_files(spark, f"{tmp_path}/*.zip", layout)
+    finally:
+        for name in sizes:
+            spark.conf.unset(name)
+    assert stored.count() == 5000 and len(stored.inputFiles()) > 1
+
+
 def test_a_monthly_fact_from_files_and_archives_equals_the_one_from_extracts(spark, fresh_db, small, tmp_path):
     layout = layouts.COMPANIES
     raw = extracts.read_extract(spark, small, extracts.COMPANIES)
